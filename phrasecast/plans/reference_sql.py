@@ -1,0 +1,143 @@
+"""DuckDB SQL stating what the jobs return, over the stored tables as views.
+
+Each constant is a complete query named for the job result it computes.  They
+are test oracles: straightforward single-machine SQL over whole tables (files
+assembled into one string, plain windows), so they check the Spark plans,
+which avoid exactly those shortcuts, on small data.
+"""
+
+# Distinct lines, file texts and sentence records (every '.' ends a sentence;
+# an empty piece after a final '.' is not one).
+_SENTENCES = r"""
+lines AS (
+  SELECT file_id, line_no, any_value(line) AS line
+  FROM corpus_lines GROUP BY file_id, line_no),
+files AS (
+  SELECT file_id, count(*) AS n_lines,
+         string_agg(line, chr(10) ORDER BY line_no) AS text
+  FROM lines GROUP BY file_id),
+split_files AS (
+  SELECT file_id, string_split(text, '.') AS parts FROM files),
+numbered AS (
+  SELECT file_id, parts, unnest(range(1, len(parts) + 1)) AS i FROM split_files),
+sentences AS (
+  SELECT file_id, i - 1 AS sentence_no, parts[i] AS sentence
+  FROM numbered WHERE NOT (i = len(parts) AND parts[i] = ''))
+"""
+
+# Normalized sentences and their tokens (a leading non-letter gives '').
+_TOKENS = _SENTENCES + r""",
+normalized AS (
+  SELECT file_id, sentence_no,
+         regexp_replace(regexp_replace(lower(sentence), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+                        '[^a-z]', ' ', 'g') AS normalized
+  FROM sentences),
+tokens AS (
+  SELECT file_id, sentence_no, normalized,
+         string_split_regex(rtrim(normalized), ' +') AS tokens
+  FROM normalized)
+"""
+
+# Phrase occurrences of 2..5 tokens and their corpus-wide counts.
+_COUNTS = _TOKENS + r""",
+starts AS (
+  SELECT file_id, sentence_no, tokens, unnest(range(0, len(tokens) - 1)) AS start FROM tokens),
+occurrences AS (
+  SELECT file_id, sentence_no, start, n,
+         trim(array_to_string(list_slice(tokens, start + 1, start + n), ' ')) AS phrase
+  FROM starts, range(2, 6) AS r(n) WHERE start + n <= len(tokens)),
+counts AS (
+  SELECT phrase, count(*) AS "count" FROM occurrences GROUP BY phrase)
+"""
+
+# Candidates (count >= 2) split into context and next word, ranked.
+_RANKED = _COUNTS + r""",
+candidates AS (
+  SELECT regexp_replace(phrase, ' ?[^ ]+$', '') AS starting_phrase,
+         regexp_extract(phrase, '[^ ]+$') AS following_word, "count"
+  FROM counts WHERE "count" >= 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY starting_phrase
+                               ORDER BY "count" DESC, following_word) AS rank
+  FROM candidates),
+model AS (
+  SELECT starting_phrase, following_word, "count" FROM ranked WHERE rank <= 10)
+"""
+
+CORPUS_FILE_TEXTS = "WITH" + _SENTENCES + r"""
+SELECT f.file_id, m.path, f.n_lines, f.text
+FROM files f LEFT JOIN corpus_files m USING (file_id)
+"""
+
+CORPUS_SENTENCES = "WITH" + _SENTENCES + "SELECT file_id, sentence_no, sentence FROM sentences"
+
+SENTENCE_TOKENS = "WITH" + _TOKENS + "SELECT file_id, sentence_no, normalized, tokens FROM tokens"
+
+NGRAM_OCCURRENCES = "WITH" + _COUNTS + "SELECT file_id, sentence_no, start, n, phrase FROM occurrences"
+
+CORPUS_PHRASE_COUNTS = "WITH" + _COUNTS + "SELECT phrase, \"count\" FROM counts"
+
+CORPUS_MODEL = "WITH" + _RANKED + "SELECT * FROM model"
+
+RANKED_NEXT_WORDS = "WITH" + _RANKED + r"""
+SELECT starting_phrase, following_word, "count", rank, rank <= 10 AS kept FROM ranked
+"""
+
+CONTEXT_FANOUT = "WITH" + _RANKED + r"""
+SELECT starting_phrase, count(*) AS candidates, least(count(*), 10) AS kept,
+       CAST(sum("count") AS BIGINT) AS total,
+       CAST(sum(CASE WHEN rank <= 10 THEN "count" ELSE 0 END) AS BIGINT) AS kept_total
+FROM ranked GROUP BY starting_phrase
+"""
+
+TIE_AT_CUT_CONTEXTS = "WITH" + _RANKED + r""",
+cut AS (
+  SELECT starting_phrase, max(CASE WHEN rank = 10 THEN "count" END) AS c10,
+         max(CASE WHEN rank = 11 THEN "count" END) AS c11
+  FROM ranked GROUP BY starting_phrase)
+SELECT r.starting_phrase, c.c10 AS cut_count, count(*) AS tied,
+       CAST(sum(CASE WHEN r.rank <= 10 THEN 1 ELSE 0 END) AS BIGINT) AS tied_kept
+FROM ranked r JOIN cut c ON r.starting_phrase = c.starting_phrase AND r."count" = c.c10
+WHERE c.c10 = c.c11
+GROUP BY r.starting_phrase, c.c10
+"""
+
+NGRAM_COUNTS_BY_LENGTH = "WITH" + _COUNTS + r"""
+SELECT len(string_split(phrase, ' ')) AS words, count(*) AS distinct_phrases,
+       CAST(sum("count") AS BIGINT) AS occurrences,
+       CAST(sum(CASE WHEN "count" >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS frequent_phrases
+FROM counts GROUP BY 1
+"""
+
+MODEL_SIZE_BY_THRESHOLD = "WITH" + _COUNTS + r""",
+candidates AS (
+  SELECT regexp_replace(phrase, ' ?[^ ]+$', '') AS starting_phrase,
+         regexp_extract(phrase, '[^ ]+$') AS following_word, "count"
+  FROM counts WHERE "count" >= 2),
+per_m AS (
+  SELECT m AS min_count, c.* FROM candidates c, range(2, 11) AS t(m) WHERE c."count" >= m),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY min_count, starting_phrase
+                               ORDER BY "count" DESC, following_word) AS rank
+  FROM per_m)
+SELECT min_count, count(*) AS rows, count(DISTINCT starting_phrase) AS contexts,
+       CAST(sum("count") AS BIGINT) AS total
+FROM ranked WHERE rank <= 10 GROUP BY min_count
+"""
+
+CORPUS_TOKEN_PROFILE = "WITH" + _TOKENS + r""",
+per_file AS (
+  SELECT file_id, count(*) AS sentences,
+         CAST(sum(len(list_filter(tokens, lambda t: t <> ''))) AS BIGINT) AS tokens,
+         CAST(sum(greatest(len(tokens) - 1, 0) + greatest(len(tokens) - 2, 0)
+                  + greatest(len(tokens) - 3, 0) + greatest(len(tokens) - 4, 0)) AS BIGINT) AS occurrences
+  FROM tokens GROUP BY file_id),
+letters AS (
+  SELECT file_id,
+         CAST(sum(length(regexp_replace(lower(line), '[^\pL]', '', 'g'))
+                  - length(regexp_replace(lower(line), '[^a-z]', '', 'g'))) AS BIGINT) AS letters_lost
+  FROM lines GROUP BY file_id)
+SELECT l.file_id, coalesce(p.sentences, 0) AS sentences, coalesce(p.tokens, 0) AS tokens,
+       coalesce(p.occurrences, 0) AS occurrences, l.letters_lost
+FROM letters l LEFT JOIN per_file p USING (file_id)
+"""
