@@ -141,3 +141,130 @@ SELECT l.file_id, coalesce(p.sentences, 0) AS sentences, coalesce(p.tokens, 0) A
        coalesce(p.occurrences, 0) AS occurrences, l.letters_lost
 FROM letters l LEFT JOIN per_file p USING (file_id)
 """
+
+# Requests (one per request_id, keyword present), their distinct lower-cased
+# keywords and the top ten matches of each keyword (LIKE with backslash escapes;
+# a backslash before an ordinary character only makes it literal).
+_MATCHES = r"""
+reqs AS (
+  SELECT request_id, any_value(session_id) AS session_id, any_value(keyword) AS keyword,
+         any_value(received_at) AS received_at
+  FROM keystrokes WHERE keyword IS NOT NULL GROUP BY request_id),
+kws AS (SELECT DISTINCT lower(keyword) AS keyword_lower FROM reqs),
+pats AS (
+  SELECT keyword_lower,
+         regexp_replace(keyword_lower || '%', '(?s)(\\[%_\\])|\\(.)', '\1\2', 'g') AS pat
+  FROM kws),
+matches AS (
+  SELECT p.keyword_lower, m.starting_phrase, m.following_word, m."count"
+  FROM pats p JOIN ngram_model m ON lower(m.starting_phrase) LIKE p.pat ESCAPE '\'),
+top AS (
+  SELECT *, row_number() OVER (PARTITION BY keyword_lower
+                               ORDER BY "count" DESC, starting_phrase, following_word) AS rank
+  FROM matches QUALIFY rank <= 10),
+answered AS (SELECT DISTINCT keyword_lower FROM top)
+"""
+
+SUGGEST_KEYWORD = r"""
+WITH m AS (
+  SELECT starting_phrase, following_word, "count" FROM ngram_model
+  WHERE lower(starting_phrase) LIKE 'th%' ESCAPE '\'
+  ORDER BY "count" DESC, starting_phrase, following_word LIMIT 10)
+SELECT row_number() OVER (ORDER BY "count" DESC, starting_phrase, following_word) AS rank,
+       starting_phrase, following_word, "count",
+       starting_phrase || ' ' || following_word AS suggestion,
+       replace(starting_phrase || ' ' || following_word, 'th', '<b>th</b>') AS highlighted
+FROM m
+"""
+
+SUGGEST_REQUESTS = "WITH" + _MATCHES + r"""
+SELECT r.request_id, r.keyword, t.rank, t.starting_phrase, t.following_word, t."count",
+       t.starting_phrase || ' ' || t.following_word AS suggestion,
+       CASE WHEN r.keyword = '' THEN t.starting_phrase || ' ' || t.following_word
+            ELSE replace(t.starting_phrase || ' ' || t.following_word, r.keyword,
+                         '<b>' || r.keyword || '</b>') END AS highlighted
+FROM reqs r JOIN top t ON lower(r.keyword) = t.keyword_lower
+"""
+
+DISTINCT_KEYWORD_SUGGESTIONS = "WITH" + _MATCHES + r""",
+demand AS (SELECT lower(keyword) AS keyword_lower, count(*) AS requests FROM reqs GROUP BY 1)
+SELECT t.keyword_lower, d.requests, t.rank, t.starting_phrase, t.following_word, t."count"
+FROM top t JOIN demand d USING (keyword_lower)
+"""
+
+ZERO_RESULT_KEYWORDS = "WITH" + _MATCHES + r"""
+SELECT lower(keyword) AS keyword_lower, count(*) AS requests, count(DISTINCT session_id) AS sessions
+FROM reqs WHERE lower(keyword) NOT IN (SELECT keyword_lower FROM answered)
+GROUP BY 1
+"""
+
+KEYWORD_LENGTH_PROFILE = "WITH" + _MATCHES + r"""
+SELECT length(keyword) AS length, count(*) AS requests,
+       CAST(sum(CASE WHEN lower(keyword) NOT IN (SELECT keyword_lower FROM answered) THEN 1 ELSE 0 END)
+            AS BIGINT) AS zero_results,
+       count(DISTINCT session_id) AS sessions
+FROM reqs GROUP BY 1
+"""
+
+TOP_TYPED_KEYWORDS = r"""
+WITH reqs AS (
+  SELECT request_id, any_value(keyword) AS keyword FROM keystrokes
+  WHERE keyword IS NOT NULL GROUP BY request_id),
+per_kw AS (SELECT lower(keyword) AS keyword_lower, count(*) AS requests FROM reqs GROUP BY 1)
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY requests DESC, keyword_lower) AS rank, keyword_lower, requests
+  FROM per_kw) WHERE rank <= 100
+"""
+
+PREFIX_SUGGESTION_CACHE = r"""
+WITH m AS (SELECT starting_phrase, following_word, "count", lower(starting_phrase) AS cl FROM ngram_model),
+prefixes AS (
+  SELECT DISTINCT substring(cl, 1, n) AS prefix
+  FROM m, range(0, 9) AS t(n) WHERE n <= length(cl)),
+cands AS (
+  SELECT p.prefix, m.starting_phrase, m.following_word, m."count"
+  FROM prefixes p JOIN m ON starts_with(m.cl, p.prefix)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY prefix
+                               ORDER BY "count" DESC, starting_phrase, following_word) AS rank
+  FROM cands)
+SELECT prefix, rank, starting_phrase, following_word, "count" FROM ranked WHERE rank <= 10
+"""
+
+SESSION_SUMMARY = "WITH" + _MATCHES + r""",
+all_reqs AS (
+  SELECT request_id, any_value(session_id) AS session_id, any_value(received_at) AS received_at
+  FROM keystrokes GROUP BY request_id),
+looked AS (
+  SELECT session_id, count(*) AS requests, min(received_at) AS first_seen, max(received_at) AS last_seen
+  FROM all_reqs GROUP BY session_id),
+zero AS (
+  SELECT session_id, count(*) AS zero_results FROM reqs
+  WHERE lower(keyword) NOT IN (SELECT keyword_lower FROM answered) GROUP BY session_id),
+subs AS (
+  SELECT session_id, count(DISTINCT seq) AS submissions FROM submissions
+  WHERE keyword IS NOT NULL GROUP BY session_id),
+sessions AS (SELECT session_id FROM looked UNION SELECT session_id FROM subs)
+SELECT s.session_id, coalesce(l.requests, 0) AS requests, coalesce(z.zero_results, 0) AS zero_results,
+       l.first_seen, l.last_seen, coalesce(b.submissions, 0) AS submissions
+FROM sessions s LEFT JOIN looked l USING (session_id) LEFT JOIN zero z USING (session_id)
+LEFT JOIN subs b USING (session_id)
+"""
+
+SUGGESTION_ACCEPTANCE = "WITH" + _MATCHES + r""",
+subs AS (
+  SELECT seq, any_value(session_id) AS session_id, any_value(submitted_at) AS submitted_at,
+         any_value(keyword) AS keyword
+  FROM submissions WHERE keyword IS NOT NULL GROUP BY seq),
+last AS (
+  SELECT s.seq, s.session_id, s.keyword,
+         (SELECT r.request_id FROM reqs r
+          WHERE r.session_id = s.session_id AND r.received_at <= s.submitted_at
+          ORDER BY r.received_at DESC, r.request_id DESC LIMIT 1) AS last_request_id
+  FROM subs s)
+SELECT l.seq, l.session_id, l.last_request_id,
+       coalesce((SELECT bool_or(t.starting_phrase || ' ' || t.following_word = l.keyword)
+                 FROM reqs r JOIN top t ON lower(r.keyword) = t.keyword_lower
+                 WHERE r.request_id = l.last_request_id), false) AS accepted
+FROM last l
+"""
