@@ -268,3 +268,74 @@ SELECT l.seq, l.session_id, l.last_request_id,
                  WHERE r.request_id = l.last_request_id), false) AS accepted
 FROM last l
 """
+
+# Submissions with text, one per seq; their tallies per match key (lower case,
+# trailing spaces removed); the stored model with its match keys.
+_TALLIES = r"""
+subs AS (
+  SELECT seq, any_value(keyword) AS keyword, any_value(session_id) AS session_id,
+         any_value(submitted_at) AS submitted_at
+  FROM submissions WHERE keyword IS NOT NULL GROUP BY seq),
+t AS (
+  SELECT rtrim(lower(keyword), ' ') AS k, arg_min(keyword, seq) AS keyword,
+         min(seq) AS first_seq, count(*) AS n
+  FROM subs GROUP BY 1)
+"""
+
+_APPLY = r"""
+SELECT m.starting_phrase, m.following_word, m."count" + coalesce(t.n, 0) AS "count"
+FROM m LEFT JOIN t USING (k)
+UNION ALL
+SELECT keyword, '', n FROM t WHERE k NOT IN (SELECT k FROM m)
+"""
+
+APPLY_FEEDBACK = "WITH" + _TALLIES + r""",
+m AS (SELECT *, rtrim(lower(starting_phrase), ' ') AS k FROM ngram_model)
+""" + _APPLY
+
+REBUILD_WITH_FEEDBACK = "WITH" + _RANKED + "," + _TALLIES + r""",
+m AS (SELECT *, rtrim(lower(starting_phrase), ' ') AS k FROM model)
+""" + _APPLY
+
+SUBMISSION_OUTCOMES = "WITH" + _TALLIES + r""",
+m AS (SELECT DISTINCT rtrim(lower(starting_phrase), ' ') AS k FROM ngram_model),
+unknown AS (SELECT k, first_seq FROM t WHERE k NOT IN (SELECT k FROM m))
+SELECT s.seq, s.keyword,
+       CASE WHEN u.first_seq = s.seq THEN 'added' ELSE 'incremented' END AS outcome
+FROM subs s LEFT JOIN unknown u ON rtrim(lower(s.keyword), ' ') = u.k
+"""
+
+KNOWN_SUBMITTED_CONTEXTS = r"""
+WITH keys AS (
+  SELECT DISTINCT rtrim(lower(keyword), ' ') AS match_key FROM submissions WHERE keyword IS NOT NULL)
+SELECT k.match_key, m.starting_phrase, m.following_word, m."count"
+FROM keys k JOIN ngram_model m ON rtrim(lower(m.starting_phrase), ' ') = k.match_key
+"""
+
+CASE_VARIANT_CONTEXTS = r"""
+SELECT rtrim(lower(starting_phrase), ' ') AS match_key,
+       list_sort(list(DISTINCT starting_phrase)) AS spellings, count(*) AS rows
+FROM ngram_model GROUP BY 1 HAVING count(DISTINCT starting_phrase) >= 2
+"""
+
+FEEDBACK_DAILY_SNAPSHOTS = "WITH" + _TALLIES + r""",
+s AS (SELECT seq, CAST(submitted_at AS DATE) AS day, rtrim(lower(keyword), ' ') AS k FROM subs),
+base AS (SELECT rtrim(lower(starting_phrase), ' ') AS k, count(*) AS r FROM ngram_model GROUP BY 1),
+firsts AS (SELECT k, min(day) AS first_day FROM s GROUP BY k),
+days AS (
+  SELECT CAST(unnest(range(CAST(min(day) AS TIMESTAMP), CAST(max(day) AS TIMESTAMP) + INTERVAL 1 DAY,
+                           INTERVAL 1 DAY)) AS DATE) AS day FROM s),
+per_day AS (
+  SELECT d.day,
+         (SELECT count(*) FROM firsts f LEFT JOIN base b USING (k)
+          WHERE b.r IS NULL AND f.first_day = d.day) AS added,
+         (SELECT count(*) FROM s WHERE s.day = d.day) AS nsubs,
+         (SELECT coalesce(sum(coalesce(b.r, 1)), 0) FROM s LEFT JOIN base b USING (k)
+          WHERE s.day = d.day) AS delta
+  FROM days d),
+start AS (SELECT count(*) AS r0, coalesce(sum("count"), 0) AS t0 FROM ngram_model)
+SELECT day, CAST(r0 + sum(added) OVER (ORDER BY day) AS BIGINT) AS rows,
+       CAST(t0 + sum(delta) OVER (ORDER BY day) AS BIGINT) AS total,
+       added, nsubs - added AS incremented
+FROM per_day, start
+"""
