@@ -152,3 +152,109 @@ def build_model_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     cands = split_context(filter_min_count(counts, MIN_COUNT))
     model = top_k_per_context(cands, TOP_K, partition=["source", "starting_phrase"])
     return model.select("source", *MODEL_COLUMNS)
+
+
+def model_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored model table against a fresh build, pair by pair."""
+    built = model_from_counts(corpus_counts(spark, tables_dir)).withColumnRenamed("count", "built_count")
+    stored = (tables.ngram_model(spark, tables_dir)
+              .groupBy("starting_phrase", "following_word")
+              .agg(F.count(F.lit(1)).alias("stored_rows"), F.max("count").alias("stored_count")))
+    both = stored.join(built, ["starting_phrase", "following_word"], "full")
+    status = (F.when(F.col("stored_count").isNull(), F.lit("only_built"))
+              .when(F.col("built_count").isNull(), F.lit("only_stored"))
+              .when(F.col("stored_count") == F.col("built_count"), F.lit("same"))
+              .otherwise(F.lit("changed")))
+    return both.select("starting_phrase", "following_word",
+                       F.coalesce("stored_rows", F.lit(0)).cast("bigint").alias("stored_rows"),
+                       "stored_count", "built_count", status.alias("status"))
+
+
+# Held-out split of the hit-rate evaluation: files whose id leaves this
+# remainder modulo HOLDOUT_MODULUS are test files, all others train.
+HOLDOUT_MODULUS = 10
+HOLDOUT_REMAINDER = 0
+
+
+def next_word_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out quality: how often a test phrase's last word is among the
+    kept next words of its context in a model built from training files."""
+    from phrasecast.operators.ngrams import count_ngrams, expand_ngrams, sentence_tokens
+    sents = corpus.sentences(tables.corpus_lines(spark, tables_dir))
+    is_test = (F.col("file_id") % HOLDOUT_MODULUS) == HOLDOUT_REMAINDER
+    model = model_from_counts(corpus_phrase_counts(sents.where(~is_test)))
+    test = count_ngrams(expand_ngrams(sentence_tokens(sents.where(is_test).select("sentence")))
+                        .select("phrase"))
+    test = test.withColumn("words", word_count("phrase")).where(F.col("words") >= 2)
+    pairs = split_context(test.select("words", "phrase", "count"))
+    hits = pairs.join(model.select("starting_phrase", "following_word", F.lit(1).alias("hit")),
+                      ["starting_phrase", "following_word"], "left")
+    return (hits.groupBy(F.col("words").cast("bigint").alias("words"))
+            .agg(F.sum("count").cast("bigint").alias("occurrences"),
+                 F.sum(F.when(F.col("hit") == 1, F.col("count")).otherwise(0)).cast("bigint").alias("hits"))
+            .withColumn("hit_rate", F.when(F.col("occurrences") > 0,
+                                           F.col("hits") / F.col("occurrences"))))
+
+
+# Fraction of sentences the sampled preview build keeps, and its random seed.
+SAMPLE_FRACTION = 0.25
+SAMPLE_SEED = 17
+
+
+def sampled_model(spark: SparkSession, tables_dir: str, fraction: float = SAMPLE_FRACTION,
+                  seed: int = SAMPLE_SEED) -> DataFrame:
+    """Preview model from a random sample of sentences, counts scaled up by
+    1/fraction before the threshold and the top-k cut."""
+    sents = corpus.sentences(tables.corpus_lines(spark, tables_dir))
+    sample = sents.sample(withReplacement=False, fraction=fraction, seed=seed)
+    counts = corpus_phrase_counts(sample)
+    scaled = counts.withColumn("count", F.round(F.col("count") / F.lit(fraction)).cast("bigint"))
+    return model_from_counts(scaled)
+
+
+# Upload time that splits the manifest into the stored base and one refresh.
+REFRESH_CUTOFF = "2026-03-16 00:00:00"
+
+
+def incremental_count_refresh(spark: SparkSession, tables_dir: str,
+                              cutoff: str = REFRESH_CUTOFF) -> DataFrame:
+    """Running phrase totals: count the files added before ``cutoff``, store
+    the totals, then add the counts of files not yet counted.
+
+    The totals and the list of counted files are stored together in one
+    version, so a rerun finds those files counted and adds nothing twice.
+    Lines of files missing from the manifest belong to the refresh.
+    """
+    import hashlib
+    key = hashlib.sha1(tables_dir.encode()).hexdigest()[:16]
+    store = TableStore(spark)
+    lines = tables.corpus_lines(spark, tables_dir)
+    files = tables.corpus_files(spark, tables_dir)
+    base_ids = files.where(F.col("added_at") < F.to_timestamp(F.lit(cutoff))).select("file_id")
+    all_ids = lines.select("file_id").distinct()
+    for batch in (base_ids, all_ids):
+        _add_files(spark, store, f"running_counts_{key}", lines, batch)
+    return store.read(f"running_counts_{key}").where(F.col("phrase").isNotNull()).select("phrase", "count")
+
+
+def _add_files(spark: SparkSession, store: TableStore, name: str, lines: DataFrame,
+               file_ids: DataFrame) -> None:
+    """Count the lines of files in ``file_ids`` not yet counted and publish
+    new totals; counted file ids are rows with a NULL phrase."""
+    previous = store.latest(name)
+    if previous is None:
+        totals = spark.createDataFrame([], "phrase string, count bigint, file_id bigint")
+    else:
+        totals = spark.read.parquet(previous)
+    counted = totals.where(F.col("phrase").isNull()).select("file_id")
+    todo = file_ids.distinct().join(counted, "file_id", "left_anti")
+    new_lines = lines.join(todo, "file_id", "left_semi")
+    if previous is not None and new_lines.isEmpty():
+        return
+    added = corpus_phrase_counts(corpus.sentences(new_lines))
+    summed = (totals.where(F.col("phrase").isNotNull()).select("phrase", "count")
+              .unionByName(added).groupBy("phrase").agg(F.sum("count").cast("bigint").alias("count")))
+    marks = (counted.unionByName(todo)
+             .select(F.lit(None).cast("string").alias("phrase"), F.lit(None).cast("bigint").alias("count"),
+                     "file_id"))
+    store.write(summed.withColumn("file_id", F.lit(None).cast("bigint")).unionByName(marks), name)

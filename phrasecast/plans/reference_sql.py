@@ -339,3 +339,200 @@ SELECT day, CAST(r0 + sum(added) OVER (ORDER BY day) AS BIGINT) AS rows,
        added, nsubs - added AS incremented
 FROM per_day, start
 """
+
+KEYSTROKE_QUARANTINE = r"""
+WITH g AS (
+  SELECT request_id, any_value(session_id) AS session_id, any_value(received_at) AS received_at,
+         count(*) AS c, bool_or(keyword IS NULL) AS nk
+  FROM keystrokes GROUP BY request_id)
+SELECT request_id, session_id, received_at, reason FROM (
+  SELECT request_id, session_id, received_at,
+         CASE WHEN nk THEN 'null_keyword' ELSE 'repeat' END AS reason,
+         unnest(range(0, CASE WHEN nk THEN c ELSE c - 1 END)) AS i
+  FROM g)
+"""
+
+SUBMISSION_QUARANTINE = r"""
+WITH g AS (
+  SELECT seq, any_value(session_id) AS session_id, any_value(submitted_at) AS submitted_at,
+         count(*) AS c, bool_or(keyword IS NULL) AS nk
+  FROM submissions GROUP BY seq)
+SELECT seq, session_id, submitted_at, reason FROM (
+  SELECT seq, session_id, submitted_at,
+         CASE WHEN nk THEN 'null_keyword' ELSE 'repeat' END AS reason,
+         unnest(range(0, CASE WHEN nk THEN c ELSE c - 1 END)) AS i
+  FROM g)
+"""
+
+CORPUS_INGEST_QUARANTINE = r"""
+WITH g AS (SELECT file_id, line_no, line, count(*) AS copies FROM corpus_lines GROUP BY ALL),
+f AS (SELECT DISTINCT file_id FROM corpus_files),
+x AS (
+  SELECT g.file_id, g.line_no, g.copies,
+         CASE WHEN f.file_id IS NULL THEN 'orphan' ELSE 'repeat' END AS reason,
+         CASE WHEN f.file_id IS NULL THEN g.copies ELSE g.copies - 1 END AS times
+  FROM g LEFT JOIN f ON g.file_id = f.file_id)
+SELECT file_id, line_no, reason, copies FROM (
+  SELECT file_id, line_no, reason, copies, unnest(range(0, times)) AS i FROM x)
+"""
+
+# Count lines stripped of U+0000..U+0020 at both ends and split at tabs.
+_COUNT_FIELDS = r"""
+fields AS (
+  SELECT path, value,
+         string_split(regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), chr(9)) AS f
+  FROM count_lines),
+classified AS (
+  SELECT path, value, f,
+         CASE WHEN len(f) <> 2 THEN 'fields'
+              WHEN NOT regexp_full_match(f[2], '[+-]?[0-9]+') OR TRY_CAST(f[2] AS BIGINT) IS NULL THEN 'count'
+              WHEN TRY_CAST(f[2] AS BIGINT) < 0 THEN 'negative' END AS reason,
+         CASE WHEN len(f) = 2 AND regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS n
+  FROM fields),
+valid AS (
+  SELECT f[1] AS raw_phrase, n AS "count" FROM classified WHERE n IS NOT NULL)
+"""
+
+COUNT_LINES_QUARANTINE = "WITH" + _COUNT_FIELDS + r"""
+SELECT path, value, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+MERGE_COUNT_LINES = "WITH" + _COUNT_FIELDS + r"""
+SELECT array_to_string(list_filter(regexp_split_to_array(raw_phrase, '[ \t\n\x0B\f\r]+'), lambda w: w <> ''), ' ')
+         AS phrase,
+       CAST(sum("count") AS BIGINT) AS "count", count(*) AS lines
+FROM valid GROUP BY 1
+"""
+
+_COUNT_MODEL = r""",
+words AS (
+  SELECT list_filter(regexp_split_to_array(raw_phrase, '[ \t\n\x0B\f\r]+'), lambda w: w <> '') AS w,
+         "count" FROM cands WHERE "count" >= 2),
+split AS (
+  SELECT array_to_string(list_slice(w, 1, len(w) - 1), ' ') AS starting_phrase,
+         w[len(w)] AS following_word, "count" FROM words WHERE len(w) >= 1),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY starting_phrase
+                               ORDER BY "count" DESC, following_word) AS rank FROM split)
+SELECT starting_phrase, following_word, "count" FROM ranked WHERE rank <= 10
+"""
+
+BUILD_MODEL_FROM_COUNTS = "WITH" + _COUNT_FIELDS + r""",
+cands AS (SELECT raw_phrase, "count" FROM valid)""" + _COUNT_MODEL
+
+BUILD_MODEL_FROM_MERGED_COUNTS = "WITH" + _COUNT_FIELDS + r""",
+cands AS (
+  SELECT array_to_string(list_filter(regexp_split_to_array(raw_phrase, '[ \t\n\x0B\f\r]+'),
+                                     lambda w: w <> ''), ' ') AS raw_phrase,
+         CAST(sum("count") AS BIGINT) AS "count"
+  FROM valid GROUP BY 1)""" + _COUNT_MODEL
+
+DEDUPE_MODEL_TABLE = r"""
+SELECT starting_phrase, following_word, "count", count(*) AS copies FROM ngram_model GROUP BY ALL
+"""
+
+MODEL_ROUND_TRIP = r"""SELECT starting_phrase, following_word, "count" FROM ngram_model"""
+
+MODEL_TABLE_CHECKS = r"""
+WITH m AS (SELECT * FROM ngram_model)
+SELECT 'repeated_row' AS "check",
+       (SELECT count(*) FROM m) - (SELECT count(*) FROM (SELECT DISTINCT * FROM m)) AS violations
+UNION ALL SELECT 'over_top_k', (SELECT count(*) FROM (SELECT starting_phrase FROM m GROUP BY 1
+                                                     HAVING count(*) > 10))
+UNION ALL SELECT 'feedback_row', (SELECT count(*) FROM m WHERE following_word = '')
+UNION ALL SELECT 'below_threshold', (SELECT count(*) FROM m WHERE "count" < 2 AND following_word <> '')
+UNION ALL SELECT 'not_normalized', (SELECT count(*) FROM m
+  WHERE (starting_phrase <> '' AND NOT regexp_full_match(starting_phrase, '[a-z]+( [a-z]+)*'))
+     OR (following_word <> '' AND NOT regexp_full_match(following_word, '[a-z]+( [a-z]+)*')))
+UNION ALL SELECT 'nonpositive_count', (SELECT count(*) FROM m WHERE "count" <= 0)
+"""
+
+DUPLICATE_CORPUS_FILES = "WITH" + _SENTENCES + r""",
+grp AS (
+  SELECT text, min(file_id) AS group_id, list_sort(list(file_id)) AS members,
+         any_value(n_lines) AS n_lines
+  FROM files GROUP BY text HAVING count(*) >= 2)
+SELECT g.group_id, g.members, g.n_lines,
+       (SELECT count(DISTINCT m.path) FROM corpus_files m WHERE list_contains(g.members, m.file_id)) AS paths
+FROM grp g
+"""
+
+BUILD_MODEL_DEDUP_CORPUS = "WITH" + _RANKED.replace(
+    "FROM files)", "FROM files WHERE file_id IN (SELECT min(file_id) FROM files GROUP BY text))"
+) + "SELECT * FROM model"
+
+BUILD_MODEL_TEXTBOOK = "WITH" + _RANKED.replace(
+    "string_split_regex(rtrim(normalized), ' +')", "string_split_regex(trim(normalized), ' +')"
+) + "SELECT * FROM model"
+
+_MODEL_DIFF_BUILT = "WITH" + _RANKED + r""",
+stored AS (
+  SELECT starting_phrase, following_word, count(*) AS stored_rows, max("count") AS stored_count
+  FROM ngram_model GROUP BY 1, 2)
+SELECT coalesce(s.starting_phrase, b.starting_phrase) AS starting_phrase,
+       coalesce(s.following_word, b.following_word) AS following_word,
+       coalesce(s.stored_rows, 0) AS stored_rows, s.stored_count, b."count" AS built_count,
+       CASE WHEN s.stored_count IS NULL THEN 'only_built' WHEN b."count" IS NULL THEN 'only_stored'
+            WHEN s.stored_count = b."count" THEN 'same' ELSE 'changed' END AS status
+FROM stored s FULL JOIN model b
+  ON s.starting_phrase = b.starting_phrase AND s.following_word = b.following_word
+"""
+MODEL_DIFF = _MODEL_DIFF_BUILT
+
+NEXT_WORD_HIT_RATE = "WITH" + _RANKED.replace(
+    "SELECT phrase, count(*) AS \"count\" FROM occurrences GROUP BY phrase",
+    "SELECT phrase, count(*) AS \"count\" FROM occurrences WHERE file_id % 10 <> 0 GROUP BY phrase"
+) + r""",
+test AS (
+  SELECT len(string_split(phrase, ' ')) AS words,
+         regexp_replace(phrase, ' ?[^ ]+$', '') AS starting_phrase,
+         regexp_extract(phrase, '[^ ]+$') AS following_word
+  FROM occurrences WHERE file_id % 10 = 0 AND phrase LIKE '% %')
+SELECT t.words, count(*) AS occurrences, count(m.following_word) AS hits,
+       count(m.following_word) / count(*) AS hit_rate
+FROM test t LEFT JOIN model m
+  ON t.starting_phrase = m.starting_phrase AND t.following_word = m.following_word
+GROUP BY t.words
+"""
+
+BUILD_MODEL_PER_SOURCE = "WITH" + _COUNTS.replace(
+    "counts AS (\n  SELECT phrase, count(*) AS \"count\" FROM occurrences GROUP BY phrase)",
+    "counts AS (\n  SELECT coalesce(f.source, 'unknown') AS source, o.phrase, count(*) AS \"count\"\n"
+    "  FROM occurrences o LEFT JOIN corpus_files f ON o.file_id = f.file_id GROUP BY 1, 2)"
+) + r""",
+candidates AS (
+  SELECT source, regexp_replace(phrase, ' ?[^ ]+$', '') AS starting_phrase,
+         regexp_extract(phrase, '[^ ]+$') AS following_word, "count"
+  FROM counts WHERE "count" >= 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source, starting_phrase
+                               ORDER BY "count" DESC, following_word) AS rank FROM candidates)
+SELECT source, starting_phrase, following_word, "count" FROM ranked WHERE rank <= 10
+"""
+
+LEADING_BLANK_IMPACT = "WITH" + _TOKENS + r""",
+variants AS (
+  SELECT 'a' AS v, tokens FROM tokens
+  UNION ALL
+  SELECT 'b', string_split_regex(trim(normalized), ' +') FROM tokens),
+starts AS (SELECT v, tokens, unnest(range(0, len(tokens) - 1)) AS start FROM variants),
+occurrences AS (
+  SELECT v, trim(array_to_string(list_slice(tokens, start + 1, start + n), ' ')) AS phrase
+  FROM starts, range(2, 6) AS r(n) WHERE start + n <= len(tokens)),
+counts AS (SELECT v, phrase, count(*) AS "count" FROM occurrences GROUP BY v, phrase),
+candidates AS (
+  SELECT v, regexp_replace(phrase, ' ?[^ ]+$', '') AS starting_phrase,
+         regexp_extract(phrase, '[^ ]+$') AS following_word, "count"
+  FROM counts WHERE "count" >= 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY v, starting_phrase
+                               ORDER BY "count" DESC, following_word) AS rank FROM candidates),
+a AS (SELECT * FROM ranked WHERE v = 'a' AND rank <= 10),
+b AS (SELECT * FROM ranked WHERE v = 'b' AND rank <= 10)
+SELECT coalesce(a.starting_phrase, b.starting_phrase) AS starting_phrase,
+       coalesce(a.following_word, b.following_word) AS following_word,
+       a."count" AS count_a, b."count" AS count_b,
+       CASE WHEN b."count" IS NULL THEN 'only_a' WHEN a."count" IS NULL THEN 'only_b' ELSE 'changed' END AS status
+FROM a FULL JOIN b ON a.starting_phrase = b.starting_phrase AND a.following_word = b.following_word
+WHERE a."count" IS DISTINCT FROM b."count"
+"""
