@@ -29,7 +29,13 @@ from phrasecast.functions.text import (
     PREFIX_KEY_LENGTH, has_like_specials, like_pattern, literal_prefix)
 from phrasecast.params import SUGGESTIONS
 
-MATCH_ORDER = [F.col("count").desc(), F.col("starting_phrase"), F.col("following_word")]
+
+
+def match_order() -> list:
+    """Ranking of matches: count descending, then context and next word."""
+    return [F.col("count").desc(), F.col("starting_phrase"), F.col("following_word")]
+
+
 MODEL_COLUMNS = ["starting_phrase", "following_word", "count"]
 # Salt values that spread one hot lookup prefix over several join tasks.
 JOIN_SALTS = 16
@@ -44,8 +50,8 @@ def match_prefix(model: DataFrame, keyword: str, case_sensitive: bool = False) -
 
 def top_matches(matches: DataFrame, limit: int = SUGGESTIONS) -> DataFrame:
     """The ``limit`` best matches with ``rank`` 1..limit (sort with limit)."""
-    best = matches.orderBy(*MATCH_ORDER).limit(limit)
-    return best.withColumn("rank", F.row_number().over(Window.orderBy(*MATCH_ORDER)).cast("bigint"))
+    best = matches.orderBy(*match_order()).limit(limit)
+    return best.withColumn("rank", F.row_number().over(Window.orderBy(*match_order())).cast("bigint"))
 
 
 def suggest(model: DataFrame, keyword: str, limit: int = SUGGESTIONS) -> DataFrame:
@@ -66,7 +72,7 @@ def context_prefixes(model: DataFrame, max_len: int = PREFIX_KEY_LENGTH) -> Data
 def prefix_cache(model: DataFrame, limit: int = SUGGESTIONS,
                  max_len: int = PREFIX_KEY_LENGTH) -> DataFrame:
     """Top ``limit`` stored rows for every prefix of up to ``max_len`` characters."""
-    w = Window.partitionBy("prefix").orderBy(*MATCH_ORDER)
+    w = Window.partitionBy("prefix").orderBy(*match_order())
     return (context_prefixes(model.select(*MODEL_COLUMNS), max_len)
             .withColumn("rank", F.row_number().over(w).cast("bigint"))
             .where(F.col("rank") <= F.lit(limit))
@@ -101,7 +107,7 @@ def keyword_matches(model: DataFrame, keywords: DataFrame, limit: int = SUGGESTI
                 .withColumn("salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int")))
     joined = (expanded.join(keyed, ["prefix", "salt"])
               .where(F.like(F.col("context_lower"), F.col("pattern"))))
-    w = Window.partitionBy("keyword_lower").orderBy(*MATCH_ORDER)
+    w = Window.partitionBy("keyword_lower").orderBy(*match_order())
     from_join = (joined.withColumn("rank", F.row_number().over(w).cast("bigint"))
                  .where(F.col("rank") <= F.lit(limit))
                  .select("keyword_lower", "rank", *MODEL_COLUMNS))

@@ -536,3 +536,18 @@ SELECT coalesce(a.starting_phrase, b.starting_phrase) AS starting_phrase,
 FROM a FULL JOIN b ON a.starting_phrase = b.starting_phrase AND a.following_word = b.following_word
 WHERE a."count" IS DISTINCT FROM b."count"
 """
+
+STREAM_KEYSTROKE_DEDUPE = r"""
+SELECT request_id, any_value(session_id) AS session_id, any_value(typed_at) AS typed_at,
+       any_value(received_at) AS received_at, any_value(keyword) AS keyword
+FROM keystrokes GROUP BY request_id
+"""
+
+SUBMISSION_TALLIES = "WITH" + _TALLIES + r"""
+SELECT k AS match_key, keyword, first_seq, n FROM t
+"""
+
+ZERO_RESULT_REQUESTS = "WITH" + _MATCHES + r"""
+SELECT request_id, session_id, keyword, received_at FROM reqs
+WHERE lower(keyword) NOT IN (SELECT keyword_lower FROM answered)
+"""
