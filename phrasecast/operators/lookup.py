@@ -143,3 +143,42 @@ def unanswered_keywords(model: DataFrame, keywords: DataFrame) -> DataFrame:
     kws = keywords.select("keyword_lower").distinct()
     hits = keyword_matches(model, kws, 1).select("keyword_lower")
     return kws.join(hits, "keyword_lower", "left_anti")
+
+
+def match_exact(model: DataFrame, keyword: str, limit: int | None = None) -> DataFrame:
+    """Rows whose context equals the keyword under the match key (lower case,
+    trailing spaces ignored); with ``limit=1`` an existence probe."""
+    from phrasecast.functions.text import match_key
+    rows = model.where(match_key("starting_phrase") == match_key(F.lit(keyword)))
+    return rows.limit(limit) if limit is not None else rows
+
+
+def filter_min_length(requests: DataFrame, min_length: int = 0) -> DataFrame:
+    """Drop requests whose typed text is shorter than ``min_length`` code points."""
+    return requests.where(F.col("keyword").isNotNull() & (F.length("keyword") >= F.lit(min_length)))
+
+
+def join_prefix(model: DataFrame, requests: DataFrame, salts: int = JOIN_SALTS) -> DataFrame:
+    """Every (request, stored row) pair whose context matches the request's
+    keyword: an equi-join on the keyword's literal prefix (at most 8
+    characters) with a residual LIKE, salted against hot prefixes."""
+    reqs = requests.where(F.col("keyword").isNotNull()).withColumn("keyword_lower", F.lower("keyword"))
+    keyed = (reqs.select("keyword_lower").distinct()
+             .select("keyword_lower",
+                     F.substring(literal_prefix("keyword_lower"), 1, PREFIX_KEY_LENGTH).alias("prefix"),
+                     like_pattern("keyword_lower", case_sensitive=True).alias("pattern"),
+                     F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")))
+    expanded = (context_prefixes(model.select(*MODEL_COLUMNS))
+                .withColumn("salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int")))
+    matched = (expanded.join(keyed, ["prefix", "salt"])
+               .where(F.like(F.col("context_lower"), F.col("pattern")))
+               .select("keyword_lower", *MODEL_COLUMNS))
+    return reqs.join(matched, "keyword_lower").select("request_id", "keyword", *MODEL_COLUMNS)
+
+
+def top_matches_per_request(matches: DataFrame, limit: int = SUGGESTIONS,
+                            key: str = "request_id") -> DataFrame:
+    """The ``limit`` best matches within each request, with ``rank``."""
+    w = Window.partitionBy(key).orderBy(*match_order())
+    return (matches.withColumn("rank", F.row_number().over(w).cast("bigint"))
+            .where(F.col("rank") <= F.lit(limit)))

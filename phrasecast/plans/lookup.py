@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from phrasecast.functions.render import render_item, suggestion
+from phrasecast.functions.render import suggestion
+from phrasecast.operators import render
 from phrasecast.operators import lookup
 from phrasecast.operators.asof import last_at_or_before
 from phrasecast.params import SUGGESTIONS
@@ -77,16 +78,9 @@ def render_suggestion_lists(spark: SparkSession, tables_dir: str, escape_html: b
     reqs = lookup.requests_with_keyword(tables.keystrokes(spark, tables_dir)).select(
         "request_id", "keyword")
     answers = lookup.suggest_batch(tables.ngram_model(spark, tables_dir), reqs)
-    items = answers.select("request_id", "rank",
-                           render_item(F.col("suggestion"), F.col("keyword"), escape_html).alias("item"))
-    lists = (items.groupBy("request_id")
-             .agg(F.count(F.lit(1)).alias("items"),
-                  F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "item"))),
-                                           lambda x: x["item"]), "").alias("html")))
-    return (reqs.join(lists, "request_id", "left")
-            .select("request_id", "keyword",
-                    F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
-                    F.coalesce("html", F.lit("")).alias("html")))
+    items = render.render_items(answers, escape_html=escape_html).select("request_id", "rank", "item")
+    return (render.collect_responses(items, reqs)
+            .select("request_id", "keyword", "items", F.col("response").alias("html")))
 
 
 def top_typed_keywords(spark: SparkSession, tables_dir: str, top: int = TOP_TYPED) -> DataFrame:
