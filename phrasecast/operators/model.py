@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from phrasecast.params import MIN_COUNT, TOP_K
+from phrasecast.session import checkpoint_dir
 
 MODEL_COLUMNS = ["starting_phrase", "following_word", "count"]
 
@@ -70,3 +71,62 @@ def top_k_per_context(candidates: DataFrame, top_k: int = TOP_K,
 def model_from_counts(counts: DataFrame, min_count: int = MIN_COUNT, top_k: int = TOP_K) -> DataFrame:
     """Normalized phrase counts to model rows."""
     return top_k_per_context(split_context(filter_min_count(counts, min_count)), top_k)
+
+
+def count_histogram(candidates: DataFrame) -> DataFrame:
+    """Per (context, count): how many candidates share that count, and how
+    many in the context have a higher one.  One row per distinct count of a
+    context, so even a context with very many candidates stays small here."""
+    hist = candidates.groupBy("starting_phrase", "count").agg(F.count(F.lit(1)).alias("same"))
+    higher = (Window.partitionBy("starting_phrase").orderBy(F.col("count").desc())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return hist.withColumn("higher", F.coalesce(F.sum("same").over(higher), F.lit(0)).cast("bigint"))
+
+
+def rank_candidates_spread(candidates: DataFrame, slices: int | None = None) -> DataFrame:
+    """Exact ``rank`` within each context, without sorting a context in one task.
+
+    rank = (candidates of the context with a higher count)
+         + (candidates with the same count and a smaller next word) + 1.
+    The first term comes from :func:`count_histogram`.  For the second, the
+    candidates are range-partitioned on (context, count desc, next word), so a
+    large group of equal counts is cut into ordered slices; each row is ranked
+    inside its slice, and each slice is offset by the sizes of the earlier
+    slices of its group.
+    """
+    spark = candidates.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hist = count_histogram(candidates).select("starting_phrase", "count", "higher")
+    ranged = (candidates.repartitionByRange(n, "starting_phrase", F.col("count").desc(), "following_word")
+              .withColumn("_slice", F.spark_partition_id()))
+    in_slice = Window.partitionBy("_slice", "starting_phrase", "count").orderBy("following_word")
+    local = ranged.withColumn("_local", F.row_number().over(in_slice))
+    sizes = ranged.groupBy("_slice", "starting_phrase", "count").agg(F.count(F.lit(1)).alias("_size"))
+    before = (Window.partitionBy("starting_phrase", "count").orderBy("_slice")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_slice", "starting_phrase", "count",
+                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    return (local.join(offsets, ["_slice", "starting_phrase", "count"])
+            .join(hist, ["starting_phrase", "count"])
+            .withColumn("rank", (F.col("higher") + F.col("_offset") + F.col("_local")).cast("bigint"))
+            .drop("_slice", "_local", "_offset", "higher"))
+
+
+# Candidates above which a context counts as hot and is ranked in slices.
+HOT_CONTEXT_ROWS = 1 << 20
+
+
+def rank_candidates_exact(candidates: DataFrame, hot_rows: int = HOT_CONTEXT_ROWS) -> DataFrame:
+    """Exact ``rank`` in every context; contexts with more than ``hot_rows``
+    candidates are ranked with :func:`rank_candidates_spread`, all others
+    with one window.  The hot set has at most rows/hot_rows entries, so it is
+    broadcast.  Candidates are checkpointed first: range partitioning samples
+    its input, which would otherwise recompute the whole upstream plan."""
+    checkpoint_dir(candidates.sparkSession)
+    cands = candidates.checkpoint()
+    hot = (cands.groupBy("starting_phrase").agg(F.count(F.lit(1)).alias("n"))
+           .where(F.col("n") > F.lit(hot_rows)).select("starting_phrase"))
+    hot = F.broadcast(hot)
+    cold = rank_candidates(cands.join(hot, "starting_phrase", "left_anti"))
+    spread = rank_candidates_spread(cands.join(hot, "starting_phrase", "left_semi"))
+    return cold.unionByName(spread.select(*cold.columns))

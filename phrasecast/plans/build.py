@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from phrasecast.functions.text import word_count
 from phrasecast.operators.model import (
-    MODEL_COLUMNS, filter_min_count, model_from_counts, rank_candidates, split_context,
-    top_k_per_context)
+    MODEL_COLUMNS, count_histogram, filter_min_count, model_from_counts, rank_candidates,
+    rank_candidates_exact, split_context, top_k_per_context)
 from phrasecast.operators.ngrams import corpus_phrase_counts
 from phrasecast.params import MAX_N, MIN_COUNT, TOP_K, ModelParams
 from phrasecast.sources import corpus, counts as count_files, tables
@@ -47,47 +47,49 @@ def build_model_textbook(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_from_counts(corpus_counts(spark, tables_dir, drop_leading_blank=True))
 
 
-def ranked_candidates(spark: SparkSession, tables_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
-    """All next-word candidates of the corpus (count >= min_count), ranked."""
-    cands = split_context(filter_min_count(corpus_counts(spark, tables_dir), min_count))
-    return rank_candidates(cands)
+def corpus_candidates(spark: SparkSession, tables_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+    """Next-word candidates of the corpus: phrases with count >= min_count, split."""
+    return split_context(filter_min_count(corpus_counts(spark, tables_dir), min_count))
 
 
 def ranked_next_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every candidate with its rank in its context and whether the top-10 cut keeps it."""
-    return (ranked_candidates(spark, tables_dir)
-            .withColumn("kept", F.col("rank") <= F.lit(TOP_K))
+    ranked = rank_candidates_exact(corpus_candidates(spark, tables_dir))
+    return (ranked.withColumn("kept", F.col("rank") <= F.lit(TOP_K))
             .select("starting_phrase", "following_word", "count", "rank", "kept"))
 
 
 def context_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per context: next words above the threshold and the share the cut keeps."""
-    ranked = ranked_candidates(spark, tables_dir)
-    return (ranked.groupBy("starting_phrase")
-            .agg(F.count(F.lit(1)).alias("candidates"),
-                 F.sum("count").cast("bigint").alias("total"),
-                 F.sum(F.when(F.col("rank") <= TOP_K, F.col("count")).otherwise(0))
-                 .cast("bigint").alias("kept_total"))
+    cands = corpus_candidates(spark, tables_dir)
+    totals = (cands.groupBy("starting_phrase")
+              .agg(F.count(F.lit(1)).alias("candidates"), F.sum("count").cast("bigint").alias("total")))
+    kept = (top_k_per_context(cands, TOP_K).groupBy("starting_phrase")
+            .agg(F.sum("count").cast("bigint").alias("kept_total")))
+    return (totals.join(kept, "starting_phrase")
             .select("starting_phrase", "candidates",
                     F.least(F.col("candidates"), F.lit(TOP_K)).cast("bigint").alias("kept"),
                     "total", "kept_total"))
 
 
 def tie_at_cut_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Contexts whose 10th and 11th candidates have equal counts."""
-    ranked = ranked_candidates(spark, tables_dir)
-    cut = (ranked.where(F.col("rank").isin(TOP_K, TOP_K + 1))
+    """Contexts whose 10th and 11th candidates have equal counts.
+
+    Only the top 11 per context are ranked; how many candidates share the cut
+    count, and how many rank above it, come from the per-count histogram."""
+    cands = corpus_candidates(spark, tables_dir)
+    top = rank_candidates(top_k_per_context(cands, TOP_K + 1))
+    cut = (top.where(F.col("rank").isin(TOP_K, TOP_K + 1))
            .groupBy("starting_phrase")
            .agg(F.max(F.when(F.col("rank") == TOP_K, F.col("count"))).alias("c10"),
                 F.max(F.when(F.col("rank") == TOP_K + 1, F.col("count"))).alias("c11"))
            .where(F.col("c10") == F.col("c11"))
-           .select("starting_phrase", F.col("c10").alias("cut_count")))
-    tied = (ranked.join(cut, "starting_phrase")
-            .where(F.col("count") == F.col("cut_count"))
-            .groupBy("starting_phrase", "cut_count")
-            .agg(F.count(F.lit(1)).alias("tied"),
-                 F.sum(F.when(F.col("rank") <= TOP_K, 1).otherwise(0)).cast("bigint").alias("tied_kept")))
-    return tied.select("starting_phrase", F.col("cut_count").cast("bigint"), "tied", "tied_kept")
+           .select("starting_phrase", F.col("c10").alias("count")))
+    hist = count_histogram(cands)
+    return (cut.join(hist, ["starting_phrase", "count"])
+            .select("starting_phrase", F.col("count").cast("bigint").alias("cut_count"),
+                    F.col("same").cast("bigint").alias("tied"),
+                    (F.lit(TOP_K) - F.col("higher")).cast("bigint").alias("tied_kept")))
 
 
 def ngram_counts_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:

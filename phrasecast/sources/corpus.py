@@ -20,8 +20,13 @@ from phrasecast.operators.ordering import running_total
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no); equal keys always carry equal lines."""
-    return lines.select("file_id", "line_no", "line").dropDuplicates(["file_id", "line_no"])
+    """One row per (file_id, line_no); equal keys always carry equal lines, so
+    a hash-based distinct of the three columns removes exactly the copies."""
+    return lines.select("file_id", "line_no", "line").distinct()
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def file_texts(lines: DataFrame) -> DataFrame:
@@ -50,9 +55,13 @@ def sentences(lines: DataFrame) -> DataFrame:
               .withColumn("sentence_no", F.col("first_sentence") + F.col("j")))
     inner = (pieces.where((F.col("j") > 0) & (F.col("j") < F.col("dots")))
              .select("file_id", "sentence_no", F.col("piece").alias("sentence")))
+    # The exchange before grouping gets an explicit partition count: phrase
+    # expansion multiplies rows after it, so sizing partitions by shuffle
+    # bytes (as adaptive coalescing does) would leave too few tasks.
     edge = (pieces.where((F.col("j") == 0) | (F.col("j") == F.col("dots")))
             .withColumn("final", (F.col("line_no") == F.col("last_line_no"))
                         & (F.col("j") == F.col("dots")))
+            .repartition(shuffle_partitions(lines), "file_id", "sentence_no")
             .groupBy("file_id", "sentence_no")
             .agg(F.array_sort(F.collect_list(F.struct("line_no", "piece"))).alias("parts"),
                  F.max("final").alias("final"))
