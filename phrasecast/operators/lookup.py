@@ -116,8 +116,9 @@ def keyword_matches(model: DataFrame, keywords: DataFrame, limit: int = SUGGESTI
 
 def requests_with_keyword(requests: DataFrame) -> DataFrame:
     """Requests with a keyword, one row per request_id, plus ``keyword_lower``."""
-    return (requests.where(F.col("keyword").isNotNull())
-            .dropDuplicates(["request_id"])
+    # Rows with equal request_id are copies, so a hash distinct of the row
+    # removes exactly the redeliveries.
+    return (requests.where(F.col("keyword").isNotNull()).distinct()
             .withColumn("keyword_lower", F.lower("keyword")))
 
 

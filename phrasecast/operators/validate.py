@@ -42,5 +42,5 @@ def log_quarantine(rows: DataFrame, key: str, columns: list[str], text_col: str
 
 
 def valid_log_rows(rows: DataFrame, key: str, text_col: str = "keyword") -> DataFrame:
-    """One row per ``key`` among rows with text."""
-    return rows.where(F.col(text_col).isNotNull()).dropDuplicates([key])
+    """One row per ``key`` among rows with text (equal key means equal row)."""
+    return rows.where(F.col(text_col).isNotNull()).distinct()

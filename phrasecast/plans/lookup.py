@@ -8,6 +8,7 @@ from phrasecast.functions.render import suggestion
 from phrasecast.operators import render
 from phrasecast.operators import lookup
 from phrasecast.operators.asof import last_at_or_before
+from phrasecast.operators.feedback import valid_submissions
 from phrasecast.params import SUGGESTIONS
 from phrasecast.sources import tables
 from phrasecast.sources.store import TableStore
@@ -96,7 +97,7 @@ def top_typed_keywords(spark: SparkSession, tables_dir: str, top: int = TOP_TYPE
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per browser session: lookups, empty answers, first and last lookup time,
     and submissions."""
-    ks = tables.keystrokes(spark, tables_dir).dropDuplicates(["request_id"])
+    ks = tables.keystrokes(spark, tables_dir).distinct()
     reqs = lookup.requests_with_keyword(ks)
     unanswered = lookup.unanswered_keywords(tables.ngram_model(spark, tables_dir), reqs)
     zero = (reqs.join(unanswered, "keyword_lower", "left_semi")
@@ -105,8 +106,7 @@ def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("requests"),
                    F.min("received_at").alias("first_seen"),
                    F.max("received_at").alias("last_seen")))
-    subs = (tables.submissions(spark, tables_dir).where(F.col("keyword").isNotNull())
-            .dropDuplicates(["seq"]).groupBy("session_id")
+    subs = (valid_submissions(tables.submissions(spark, tables_dir)).groupBy("session_id")
             .agg(F.count(F.lit(1)).alias("submissions")))
     out = looked.join(zero, "session_id", "left").join(subs, "session_id", "full")
     return out.select("session_id",
@@ -121,8 +121,7 @@ def suggestion_acceptance(spark: SparkSession, tables_dir: str) -> DataFrame:
     the session's last lookup at or before the submission."""
     model = tables.ngram_model(spark, tables_dir)
     reqs = lookup.requests_with_keyword(tables.keystrokes(spark, tables_dir))
-    subs = (tables.submissions(spark, tables_dir).where(F.col("keyword").isNotNull())
-            .dropDuplicates(["seq"]))
+    subs = valid_submissions(tables.submissions(spark, tables_dir))
     last = last_at_or_before(
         facts=reqs.select("session_id", F.col("received_at").alias("ts"), "request_id"),
         probes=subs.select("session_id", F.col("submitted_at").alias("ts"), "seq"),
