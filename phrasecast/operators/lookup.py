@@ -37,8 +37,10 @@ def match_order() -> list:
 
 
 MODEL_COLUMNS = ["starting_phrase", "following_word", "count"]
-# Salt values that spread one hot lookup prefix over several join tasks.
+# Salt values that spread one hot lookup prefix over several join tasks, and
+# the number of expanded model rows above which a prefix counts as hot.
 JOIN_SALTS = 16
+HOT_PREFIX_ROWS = 1 << 17
 
 
 def match_prefix(model: DataFrame, keyword: str, case_sensitive: bool = False) -> DataFrame:
@@ -98,15 +100,7 @@ def keyword_matches(model: DataFrame, keywords: DataFrame, limit: int = SUGGESTI
     from_cache = (simple.join(cached, simple["keyword_lower"] == cached["prefix"])
                   .select("keyword_lower", "rank", *MODEL_COLUMNS))
 
-    keyed = complex_.select(
-        "keyword_lower",
-        F.substring(literal_prefix("keyword_lower"), 1, PREFIX_KEY_LENGTH).alias("prefix"),
-        like_pattern("keyword_lower", case_sensitive=True).alias("pattern"),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
-    expanded = (context_prefixes(model)
-                .withColumn("salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int")))
-    joined = (expanded.join(keyed, ["prefix", "salt"])
-              .where(F.like(F.col("context_lower"), F.col("pattern"))))
+    joined = _salted_prefix_join(model, complex_, salts)
     w = Window.partitionBy("keyword_lower").orderBy(*match_order())
     from_join = (joined.withColumn("rank", F.row_number().over(w).cast("bigint"))
                  .where(F.col("rank") <= F.lit(limit))
@@ -114,6 +108,35 @@ def keyword_matches(model: DataFrame, keywords: DataFrame, limit: int = SUGGESTI
     return from_cache.unionByName(from_join)
 
 
+def _salted_prefix_join(model: DataFrame, keywords: DataFrame, salts: int = JOIN_SALTS,
+                        hot_rows: int = HOT_PREFIX_ROWS) -> DataFrame:
+    """Pairs (keyword_lower, stored row) whose lower-cased context matches the
+    keyword's pattern, by an equi-join on the literal prefix.
+
+    Only hot prefixes (more than ``hot_rows`` expanded rows; at most
+    9 * rows / hot_rows of them, so the set is broadcast) are salted: their
+    model rows are spread over ``salts`` values and their keywords repeated
+    once per value.  Other prefixes join with salt 0.
+    """
+    expanded = context_prefixes(model.select(*MODEL_COLUMNS))
+    hot = F.broadcast(expanded.groupBy("prefix").agg(F.count(F.lit(1)).alias("_rows"))
+                      .where(F.col("_rows") > F.lit(hot_rows))
+                      .select("prefix", F.lit(True).alias("_hot")))
+    spread = F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int")
+    salted_model = (expanded.join(hot, "prefix", "left")
+                    .withColumn("salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)))
+                    .drop("_hot"))
+    keyed = (keywords.select(
+        "keyword_lower",
+        F.substring(literal_prefix("keyword_lower"), 1, PREFIX_KEY_LENGTH).alias("prefix"),
+        like_pattern("keyword_lower", case_sensitive=True).alias("pattern"))
+        .join(hot, "prefix", "left"))
+    keyed = keyed.withColumn("salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                                               .otherwise(F.array(F.lit(0))))).drop("_hot")
+    return (salted_model.join(keyed, ["prefix", "salt"])
+            .where(F.like(F.col("context_lower"), F.col("pattern"))))
+
+
 def requests_with_keyword(requests: DataFrame) -> DataFrame:
     """Requests with a keyword, one row per request_id, plus ``keyword_lower``."""
     # Rows with equal request_id are copies, so a hash distinct of the row
@@ -162,17 +185,9 @@ def filter_min_length(requests: DataFrame, min_length: int = 0) -> DataFrame:
 def join_prefix(model: DataFrame, requests: DataFrame, salts: int = JOIN_SALTS) -> DataFrame:
     """Every (request, stored row) pair whose context matches the request's
     keyword: an equi-join on the keyword's literal prefix (at most 8
-    characters) with a residual LIKE, salted against hot prefixes."""
+    characters) with a residual LIKE, salted for hot prefixes."""
     reqs = requests.where(F.col("keyword").isNotNull()).withColumn("keyword_lower", F.lower("keyword"))
-    keyed = (reqs.select("keyword_lower").distinct()
-             .select("keyword_lower",
-                     F.substring(literal_prefix("keyword_lower"), 1, PREFIX_KEY_LENGTH).alias("prefix"),
-                     like_pattern("keyword_lower", case_sensitive=True).alias("pattern"),
-                     F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")))
-    expanded = (context_prefixes(model.select(*MODEL_COLUMNS))
-                .withColumn("salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int")))
-    matched = (expanded.join(keyed, ["prefix", "salt"])
-               .where(F.like(F.col("context_lower"), F.col("pattern")))
+    matched = (_salted_prefix_join(model, reqs.select("keyword_lower").distinct(), salts)
                .select("keyword_lower", *MODEL_COLUMNS))
     return reqs.join(matched, "keyword_lower").select("request_id", "keyword", *MODEL_COLUMNS)
 

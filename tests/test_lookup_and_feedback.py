@@ -138,3 +138,12 @@ def test_read_sentences_and_count_files(spark, tmp_path):
     assert Counter(map(tuple, read_counts(spark, target).collect())) == Counter(map(tuple, counts.collect()))
     got = {r["phrase"]: r["count"] for r in counts.collect()}
     assert got["i love big"] == 2 and got["love big cats"] == 1
+
+
+def test_salting_hot_prefixes_keeps_pairs(spark, model):
+    kws = spark.createDataFrame([("%love",), ("i love big data",), ("_",), ("\\",)], "keyword_lower string")
+    def pairs(hot_rows):
+        rows = lookup._salted_prefix_join(model, kws, salts=4, hot_rows=hot_rows).collect()
+        return Counter((r["keyword_lower"], r["starting_phrase"], r["following_word"]) for r in rows)
+    assert pairs(0) == pairs(1 << 30)
+    assert pairs(0)[("%love", "love", "big")] == 1
