@@ -10,7 +10,8 @@ STORE_CONF = "phrasecast.store.dir"
 
 
 def get_session(master: str | None = None, app_name: str = "phrasecast",
-                shuffle_partitions: int | None = None) -> SparkSession:
+                shuffle_partitions: int | None = None,
+                driver_memory: str | None = None) -> SparkSession:
     """Return a session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
@@ -25,6 +26,10 @@ def get_session(master: str | None = None, app_name: str = "phrasecast",
                .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        # Only takes effect when this call starts the JVM (local mode: the
+        # driver heap is also the executors' memory).
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
