@@ -260,3 +260,22 @@ def _add_files(spark: SparkSession, store: TableStore, name: str, lines: DataFra
              .select(F.lit(None).cast("string").alias("phrase"), F.lit(None).cast("bigint").alias("count"),
                      "file_id"))
     store.write(summed.withColumn("file_id", F.lit(None).cast("bigint")).unionByName(marks), name)
+
+
+def model_size_by_top_k(spark: SparkSession, tables_dir: str, top_ks: range = range(1, 21)) -> DataFrame:
+    """Model rows, contexts and count mass for each top_k, at the default
+    threshold, to choose top_k.  The model at top_k = k is the candidates of
+    rank <= k, so one ranking of the best max(top_ks) per context serves all."""
+    cands = corpus_candidates(spark, tables_dir)
+    top = rank_candidates(top_k_per_context(cands, max(top_ks)))
+    ks = F.array(*[F.lit(k) for k in top_ks])
+    per_k = top.withColumn("top_k", F.explode(F.filter(ks, lambda k: F.col("rank") <= k)))
+    sizes = (per_k.groupBy("top_k")
+             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("starting_phrase").alias("contexts"),
+                  F.sum("count").cast("bigint").alias("total")))
+    grid = spark.createDataFrame([(k,) for k in top_ks], "top_k int")
+    return (grid.join(sizes, "top_k", "left")
+            .select(F.col("top_k").cast("bigint"),
+                    F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+                    F.coalesce("contexts", F.lit(0)).cast("bigint").alias("contexts"),
+                    F.coalesce("total", F.lit(0)).cast("bigint").alias("total")))

@@ -138,3 +138,16 @@ def suggestion_acceptance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (with_last.join(hits, "seq", "left")
             .select("seq", "session_id", "last_request_id",
                     F.coalesce("accepted", F.lit(False)).alias("accepted")))
+
+
+def lookup_cache_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: lookups, how many the prefix cache answers directly (no
+    '%', '_' or backslash and at most 8 characters), and their share."""
+    from phrasecast.functions.text import PREFIX_KEY_LENGTH, has_like_specials
+    reqs = lookup.requests_with_keyword(tables.keystrokes(spark, tables_dir))
+    cacheable = (~has_like_specials("keyword_lower")
+                 & (F.length("keyword_lower") <= F.lit(PREFIX_KEY_LENGTH)))
+    return (reqs.groupBy(F.to_date("received_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.sum(cacheable.cast("bigint")).alias("cacheable"))
+            .withColumn("cacheable_share", F.col("cacheable") / F.col("requests")))

@@ -551,3 +551,21 @@ ZERO_RESULT_REQUESTS = "WITH" + _MATCHES + r"""
 SELECT request_id, session_id, keyword, received_at FROM reqs
 WHERE lower(keyword) NOT IN (SELECT keyword_lower FROM answered)
 """
+
+MODEL_SIZE_BY_TOP_K = "WITH" + _RANKED + r"""
+SELECT k AS top_k, count(*) AS rows, count(DISTINCT starting_phrase) AS contexts,
+       CAST(sum("count") AS BIGINT) AS total
+FROM ranked, range(1, 21) AS t(k) WHERE rank <= k GROUP BY k
+"""
+
+LOOKUP_CACHE_COVERAGE = r"""
+WITH reqs AS (
+  SELECT request_id, any_value(keyword) AS keyword, any_value(received_at) AS received_at
+  FROM keystrokes WHERE keyword IS NOT NULL GROUP BY request_id)
+SELECT CAST(received_at AS DATE) AS day, count(*) AS requests,
+       CAST(sum(CASE WHEN NOT regexp_matches(lower(keyword), '[%_\\]') AND length(keyword) <= 8
+                     THEN 1 ELSE 0 END) AS BIGINT) AS cacheable,
+       sum(CASE WHEN NOT regexp_matches(lower(keyword), '[%_\\]') AND length(keyword) <= 8
+                THEN 1 ELSE 0 END) / count(*) AS cacheable_share
+FROM reqs GROUP BY 1
+"""
