@@ -60,3 +60,82 @@ def corpus_phrase_counts(sentences: DataFrame, max_n: int = MAX_N,
     """Sentence rows to ``(phrase, count)`` over the whole corpus."""
     toks = sentence_tokens(sentences.select("sentence"), drop_leading_blank=drop_leading_blank)
     return count_ngrams(expand_ngrams(toks, max_n).select("phrase"))
+
+
+# Characters of a multi-line sentence above which its phrases are formed from
+# numbered tokens instead of one assembled string (one row, one task).
+GIANT_SENTENCE_CHARS = 1 << 20
+
+
+def corpus_occurrences(lines: DataFrame, max_n: int = MAX_N, drop_leading_blank: bool = False,
+                       giant_chars: int = GIANT_SENTENCE_CHARS) -> DataFrame:
+    """Phrase occurrences ``(file_id, sentence_no, start, n, phrase)`` of a
+    corpus of lines.
+
+    Sentences up to ``giant_chars`` characters are assembled and expanded in
+    place.  Longer multi-line sentences (their set is at most total
+    characters / giant_chars, so it is broadcast) never become one row: see
+    :func:`_giant_sentence_occurrences`.
+    """
+    from phrasecast.sources.corpus import assemble, edge_pieces, inner_pieces, sentence_pieces
+    keys = ["file_id", "sentence_no"]
+    pieces = sentence_pieces(lines)
+    edges = edge_pieces(pieces)
+    giant = F.broadcast(edges.groupBy(*keys).agg(F.sum(F.length("piece")).alias("_chars"))
+                        .where(F.col("_chars") > F.lit(giant_chars)).select(*keys))
+    assembled = inner_pieces(pieces).unionByName(assemble(edges.join(giant, keys, "left_anti")))
+    normal = expand_ngrams(sentence_tokens(assembled, drop_leading_blank=drop_leading_blank), max_n,
+                           keep=tuple(keys))
+    if max_n < 2:
+        return normal
+    huge = _giant_sentence_occurrences(edges.join(giant, keys, "left_semi"), max_n, drop_leading_blank)
+    return normal.unionByName(huge)
+
+
+def corpus_counts_of_lines(lines: DataFrame, max_n: int = MAX_N,
+                           drop_leading_blank: bool = False) -> DataFrame:
+    """Corpus lines to ``(phrase, count)`` over the whole corpus."""
+    return count_ngrams(corpus_occurrences(lines, max_n, drop_leading_blank).select("phrase"))
+
+
+def _giant_sentence_occurrences(edges: DataFrame, max_n: int, drop_leading_blank: bool) -> DataFrame:
+    """Occurrences of sentences given as pieces, without assembling them.
+
+    A sentence's tokens are the a-z runs of its lower-cased pieces in line
+    order (newlines between pieces are token boundaries), preceded by an empty
+    token when its first character above U+0020 is not a-z.  Tokens are
+    numbered by a blocked running count per sentence; each token is sent to the
+    (at most max_n) phrase starts it belongs to, so every group holds at most
+    max_n tokens however long the sentence is.
+    """
+    from phrasecast.operators.ordering import running_total
+    keys = ["file_id", "sentence_no"]
+    low = edges.select(*keys, "line_no", F.lower("piece").alias("lp"))
+    low = (low.withColumn("toks", F.regexp_extract_all(F.col("lp"), F.lit("[a-z]+"), F.lit(0)))
+           .withColumn("k", F.size("toks").cast("bigint"))
+           .withColumn("first", F.regexp_extract("lp", r"^[\x00-\x20]*([^\x00-\x20])", 1)))
+    if drop_leading_blank:
+        lead = low.select(*keys).distinct().withColumn("lead", F.lit(0))
+    else:
+        first = (low.groupBy(*keys)
+                 .agg(F.min_by("first", F.when(F.col("first") != "", F.col("line_no"))).alias("c")))
+        lead = first.withColumn("lead", F.when(F.col("c").isNotNull() & (F.col("c") != "")
+                                               & ~F.col("c").rlike("^[a-z]$"), 1).otherwise(0)).drop("c")
+    numbered = running_total(low, keys, "line_no", "k", "off").join(F.broadcast(lead), keys)
+    toks = numbered.select(*keys, F.posexplode("toks").alias("i", "tok"),
+                           (F.col("lead") + F.col("off")).alias("base"))
+    toks = toks.select(*keys, (F.col("base") + F.col("i")).alias("pos"), "tok")
+    blank = lead.where(F.col("lead") == 1).select(*keys, F.lit(0).cast("bigint").alias("pos"),
+                                                  F.lit("").alias("tok"))
+    toks = toks.unionByName(blank)
+    anchored = (toks.select(*keys, "pos", "tok", F.explode(F.sequence(F.lit(0), F.lit(max_n - 1))).alias("d"))
+                .withColumn("start", F.col("pos") - F.col("d")).where(F.col("start") >= 0))
+    windows = (anchored.groupBy(*keys, "start")
+               .agg(F.array_sort(F.collect_list(F.struct("d", "tok"))).alias("w"))
+               .withColumn("w", F.transform("w", lambda x: x["tok"]))
+               .where(F.size("w") >= 2))
+    return windows.select(*keys, F.col("start").cast("bigint").alias("start"),
+                          F.explode(F.sequence(F.lit(2), F.least(F.lit(max_n), F.size("w")))).alias("n"),
+                          "w").select(
+        *keys, "start", F.col("n").cast("bigint").alias("n"),
+        F.trim(F.array_join(F.slice("w", 1, F.col("n")), " ")).alias("phrase"))

@@ -16,20 +16,21 @@ from pyspark.sql import DataFrame, Window, functions as F
 BLOCK_SIZE = 1 << 14
 
 
-def running_total(df: DataFrame, group: str, order: str, value: str, out: str,
+def running_total(df: DataFrame, group: str | list[str], order: str, value: str, out: str,
                   block_size: int = BLOCK_SIZE) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the rows of the same ``group`` with a
     smaller ``order`` (an exclusive running sum).  ``order`` must be an integral
     column, unique within a group."""
+    keys = [group] if isinstance(group, str) else list(group)
     blk = "_rt_block"
     d = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_size)))
-    before = Window.partitionBy(group, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_rt_in", F.coalesce(F.sum(value).over(before), F.lit(0)))
     blocks = (df.withColumn(blk, F.floor(F.col(order) / F.lit(block_size)))
-              .groupBy(group, blk).agg(F.sum(value).alias("_rt_sum")))
-    earlier = Window.partitionBy(group).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(group, blk, F.coalesce(F.sum("_rt_sum").over(earlier), F.lit(0))
+              .groupBy(*keys, blk).agg(F.sum(value).alias("_rt_sum")))
+    earlier = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*keys, blk, F.coalesce(F.sum("_rt_sum").over(earlier), F.lit(0))
                            .alias("_rt_before"))
-    return (d.join(blocks, [group, blk])
+    return (d.join(blocks, [*keys, blk])
             .withColumn(out, (F.col("_rt_before") + F.col("_rt_in")).cast("bigint"))
             .drop(blk, "_rt_in", "_rt_before"))

@@ -8,7 +8,7 @@ from phrasecast.functions.text import word_count
 from phrasecast.operators.model import (
     MODEL_COLUMNS, count_histogram, filter_min_count, model_from_counts, rank_candidates,
     rank_candidates_exact, split_context, top_k_per_context)
-from phrasecast.operators.ngrams import corpus_phrase_counts
+from phrasecast.operators.ngrams import corpus_counts_of_lines, corpus_occurrences, corpus_phrase_counts
 from phrasecast.params import MAX_N, MIN_COUNT, TOP_K, ModelParams
 from phrasecast.sources import corpus, counts as count_files, tables
 from phrasecast.sources.store import TableStore, new_version_name
@@ -23,8 +23,7 @@ def build_model(sentences: DataFrame, params: ModelParams = ModelParams()) -> Da
 def corpus_counts(spark: SparkSession, tables_dir: str, drop_leading_blank: bool = False,
                   max_n: int = MAX_N) -> DataFrame:
     """Phrase counts of the stored corpus lines."""
-    sents = corpus.sentences(tables.corpus_lines(spark, tables_dir))
-    return corpus_phrase_counts(sents, max_n, drop_leading_blank)
+    return corpus_counts_of_lines(tables.corpus_lines(spark, tables_dir), max_n, drop_leading_blank)
 
 
 def count_corpus_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,12 +144,11 @@ def build_model_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One model per corpus source ('unknown' for files without one)."""
     lines = tables.corpus_lines(spark, tables_dir)
     files = tables.corpus_files(spark, tables_dir).select("file_id", "source")
-    sents = corpus.sentences(lines)
     src = F.coalesce(F.col("source"), F.lit("unknown"))
-    tagged = sents.join(files, "file_id", "left").select(src.alias("source"), "sentence")
-    from phrasecast.operators.ngrams import count_ngrams, expand_ngrams, sentence_tokens
-    occ = expand_ngrams(sentence_tokens(tagged), MAX_N, keep=("source",))
-    counts = occ.groupBy("source", "phrase").agg(F.count(F.lit(1)).alias("count"))
+    per_file = (corpus_occurrences(lines, MAX_N).groupBy("file_id", "phrase")
+                .agg(F.count(F.lit(1)).alias("count")))
+    counts = (per_file.join(files, "file_id", "left")
+              .groupBy(src.alias("source"), "phrase").agg(F.sum("count").cast("bigint").alias("count")))
     cands = split_context(filter_min_count(counts, MIN_COUNT))
     model = top_k_per_context(cands, TOP_K, partition=["source", "starting_phrase"])
     return model.select("source", *MODEL_COLUMNS)
@@ -181,12 +179,11 @@ HOLDOUT_REMAINDER = 0
 def next_word_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out quality: how often a test phrase's last word is among the
     kept next words of its context in a model built from training files."""
-    from phrasecast.operators.ngrams import count_ngrams, expand_ngrams, sentence_tokens
-    sents = corpus.sentences(tables.corpus_lines(spark, tables_dir))
+    from phrasecast.operators.ngrams import count_ngrams
+    lines = tables.corpus_lines(spark, tables_dir)
     is_test = (F.col("file_id") % HOLDOUT_MODULUS) == HOLDOUT_REMAINDER
-    model = model_from_counts(corpus_phrase_counts(sents.where(~is_test)))
-    test = count_ngrams(expand_ngrams(sentence_tokens(sents.where(is_test).select("sentence")))
-                        .select("phrase"))
+    model = model_from_counts(corpus_counts_of_lines(lines.where(~is_test)))
+    test = count_ngrams(corpus_occurrences(lines.where(is_test)).select("phrase"))
     test = test.withColumn("words", word_count("phrase")).where(F.col("words") >= 2)
     pairs = split_context(test.select("words", "phrase", "count"))
     hits = pairs.join(model.select("starting_phrase", "following_word", F.lit(1).alias("hit")),
@@ -253,7 +250,7 @@ def _add_files(spark: SparkSession, store: TableStore, name: str, lines: DataFra
     new_lines = lines.join(todo, "file_id", "left_semi")
     if previous is not None and new_lines.isEmpty():
         return
-    added = corpus_phrase_counts(corpus.sentences(new_lines))
+    added = corpus_counts_of_lines(new_lines)
     summed = (totals.where(F.col("phrase").isNotNull()).select("phrase", "count")
               .unionByName(added).groupBy("phrase").agg(F.sum("count").cast("bigint").alias("count")))
     marks = (counted.unionByName(todo)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from phrasecast.functions.text import letters_outside_a_to_z
-from phrasecast.operators.ngrams import expand_ngrams, sentence_tokens as tokenize_sentences
+from phrasecast.operators.ngrams import corpus_occurrences, sentence_tokens as tokenize_sentences
 from phrasecast.params import MAX_N
 from phrasecast.sources import corpus, tables
 
@@ -30,8 +30,7 @@ def sentence_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ngram_occurrences(spark: SparkSession, tables_dir: str, max_n: int = MAX_N) -> DataFrame:
     """Every phrase occurrence of 2..max_n tokens with its file, sentence and start."""
-    toks = tokenize_sentences(corpus.sentences(tables.corpus_lines(spark, tables_dir)))
-    return expand_ngrams(toks, max_n, keep=("file_id", "sentence_no"))
+    return corpus_occurrences(tables.corpus_lines(spark, tables_dir), max_n)
 
 
 def occurrences_in(tokens_col: str = "tokens", max_n: int = MAX_N):

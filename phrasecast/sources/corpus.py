@@ -41,27 +41,43 @@ def _count_char(c: str, ch: str):
     return F.length(F.col(c)) - F.length(F.replace(F.col(c), F.lit(ch), F.lit("")))
 
 
-def sentences(lines: DataFrame) -> DataFrame:
-    """Sentence records ``(file_id, sentence_no, sentence)`` of a corpus of lines.
+def sentence_pieces(lines: DataFrame) -> DataFrame:
+    """Each distinct line cut at its dots into pieces with their sentence number.
 
-    ``sentence_no`` counts from 0 in text order within each file.
+    Columns: file_id, line_no, dots, j (piece index in the line), piece,
+    sentence_no, and ``final`` (the last piece of the file's last line).
     """
     ls = distinct_lines(lines).withColumn("dots", _count_char("line", "."))
     ls = running_total(ls, "file_id", "line_no", "dots", "first_sentence")
     last_line = lines.groupBy("file_id").agg(F.max("line_no").alias("last_line_no"))
-    pieces = (ls.join(last_line, "file_id")
-              .select("file_id", "line_no", "dots", "first_sentence", "last_line_no",
-                      F.posexplode(F.split("line", r"\.", -1)).alias("j", "piece"))
-              .withColumn("sentence_no", F.col("first_sentence") + F.col("j")))
-    inner = (pieces.where((F.col("j") > 0) & (F.col("j") < F.col("dots")))
-             .select("file_id", "sentence_no", F.col("piece").alias("sentence")))
-    # The exchange before grouping gets an explicit partition count: phrase
-    # expansion multiplies rows after it, so sizing partitions by shuffle
-    # bytes (as adaptive coalescing does) would leave too few tasks.
-    edge = (pieces.where((F.col("j") == 0) | (F.col("j") == F.col("dots")))
-            .withColumn("final", (F.col("line_no") == F.col("last_line_no"))
-                        & (F.col("j") == F.col("dots")))
-            .repartition(shuffle_partitions(lines), "file_id", "sentence_no")
+    return (ls.join(last_line, "file_id")
+            .select("file_id", "line_no", "dots", "last_line_no",
+                    (F.col("first_sentence")).alias("first_sentence"),
+                    F.posexplode(F.split("line", r"\.", -1)).alias("j", "piece"))
+            .withColumn("sentence_no", F.col("first_sentence") + F.col("j"))
+            .withColumn("final", (F.col("line_no") == F.col("last_line_no")) & (F.col("j") == F.col("dots")))
+            .drop("first_sentence", "last_line_no"))
+
+
+def inner_pieces(pieces: DataFrame) -> DataFrame:
+    """Pieces strictly between two dots of one line: whole sentences already."""
+    return (pieces.where((F.col("j") > 0) & (F.col("j") < F.col("dots")))
+            .select("file_id", "sentence_no", F.col("piece").alias("sentence")))
+
+
+def edge_pieces(pieces: DataFrame) -> DataFrame:
+    """Pieces at line boundaries, which may join pieces of other lines."""
+    return pieces.where((F.col("j") == 0) | (F.col("j") == F.col("dots")))
+
+
+def assemble(edges: DataFrame) -> DataFrame:
+    """Group boundary pieces into sentences joined by newlines, in line order.
+
+    The exchange before grouping gets an explicit partition count: phrase
+    expansion multiplies rows after it, so sizing partitions by shuffle bytes
+    (as adaptive coalescing does) would leave too few tasks.
+    """
+    return (edges.repartition(shuffle_partitions(edges), "file_id", "sentence_no")
             .groupBy("file_id", "sentence_no")
             .agg(F.array_sort(F.collect_list(F.struct("line_no", "piece"))).alias("parts"),
                  F.max("final").alias("final"))
@@ -70,7 +86,15 @@ def sentences(lines: DataFrame) -> DataFrame:
                     "final")
             .where(~(F.col("final") & (F.col("sentence") == "")))
             .drop("final"))
-    return inner.unionByName(edge)
+
+
+def sentences(lines: DataFrame) -> DataFrame:
+    """Sentence records ``(file_id, sentence_no, sentence)`` of a corpus of lines.
+
+    ``sentence_no`` counts from 0 in text order within each file.
+    """
+    pieces = sentence_pieces(lines)
+    return inner_pieces(pieces).unionByName(assemble(edge_pieces(pieces)))
 
 
 def split_sentences(docs: DataFrame, text_col: str = "text", delimiter: str = ".") -> DataFrame:

@@ -134,3 +134,27 @@ def test_spread_rank_equals_window_rank(spark):
     assert ranks(rank_candidates_spread(cands, slices=7)) == ranks(rank_candidates(cands))
     from phrasecast.operators.model import rank_candidates_exact
     assert ranks(rank_candidates_exact(cands, hot_rows=100)) == ranks(rank_candidates(cands))
+
+
+def test_giant_sentences_without_assembly(spark, sf001):
+    from phrasecast.operators.ngrams import corpus_occurrences
+    from phrasecast.sources.tables import corpus_lines
+    lines = corpus_lines(spark, sf001)
+    for blank in (False, True):
+        assembled = corpus_occurrences(lines, drop_leading_blank=blank)
+        tokenwise = corpus_occurrences(lines, drop_leading_blank=blank, giant_chars=0)
+        assert Counter(map(tuple, tokenwise.collect())) == Counter(map(tuple, assembled.collect()))
+
+
+def test_giant_path_edges(spark):
+    from phrasecast.operators.ngrams import corpus_occurrences
+    # Invented lines: a quoted opening spread over blank lines, digits, a copy.
+    rows = [(1, 1, "  "), (1, 2, '"Hello'), (1, 3, "big 42 wide"), (1, 3, "big 42 wide"), (1, 4, "world. x"),
+            (2, 1, "no dots here"), (2, 2, ""), (3, 1, "a."), (3, 2, "")]
+    lines = spark.createDataFrame(rows, "file_id bigint, line_no bigint, line string")
+    for blank in (False, True):
+        assembled = corpus_occurrences(lines, drop_leading_blank=blank)
+        tokenwise = corpus_occurrences(lines, drop_leading_blank=blank, giant_chars=0)
+        assert Counter(map(tuple, tokenwise.collect())) == Counter(map(tuple, assembled.collect()))
+    lone = [r["phrase"] for r in corpus_occurrences(lines, giant_chars=0).collect() if r["start"] == 0]
+    assert "hello" in lone
