@@ -73,20 +73,27 @@ def corpus_occurrences(lines: DataFrame, max_n: int = MAX_N, drop_leading_blank:
     corpus of lines.
 
     Sentences up to ``giant_chars`` characters are assembled and expanded in
-    place.  Longer multi-line sentences (their set is at most total
-    characters / giant_chars, so it is broadcast) never become one row: see
-    :func:`_giant_sentence_occurrences`.
+    place.  Longer multi-line sentences never become one row: see
+    :func:`_giant_sentence_occurrences`.  Their set has at most total
+    characters / giant_chars entries; it is counted first, broadcast when
+    present, and left out of the plan when empty.
     """
     from phrasecast.sources.corpus import assemble, edge_pieces, inner_pieces, sentence_pieces
     keys = ["file_id", "sentence_no"]
     pieces = sentence_pieces(lines)
     edges = edge_pieces(pieces)
-    giant = F.broadcast(edges.groupBy(*keys).agg(F.sum(F.length("piece")).alias("_chars"))
-                        .where(F.col("_chars") > F.lit(giant_chars)).select(*keys))
-    assembled = inner_pieces(pieces).unionByName(assemble(edges.join(giant, keys, "left_anti")))
+    giant = (edges.groupBy(*keys).agg(F.sum(F.length("piece")).alias("_chars"))
+             .where(F.col("_chars") > F.lit(giant_chars)).select(*keys))
+    has_giant = max_n >= 2 and not giant.isEmpty()
+    if has_giant:
+        giant = F.broadcast(giant)
+        edges_small = edges.join(giant, keys, "left_anti")
+    else:
+        edges_small = edges
+    assembled = inner_pieces(pieces).unionByName(assemble(edges_small))
     normal = expand_ngrams(sentence_tokens(assembled, drop_leading_blank=drop_leading_blank), max_n,
                            keep=tuple(keys))
-    if max_n < 2:
+    if not has_giant:
         return normal
     huge = _giant_sentence_occurrences(edges.join(giant, keys, "left_semi"), max_n, drop_leading_blank)
     return normal.unionByName(huge)
