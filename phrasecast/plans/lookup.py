@@ -9,7 +9,6 @@ from phrasecast.operators import render
 from phrasecast.operators import lookup
 from phrasecast.operators.asof import last_at_or_before
 from phrasecast.operators.feedback import valid_submissions
-from phrasecast.params import SUGGESTIONS
 from phrasecast.sources import tables
 from phrasecast.sources.store import TableStore
 
