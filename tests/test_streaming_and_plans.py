@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from phrasecast.operators import feedback
 from phrasecast.operators.model import model_from_counts
 from phrasecast.operators.ngrams import corpus_phrase_counts
@@ -31,7 +33,7 @@ def test_feedback_stream_equals_batch(spark, tmp_path):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     q = feedback_stream.stream_feedback(logs.read_log_stream(spark, src, "submissions", 1), out, ck)
     q.awaitTermination()
-    assert len(committed_batches(spark, out)) == 2
+    assert len(committed_batches(spark, out + "/batches")) == 2
     model = spark.createDataFrame(MODEL, "starting_phrase string, following_word string, count bigint")
     streamed = feedback_stream.current_model(spark, model, out)
     batch = feedback.apply_feedback(model, spark.createDataFrame([(s, k) for s, k in SUBS],
@@ -78,3 +80,20 @@ def test_scan_prunes_columns(spark, sf001):
     from phrasecast.plans.lookup import suggest_keyword
     plan = suggest_keyword(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<starting_phrase:string,following_word:string,count:bigint>" in plan
+
+
+def test_compacted_totals_equal_plain_sum(spark, tmp_path):
+    from phrasecast.streaming.batches import maybe_compact, read_compacted
+    root = str(tmp_path / "totals")
+    schema = "phrase string, count bigint"
+
+    def merge(df):
+        return df.groupBy("phrase").agg(F.sum("count").cast("bigint").alias("count"))
+    for b in range(7):
+        write_batch(spark.createDataFrame([("a", 1), (f"p{b % 3}", b)], schema), f"{root}/batches", b)
+        maybe_compact(spark, root, schema, merge, b, every=3)
+    assert sorted(committed_batches(spark, f"{root}/compact")) == [2, 5]
+    got = {r["phrase"]: r["count"] for r in read_compacted(spark, root, schema, merge).collect()}
+    assert got == {"a": 7, "p0": 0 + 3 + 6, "p1": 1 + 4, "p2": 2 + 5}
+    early = {r["phrase"]: r["count"] for r in read_compacted(spark, root, schema, merge, upto=3).collect()}
+    assert early == {"a": 4, "p0": 3, "p1": 1, "p2": 2}
