@@ -122,7 +122,9 @@ def _salted_prefix_join(model: DataFrame, keywords: DataFrame, salts: int = JOIN
     hot = F.broadcast(expanded.groupBy("prefix").agg(F.count(F.lit(1)).alias("_rows"))
                       .where(F.col("_rows") > F.lit(hot_rows))
                       .select("prefix", F.lit(True).alias("_hot")))
-    spread = F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int")
+    # The salt is a function of the row and its input partition, so a task
+    # that is run again after a lost executor assigns the same salts.
+    spread = F.pmod(F.xxhash64(*MODEL_COLUMNS) + F.spark_partition_id(), F.lit(salts)).cast("int")
     salted_model = (expanded.join(hot, "prefix", "left")
                     .withColumn("salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)))
                     .drop("_hot"))

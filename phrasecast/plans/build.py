@@ -205,7 +205,10 @@ def sampled_model(spark: SparkSession, tables_dir: str, fraction: float = SAMPLE
     """Preview model from a random sample of sentences, counts scaled up by
     1/fraction before the threshold and the top-k cut."""
     sents = corpus.sentences(tables.corpus_lines(spark, tables_dir))
-    sample = sents.sample(withReplacement=False, fraction=fraction, seed=seed)
+    # A sentence is kept by a hash of its key and the seed, so the sample does
+    # not depend on row order and a recomputed task keeps the same sentences.
+    bucket = F.pmod(F.xxhash64("file_id", "sentence_no", F.lit(seed)), F.lit(1 << 30))
+    sample = sents.where(bucket < F.lit(int(fraction * (1 << 30))))
     counts = corpus_phrase_counts(sample)
     scaled = counts.withColumn("count", F.round(F.col("count") / F.lit(fraction)).cast("bigint"))
     return model_from_counts(scaled)
