@@ -145,10 +145,9 @@ def build_model_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = tables.corpus_lines(spark, tables_dir)
     files = tables.corpus_files(spark, tables_dir).select("file_id", "source")
     src = F.coalesce(F.col("source"), F.lit("unknown"))
-    per_file = (corpus_occurrences(lines, MAX_N).groupBy("file_id", "phrase")
-                .agg(F.count(F.lit(1)).alias("count")))
-    counts = (per_file.join(files, "file_id", "left")
-              .groupBy(src.alias("source"), "phrase").agg(F.sum("count").cast("bigint").alias("count")))
+    occ = corpus_occurrences(lines, MAX_N).select("file_id", "phrase")
+    counts = (occ.join(files, "file_id", "left")
+              .groupBy(src.alias("source"), "phrase").agg(F.count(F.lit(1)).alias("count")))
     cands = split_context(filter_min_count(counts, MIN_COUNT))
     model = top_k_per_context(cands, TOP_K, partition=["source", "starting_phrase"])
     return model.select("source", *MODEL_COLUMNS)
