@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from phrasecast.functions.text import word_count
+from phrasecast.functions.time import utc_timestamp
 from phrasecast.operators.model import (
     MODEL_COLUMNS, count_histogram, filter_min_count, model_from_counts, rank_candidates,
     rank_candidates_exact, split_context, top_k_per_context)
@@ -231,7 +232,7 @@ def incremental_count_refresh(spark: SparkSession, tables_dir: str,
     store = TableStore(spark)
     lines = tables.corpus_lines(spark, tables_dir)
     files = tables.corpus_files(spark, tables_dir)
-    base_ids = files.where(F.col("added_at") < F.to_timestamp(F.lit(cutoff))).select("file_id")
+    base_ids = files.where(F.col("added_at") < utc_timestamp(cutoff)).select("file_id")
     all_ids = lines.select("file_id").distinct()
     for batch in (base_ids, all_ids):
         _add_files(spark, store, f"running_counts_{key}", lines, batch)

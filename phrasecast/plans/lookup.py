@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from phrasecast.functions.render import suggestion
-from phrasecast.operators import render
-from phrasecast.operators import lookup
+from phrasecast.functions.time import utc_date
+from phrasecast.operators import lookup, render
 from phrasecast.operators.asof import last_at_or_before
 from phrasecast.operators.feedback import valid_submissions
 from phrasecast.sources import tables
@@ -146,7 +146,7 @@ def lookup_cache_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     reqs = lookup.requests_with_keyword(tables.keystrokes(spark, tables_dir))
     cacheable = (~has_like_specials("keyword_lower")
                  & (F.length("keyword_lower") <= F.lit(PREFIX_KEY_LENGTH)))
-    return (reqs.groupBy(F.to_date("received_at").alias("day"))
+    return (reqs.groupBy(utc_date("received_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.sum(cacheable.cast("bigint")).alias("cacheable"))
             .withColumn("cacheable_share", F.col("cacheable") / F.col("requests")))
