@@ -70,7 +70,14 @@ GIANT_SENTENCE_CHARS = 1 << 20
 def corpus_occurrences(lines: DataFrame, max_n: int = MAX_N, drop_leading_blank: bool = False,
                        giant_chars: int = GIANT_SENTENCE_CHARS) -> DataFrame:
     """Phrase occurrences ``(file_id, sentence_no, start, n, phrase)`` of a
-    corpus of lines.
+    corpus of lines (see :func:`occurrences_of_pieces`)."""
+    from phrasecast.sources.corpus import sentence_pieces
+    return occurrences_of_pieces(sentence_pieces(lines), max_n, drop_leading_blank, giant_chars)
+
+
+def occurrences_of_pieces(pieces: DataFrame, max_n: int = MAX_N, drop_leading_blank: bool = False,
+                          giant_chars: int = GIANT_SENTENCE_CHARS) -> DataFrame:
+    """Phrase occurrences of numbered sentence pieces.
 
     Sentences up to ``giant_chars`` characters are assembled and expanded in
     place.  Longer multi-line sentences never become one row: see
@@ -78,9 +85,8 @@ def corpus_occurrences(lines: DataFrame, max_n: int = MAX_N, drop_leading_blank:
     characters / giant_chars entries; it is counted first, broadcast when
     present, and left out of the plan when empty.
     """
-    from phrasecast.sources.corpus import assemble, edge_pieces, inner_pieces, sentence_pieces
+    from phrasecast.sources.corpus import assemble, edge_pieces, inner_pieces
     keys = ["file_id", "sentence_no"]
-    pieces = sentence_pieces(lines)
     edges = edge_pieces(pieces)
     giant = (edges.groupBy(*keys).agg(F.sum(F.length("piece")).alias("_chars"))
              .where(F.col("_chars") > F.lit(giant_chars)).select(*keys))

@@ -41,22 +41,32 @@ def _count_char(c: str, ch: str):
     return F.length(F.col(c)) - F.length(F.replace(F.col(c), F.lit(ch), F.lit("")))
 
 
+def dot_count(line: str = "line"):
+    return _count_char(line, ".")
+
+
 def sentence_pieces(lines: DataFrame) -> DataFrame:
     """Each distinct line cut at its dots into pieces with their sentence number.
 
     Columns: file_id, line_no, dots, j (piece index in the line), piece,
     sentence_no, and ``final`` (the last piece of the file's last line).
     """
-    ls = distinct_lines(lines).withColumn("dots", _count_char("line", "."))
+    ls = distinct_lines(lines).withColumn("dots", dot_count())
     ls = running_total(ls, "file_id", "line_no", "dots", "first_sentence")
     last_line = lines.groupBy("file_id").agg(F.max("line_no").alias("last_line_no"))
-    return (ls.join(last_line, "file_id")
-            .select("file_id", "line_no", "dots", "last_line_no",
-                    (F.col("first_sentence")).alias("first_sentence"),
+    return cut_pieces(ls.join(last_line, "file_id"))
+
+
+def cut_pieces(numbered: DataFrame, first: str = "first_sentence") -> DataFrame:
+    """Lines with ``dots``, ``last_line_no`` and their first sentence number
+    (column ``first``) cut into numbered pieces."""
+    return (numbered
+            .select("file_id", "line_no", "dots", "last_line_no", F.col(first).alias("_first"),
+                    *[c for c in numbered.columns if c == "is_new"],
                     F.posexplode(F.split("line", r"\.", -1)).alias("j", "piece"))
-            .withColumn("sentence_no", F.col("first_sentence") + F.col("j"))
+            .withColumn("sentence_no", F.col("_first") + F.col("j"))
             .withColumn("final", (F.col("line_no") == F.col("last_line_no")) & (F.col("j") == F.col("dots")))
-            .drop("first_sentence", "last_line_no"))
+            .drop("_first", "last_line_no"))
 
 
 def inner_pieces(pieces: DataFrame) -> DataFrame:

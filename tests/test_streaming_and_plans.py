@@ -97,3 +97,21 @@ def test_compacted_totals_equal_plain_sum(spark, tmp_path):
     assert got == {"a": 7, "p0": 0 + 3 + 6, "p1": 1 + 4, "p2": 2 + 5}
     early = {r["phrase"]: r["count"] for r in read_compacted(spark, root, schema, merge, upto=3).collect()}
     assert early == {"a": 4, "p0": 3, "p1": 1, "p2": 2}
+
+
+def test_count_change_equals_recount(spark):
+    from phrasecast.operators.ngrams import corpus_counts_of_lines
+    from phrasecast.streaming.corpus import count_change
+    schema = "file_id bigint, line_no bigint, line string"
+    # Invented lines; new ones land inside, before and after old sentences.
+    old = [(1, 2, "big data. I love"), (1, 5, "cats and dogs."), (1, 9, "tail end"), (2, 1, "x y z.")]
+    new = [(1, 1, "Start here"), (1, 3, "big. big"), (1, 4, "love big"), (1, 12, "more. words"),
+           (3, 1, "fresh file. two")]
+    o, n = spark.createDataFrame(old, schema), spark.createDataFrame(new, schema)
+
+    def counts(df):
+        return Counter({r["phrase"]: r["count"] for r in corpus_counts_of_lines(df).collect()})
+    got = {r["phrase"]: r["count"] for r in count_change(o, n).collect()}
+    full, before = counts(o.unionByName(n)), counts(o)
+    assert got == {k: full.get(k, 0) - before.get(k, 0) for k in set(full) | set(before)
+                   if full.get(k, 0) != before.get(k, 0)}
