@@ -82,12 +82,14 @@ def prefix_cache(model: DataFrame, limit: int = SUGGESTIONS,
 
 
 def keyword_matches(model: DataFrame, keywords: DataFrame, limit: int = SUGGESTIONS,
-                    salts: int = JOIN_SALTS) -> DataFrame:
+                    salts: int = JOIN_SALTS, cache: DataFrame | None = None) -> DataFrame:
     """Top ``limit`` matches of every distinct lower-cased keyword.
 
     ``keywords`` has a column ``keyword_lower``; the result has
     ``(keyword_lower, rank, starting_phrase, following_word, count)`` and no
-    rows for keywords without a match.
+    rows for keywords without a match.  ``cache`` is a stored
+    :func:`prefix_cache` of the same model (with at least ``limit`` ranks);
+    without it the cache is computed.
     """
     kws = keywords.select("keyword_lower").distinct()
     simple_kw = (~has_like_specials("keyword_lower")
@@ -96,7 +98,7 @@ def keyword_matches(model: DataFrame, keywords: DataFrame, limit: int = SUGGESTI
     complex_ = kws.where(~simple_kw)
 
     model = model.select(*MODEL_COLUMNS)
-    cached = prefix_cache(model, limit)
+    cached = prefix_cache(model, limit) if cache is None else cache.where(F.col("rank") <= F.lit(limit))
     from_cache = (simple.join(cached, simple["keyword_lower"] == cached["prefix"])
                   .select("keyword_lower", "rank", *MODEL_COLUMNS))
 
@@ -148,7 +150,7 @@ def requests_with_keyword(requests: DataFrame) -> DataFrame:
 
 
 def suggest_batch(model: DataFrame, requests: DataFrame, limit: int = SUGGESTIONS,
-                  min_length: int = 0) -> DataFrame:
+                  min_length: int = 0, cache: DataFrame | None = None) -> DataFrame:
     """Ranked, highlighted suggestions for every request of a table.
 
     ``requests`` has ``request_id`` and ``keyword``.  Each distinct lower-cased
@@ -157,7 +159,7 @@ def suggest_batch(model: DataFrame, requests: DataFrame, limit: int = SUGGESTION
     reqs = requests_with_keyword(requests.select("request_id", "keyword"))
     if min_length > 0:
         reqs = reqs.where(F.length("keyword") >= F.lit(min_length))
-    answers = keyword_matches(model, reqs, limit)
+    answers = keyword_matches(model, reqs, limit, cache=cache)
     joined = reqs.join(answers, "keyword_lower")
     return joined.select("request_id", "keyword", "rank", *MODEL_COLUMNS,
                          suggestion().alias("suggestion"),

@@ -147,3 +147,13 @@ def test_salting_hot_prefixes_keeps_pairs(spark, model):
         return Counter((r["keyword_lower"], r["starting_phrase"], r["following_word"]) for r in rows)
     assert pairs(0) == pairs(1 << 30)
     assert pairs(0)[("%love", "love", "big")] == 1
+
+
+def test_stored_cache_gives_same_answers(spark, sf001):
+    from phrasecast.plans.lookup import prefix_suggestion_cache
+    from phrasecast.sources import tables
+    model, reqs = tables.ngram_model(spark, sf001), tables.keystrokes(spark, sf001)
+    stored = prefix_suggestion_cache(spark, sf001)
+    with_cache = lookup.suggest_batch(model, reqs, cache=stored)
+    without = lookup.suggest_batch(model, reqs)
+    assert Counter(map(tuple, with_cache.collect())) == Counter(map(tuple, without.collect()))
