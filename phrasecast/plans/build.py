@@ -279,3 +279,10 @@ def model_size_by_top_k(spark: SparkSession, tables_dir: str, top_ks: range = ra
                     F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
                     F.coalesce("contexts", F.lit(0)).cast("bigint").alias("contexts"),
                     F.coalesce("total", F.lit(0)).cast("bigint").alias("total")))
+
+
+def build_model_from_text(spark: SparkSession, path: str, params: ModelParams = ModelParams(),
+                          delimiter: str = ".") -> DataFrame:
+    """Model from plain text files under ``path``: records end at
+    ``delimiter`` and may span lines, never files."""
+    return build_model(corpus.read_sentences(spark, path, delimiter), params)

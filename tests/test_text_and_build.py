@@ -158,3 +158,14 @@ def test_giant_path_edges(spark):
         assert Counter(map(tuple, tokenwise.collect())) == Counter(map(tuple, assembled.collect()))
     lone = [r["phrase"] for r in corpus_occurrences(lines, giant_chars=0).collect() if r["start"] == 0]
     assert "hello" in lone
+
+
+def test_model_from_text_files(spark, tmp_path):
+    from phrasecast.plans.build import build_model_from_text
+    texts = [CORPUS, "Big data is big. I love big data.\nI love\nbig data"]
+    for i, text in enumerate(texts):
+        (tmp_path / f"part{i}.txt").write_text(text)
+    from_files = build_model_from_text(spark, str(tmp_path), ModelParams(max_n=3))
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    from_table = build_model(split_sentences(docs), ModelParams(max_n=3))
+    assert Counter(map(tuple, from_files.collect())) == Counter(map(tuple, from_table.collect()))
