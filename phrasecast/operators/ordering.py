@@ -17,20 +17,29 @@ BLOCK_SIZE = 1 << 14
 
 
 def running_total(df: DataFrame, group: str | list[str], order: str, value: str, out: str,
-                  block_size: int = BLOCK_SIZE) -> DataFrame:
+                  block_size: int = BLOCK_SIZE, levels: int = 3) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the rows of the same ``group`` with a
     smaller ``order`` (an exclusive running sum).  ``order`` must be an integral
-    column, unique within a group."""
+    column, unique within a group.
+
+    The block totals get the same treatment, ``levels`` deep, so even a group
+    with very many blocks (sparse ``order`` values) is never one window task.
+    """
     keys = [group] if isinstance(group, str) else list(group)
-    blk = "_rt_block"
+    blk, inside, before_blk = f"_rt_block{levels}", f"_rt_in{levels}", f"_rt_before{levels}"
+    total = f"_rt_sum{levels}"
     d = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_size)))
     before = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("_rt_in", F.coalesce(F.sum(value).over(before), F.lit(0)))
+    d = d.withColumn(inside, F.coalesce(F.sum(value).over(before), F.lit(0)))
     blocks = (df.withColumn(blk, F.floor(F.col(order) / F.lit(block_size)))
-              .groupBy(*keys, blk).agg(F.sum(value).alias("_rt_sum")))
-    earlier = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(*keys, blk, F.coalesce(F.sum("_rt_sum").over(earlier), F.lit(0))
-                           .alias("_rt_before"))
+              .groupBy(*keys, blk).agg(F.sum(value).alias(total)))
+    if levels > 1:
+        blocks = (running_total(blocks, keys, blk, total, before_blk, block_size, levels - 1)
+                  .select(*keys, blk, before_blk))
+    else:
+        earlier = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+        blocks = blocks.select(*keys, blk, F.coalesce(F.sum(total).over(earlier), F.lit(0))
+                               .alias(before_blk))
     return (d.join(blocks, [*keys, blk])
-            .withColumn(out, (F.col("_rt_before") + F.col("_rt_in")).cast("bigint"))
-            .drop(blk, "_rt_in", "_rt_before"))
+            .withColumn(out, (F.col(before_blk) + F.col(inside)).cast("bigint"))
+            .drop(blk, inside, before_blk))
