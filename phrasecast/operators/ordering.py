@@ -17,13 +17,14 @@ BLOCK_SIZE = 1 << 14
 
 
 def running_total(df: DataFrame, group: str | list[str], order: str, value: str, out: str,
-                  block_size: int = BLOCK_SIZE, levels: int = 3) -> DataFrame:
+                  block_size: int = BLOCK_SIZE, levels: int = 1) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the rows of the same ``group`` with a
     smaller ``order`` (an exclusive running sum).  ``order`` must be an integral
     column, unique within a group.
 
-    The block totals get the same treatment, ``levels`` deep, so even a group
-    with very many blocks (sparse ``order`` values) is never one window task.
+    With ``levels`` > 1 the block totals get the same treatment recursively,
+    so even a group with very many blocks (very sparse ``order`` values) is
+    never one window task; each extra level costs another pass over the input.
     """
     keys = [group] if isinstance(group, str) else list(group)
     blk, inside, before_blk = f"_rt_block{levels}", f"_rt_in{levels}", f"_rt_before{levels}"

@@ -176,7 +176,7 @@ def test_running_total_with_sparse_order(spark):
     # Very sparse order values: every row in its own block at every level but the last.
     rows = [(g, i ** 3 * 1009 + g, (i * 7 + g) % 5) for g in (1, 2) for i in range(150)]
     df = spark.createDataFrame(rows, "g bigint, o bigint, v bigint")
-    got = {(r["g"], r["o"]): r["t"] for r in running_total(df, "g", "o", "v", "t", block_size=4).collect()}
+    got = {(r["g"], r["o"]): r["t"] for r in running_total(df, "g", "o", "v", "t", block_size=4, levels=3).collect()}
     want, acc = {}, {1: 0, 2: 0}
     for g, o, v in sorted(rows):
         want[(g, o)] = acc[g]
