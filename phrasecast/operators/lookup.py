@@ -15,9 +15,11 @@ For tables of keywords a join on ``startswith`` would be a nested-loop join
   the shuffle too, so even the '' prefix, which every row has, ships at most
   k rows per task.
 * other keywords join the expanded rows on their literal prefix (text before
-  the first special character, cut to 8 characters) plus a residual LIKE.  The
-  model side carries a salt and the keywords are repeated per salt value, so a
-  hot prefix is spread over ``salts`` tasks; partial top-k runs per salt.
+  the first special character, cut to 8 characters) plus a residual LIKE.
+  Prefixes with very many rows (a bounded, broadcast set) are salted: their
+  model rows are spread over ``salts`` values and their keywords repeated per
+  value, so a hot prefix such as '' is split over several tasks; the top-k
+  limit runs partially before the shuffle by keyword.
 """
 
 from __future__ import annotations
