@@ -72,11 +72,18 @@ def corpus_occurrences(lines: DataFrame, max_n: int = MAX_N, drop_leading_blank:
     """Phrase occurrences ``(file_id, sentence_no, start, n, phrase)`` of a
     corpus of lines (see :func:`occurrences_of_pieces`)."""
     from phrasecast.sources.corpus import sentence_pieces
-    return occurrences_of_pieces(sentence_pieces(lines), max_n, drop_leading_blank, giant_chars)
+    # No sentence is longer than its file's text, so when no file (copies
+    # included, an upper bound) exceeds the limit, no sentence is giant.
+    longest = (lines.groupBy("file_id")
+               .agg((F.sum(F.length("line")) + F.count(F.lit(1))).alias("chars"))
+               .agg(F.max("chars")).first()[0])
+    maybe_giant = longest is not None and longest > giant_chars
+    return occurrences_of_pieces(sentence_pieces(lines), max_n, drop_leading_blank, giant_chars,
+                                 maybe_giant)
 
 
 def occurrences_of_pieces(pieces: DataFrame, max_n: int = MAX_N, drop_leading_blank: bool = False,
-                          giant_chars: int = GIANT_SENTENCE_CHARS) -> DataFrame:
+                          giant_chars: int = GIANT_SENTENCE_CHARS, maybe_giant: bool = True) -> DataFrame:
     """Phrase occurrences of numbered sentence pieces.
 
     Sentences up to ``giant_chars`` characters are assembled and expanded in
@@ -90,7 +97,7 @@ def occurrences_of_pieces(pieces: DataFrame, max_n: int = MAX_N, drop_leading_bl
     edges = edge_pieces(pieces)
     giant = (edges.groupBy(*keys).agg(F.sum(F.length("piece")).alias("_chars"))
              .where(F.col("_chars") > F.lit(giant_chars)).select(*keys))
-    has_giant = max_n >= 2 and not giant.isEmpty()
+    has_giant = max_n >= 2 and maybe_giant and not giant.isEmpty()
     if has_giant:
         giant = F.broadcast(giant)
         edges_small = edges.join(giant, keys, "left_anti")
