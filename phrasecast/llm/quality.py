@@ -17,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from phrasecast.llm import words as W
-from phrasecast.llm.frames import carry, documents, per_batch, restore
+from phrasecast.llm.frames import carry, column, documents, per_batch, restore
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 #: Labelled documents of each kind that the field is trained on.
-TRAINING_DOCUMENTS = 1500
+TRAINING_DOCUMENTS = 1000
 MIN_CONTENT_SHARE = 0.5
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -171,19 +171,27 @@ def train(features: np.ndarray, first: np.ndarray, content: np.ndarray, steps: i
     return field
 
 
-def fit(labelled: DataFrame, sample: int = TRAINING_DOCUMENTS) -> LineField | None:
-    """Train on at most ``sample`` documents of each kind, those with the
-    smallest hash; columns ``text`` and ``quality`` (1 good, 0 bad)."""
-    parts = [labelled.where(F.col("quality") == q).select(F.col("text").cast("binary").alias("text"), "quality",
-                                                         F.xxhash64("text").alias("at"))
-             .orderBy("at").limit(sample).drop("at") for q in (0, 1)]
-    rows = parts[0].union(parts[1]).toArrow()
+def fit(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCUMENTS, text: str = "text",
+        key: str = "doc_id") -> LineField | None:
+    """Train on at most ``sample`` documents with quality 1 and as many with 0,
+    those whose ids have the smallest hashes.  An id with both labels is bad."""
+    labels = (labels.where("quality in (0, 1)").groupBy(column(key).cast("bigint").alias("label_id"))
+              .agg(F.min("quality").alias("quality")).withColumn("at", F.xxhash64("label_id")))
+    parts = [labels.where(F.col("quality") == q).orderBy("at", "label_id").limit(sample) for q in (0, 1)]
+    # At most twice ``sample`` ids, so the broadcast has a fixed bound.
+    rows = (docs.select(column(key).alias("id"), column(text).cast("binary").alias("text"))
+            .join(F.broadcast(parts[0].union(parts[1])), F.col("id") == F.col("label_id"))
+            .select("text", "quality", "label_id").dropDuplicates(["label_id"]).orderBy("label_id").toArrow())
     good = rows["quality"].to_numpy()
     if len(set(good.tolist())) < 2:
         return None
     data, offsets = W.buffers(rows["text"])
-    _, features, _, first = measure(data, offsets)
-    return train(features, first, good == 1)
+    features, lengths = [], []
+    for a, b in W.pieces(offsets, 1 << 20):
+        _, found, _, first = measure(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+        features.append(found)
+        lengths.append(np.diff(first))
+    return train(np.concatenate(features), np.cumsum(np.concatenate([[0], *lengths])), good == 1)
 
 
 def judge(docs: DataFrame, field: LineField | None, text: str = "text", key: str = "doc_id",
@@ -208,13 +216,11 @@ def judge(docs: DataFrame, field: LineField | None, text: str = "text", key: str
     return restore(out, docs, out.columns[len(keep):], text)
 
 
-def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    labels = (spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").where("quality in (0, 1)")
-              .groupBy("doc_id").agg(F.min("quality").alias("quality")))
-    return documents(spark, folder, "doc_id", "text").join(labels, "doc_id")
+def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id", "quality")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document of the folder's table, without returning texts."""
-    field = fit(labelled_documents(spark, folder))
-    return judge(documents(spark, folder, "doc_id", "text"), field).drop("text")
+    docs = documents(spark, folder, "doc_id", "text")
+    return judge(docs, fit(docs, quality_labels(spark, folder))).drop("text")
