@@ -49,15 +49,6 @@ def _repeated(doc: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return again, before
 
 
-def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all lines, and the first line of each document."""
-    breaks = np.flatnonzero(data == 10)
-    start = np.sort(np.concatenate([offsets[:-1], breaks + 1]))
-    end = np.sort(np.concatenate([breaks, offsets[1:]]))
-    first = np.searchsorted(breaks, offsets) + np.arange(len(offsets))
-    return start, end, first
-
-
 def measure(data: np.ndarray, offsets: np.ndarray):
     """Counts by document, and features and words by line."""
     words = W.words(data, offsets, lower=False)
@@ -76,7 +67,7 @@ def measure(data: np.ndarray, offsets: np.ndarray):
     np.add.at(cover, at[again] + WINDOW, -1)
     covered = np.cumsum(cover)[:-1] > 0
 
-    start, end, first = line_spans(data, offsets)
+    start, end, first = W.line_spans(data, offsets)
     line_doc = W.doc_of(first, len(start))
     word_at = np.searchsorted(words.start, np.append(start, len(data)))
     in_line = np.searchsorted(words.start, end) - word_at[:-1]

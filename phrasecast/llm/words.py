@@ -126,3 +126,11 @@ def pieces(offsets: np.ndarray, most: int = 4 << 20) -> list[tuple[int, int]]:
 def doc_of(first: np.ndarray, n: int) -> np.ndarray:
     """Document of each of ``n`` items, given where each document's begin."""
     return np.repeat(np.arange(len(first) - 1), np.diff(first))[:n]
+
+
+def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all lines, and the first line of each document."""
+    breaks = np.flatnonzero(data == 10)
+    start = np.sort(np.concatenate([offsets[:-1], breaks + 1]))
+    end = np.sort(np.concatenate([breaks, offsets[1:]]))
+    return start, end, np.searchsorted(breaks, offsets) + np.arange(len(offsets))
