@@ -11,7 +11,9 @@ costs for a band.
 
 Sets must share several signatures, so each may forget its most frequent ones
 up to one less than that number: those come from passages that unrelated
-documents quote.  What still meets is compared shingle by shingle.
+documents quote.  A parity sketch of each set rules out most of what still meets: every bit in
+which two sketches differ is at least one differing shingle.  The rest is compared
+shingle by shingle.
 
 A text with fewer words than a shingle is one shingle; without words it is
 linked with nothing.  A null id is the largest.  Rows with equal ids are judged
@@ -37,6 +39,11 @@ SHINGLE = 5
 #: Similarity from which documents are linked, in hundredths.
 PERCENT = 75
 NO_ID = 2**63 - 1
+#: Numbers of 64 bits in a set's sketch.
+SKETCH = 8
+#: Bits of the filter that tells which texts to read again: 8 MB, at every size.
+#: It lets more texts through as it fills up, never fewer than are asked for.
+FILTER_BITS = 26
 #: Cost of a segment that unrelated sets share by chance, in signatures.
 CHANCE_COST = 4
 
@@ -66,6 +73,14 @@ def set_ids(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
     return W.mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
+def sketches(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set, in ``SKETCH`` numbers, the parity of its shingles by bit."""
+    width = 64 * SKETCH
+    bit = np.repeat(np.arange(len(first) - 1), np.diff(first)) * width + (W.mix(keys) % np.uint64(width)).astype(np.int64)
+    odd = np.bincount(bit, minlength=(len(first) - 1) * width) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64).reshape(-1, SKETCH)
+
+
 @cache
 def bands(percent: int, most: int) -> list[int]:
     """Upper sizes of the bands; similar sets are in one band or neighbours."""
@@ -208,6 +223,29 @@ def _similar(percent: int):
     return run
 
 
+def _bits(ids: np.ndarray) -> np.ndarray:
+    return W.mix(ids.astype(np.int64).view(np.uint64)) >> np.uint64(64 - FILTER_BITS)
+
+
+def _filter(ids: DataFrame) -> np.ndarray:
+    """Packed bits of the filter that all ``ids`` pass."""
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = _bits(batch.column(0).to_numpy(zero_copy_only=False))
+            yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).astype(np.int64)),
+                                              pa.array((np.uint64(1) << (at & np.uint64(63))).view(np.int64))], names=["word", "bits"])
+
+    found = ids.mapInArrow(words, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    out = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    out[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return out.view(np.uint64)
+
+
+def _passes(words: np.ndarray, ids: pa.Array) -> np.ndarray:
+    at = _bits(ids.fill_null(NO_ID).to_numpy(zero_copy_only=False))
+    return (words[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def link_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = PERCENT,
                  size: int = SHINGLE) -> DataFrame:
     """For each row of ``docs`` its ``id``, ``set`` of shingles, the ``root`` that
@@ -221,9 +259,11 @@ def link_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", perce
     def sets(batch: pa.RecordBatch) -> list:
         data, offsets = W.buffers(batch.column(1))
         found = [shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], size) for a, b in W.pieces(offsets)]
-        return [np.concatenate([np.diff(first) for _, first in found]), np.concatenate([set_ids(*x) for x in found])]
+        bits = np.concatenate([sketches(*x) for x in found])
+        return [np.concatenate([np.diff(first) for _, first in found]), np.concatenate([set_ids(*x) for x in found]),
+                pa.ListArray.from_arrays(np.arange(0, bits.size + 1, SKETCH, np.int32), bits.ravel())]
 
-    members = per_batch(rows.select("id", "text"), ["id"], "n_shingles long, set long", sets).checkpoint()
+    members = per_batch(rows.select("id", "text"), ["id"], "n_shingles long, set long, sketch array<long>", sets).checkpoint()
     met = (rows.select("text").mapInArrow(_send(shards, percent, size), "shard int, sets binary, spare binary, "
                                           "counts binary, low binary, high binary")
            .groupBy("shard").applyInArrow(_meet, "sign long, set long, spare long, n long"))
@@ -234,36 +274,48 @@ def link_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", perce
            .select("sign", "set").checkpoint())
 
     # One document stands for all with the same set.
-    texts = members.where("n_shingles > 0").groupBy("set").agg(F.min("id").alias("id"))
+    texts = (members.where("n_shingles > 0").groupBy("set")
+             .agg(F.min(F.coalesce("id", F.lit(NO_ID))).alias("id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("bits")))
+    side = lambda x: texts.select(F.col("set").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}"))
+
+    # What two similar sets may differ in, and what their sketches prove.
+    allowed = F.floor((F.col("n_a") + F.col("n_b")) * (100 - percent) / (100 + percent))
+    proven = sum((F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(SKETCH)), F.lit(0))
+    near = (F.abs(F.col("n_a") - F.col("n_b")) <= allowed) & (proven <= allowed)
 
     def compare(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of sets that are similar."""
         pairs = pairs.checkpoint()
         asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-        wanted = texts.join(asked, "set").select("id").distinct()
-
-        def shingled(batch: pa.RecordBatch) -> list:
-            data, offsets = W.buffers(batch.column(1))
-            keys, first = shingle_sets(data, offsets, size)
-            return [set_ids(keys, first), pa.array([keys[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())]
-
-        known = (per_batch(rows.select("id", "text").join(wanted, "id"), ["id"], "set long, shingles binary", shingled)
-                 .select("set", "shingles").dropDuplicates(["set"]))
+        wanted = spark.sparkContext.broadcast(_filter(texts.join(asked, "set").select("id")))
+
+        def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                batch = batch.filter(pa.array(_passes(wanted.value, batch.column(0))))
+                data, offsets = W.buffers(batch.column(1))
+                keys, first = shingle_sets(data, offsets, size)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(set_ids(keys, first)),
+                     pa.array([keys[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())], names=["set", "shingles"])
+
+        known = (rows.select("id", "text").mapInArrow(shingled, "set long, shingles binary")
+                 .join(asked, "set").dropDuplicates(["set"]))
         one, other = (known.select(F.col("set").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
         return (pairs.join(one, "a").join(other, "b").select("a", "b", "of_a", "of_b")
                 .mapInArrow(_similar(percent), "a long, b long"))
 
     # First each set with the least of those it meets, then those still apart.
     least = met.groupBy("sign").agg(F.min("set").alias("a"))
-    links = compare(met.join(least, "sign").where("a <> set").select("a", F.col("set").alias("b")).distinct()).checkpoint()
+    pairs = met.join(least, "sign").where("a <> set").select("a", F.col("set").alias("b")).distinct()
+    links = compare(pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b")).checkpoint()
     roots = components(links).checkpoint()
     placed = (met.join(roots, met["set"] == roots["node"], "left")
               .select("sign", "set", F.coalesce("root", "set").alias("root")))
     apart = placed.groupBy("sign").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("sign")
     placed = placed.join(apart, "sign").checkpoint()
-    left, right = (placed.select("sign", F.col("set").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
-    pairs = left.join(right, "sign").where("root_a < root_b").select("a", "b").distinct()
-    roots = components(links.union(compare(pairs))).checkpoint()
+    left, right = (placed.select("sign", F.col("set").alias(x), F.col("root").alias(f"root_{x}")).join(side(x), x) for x in "ab")
+    pairs = left.join(right, (left["sign"] == right["sign"]) & (F.col("root_a") < F.col("root_b")) & near)
+    roots = components(links.union(compare(pairs.select("a", "b").distinct()))).checkpoint()
 
     found = members.join(roots, members["set"] == roots["node"], "left").select(
         "id", "n_shingles", "set", F.coalesce("root", "set").alias("root"))
