@@ -22,9 +22,11 @@ from phrasecast.llm.frames import schema
 PACKET = "block int, shard int, keys binary, facts binary"
 
 #: Returns distinct keys (uint64) of a block and a row of facts for each.
-Ask = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+Ask = Callable[..., tuple[np.ndarray, np.ndarray]]
 #: Gets keys and facts of all blocks, and where each block's begin; returns for
-#: each block the keys to tell it about and their answers.
+#: each block the keys to tell it about and their answers.  Answers to all keys in
+#: the order asked need no keys.  One more pair is a fact about the shard itself
+#: and comes out as block -1.
 Answer = Callable[[np.ndarray, np.ndarray, np.ndarray], list[tuple[np.ndarray, np.ndarray]]]
 
 
@@ -48,29 +50,42 @@ def unpack(table: pa.Table, kind: np.dtype | type) -> tuple[np.ndarray, np.ndarr
     return (np.concatenate([np.zeros(0, np.uint64), *keys]), np.concatenate([np.zeros(0, kind), *facts]), first)
 
 
-def ask(dealt: DataFrame, question: Ask, answer: Answer, kind: np.dtype | type) -> DataFrame:
+def by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order in which keys go to shards, and where each shard's begin."""
+    shard = (keys % np.uint64(shards)).astype(np.int32)
+    order = np.argsort(shard, kind="stable")
+    return order, np.searchsorted(shard[order], np.arange(shards + 1))
+
+
+def ask(dealt: DataFrame, question: Ask, answer: Answer, kind: np.dtype | type,
+        told: DataFrame | None = None) -> DataFrame:
     """Answers for every block, as packets of keys and facts.  ``kind`` is the
-    numpy type of one key's facts in questions."""
+    numpy type of one key's facts in questions.  With ``told``, the answers to an
+    earlier question, ``question`` also gets the packets its block was sent."""
     shards = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def send(table: pa.Table) -> pa.Table:
+    def send(table: pa.Table, *earlier: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return _packets([], [], [], [])
         block = table["block"][0].as_py()
-        keys, facts = question(table)
-        shard = (keys % np.uint64(shards)).astype(np.int32)
-        order = np.argsort(shard, kind="stable")
-        edge = np.searchsorted(shard[order], np.arange(shards + 1))
+        keys, facts = question(table, *earlier)
+        order, edge = by_shard(keys, shards)
         some = np.flatnonzero(np.diff(edge))
         cut = [order[edge[s]:edge[s + 1]] for s in some]
         return _packets(np.full(len(some), block), some, [keys[c] for c in cut], [facts[c] for c in cut])
 
     def reply(table: pa.Table) -> pa.Table:
         found = answer(*unpack(table, kind))
-        some = [k for k, (keys, _) in enumerate(found) if len(keys)]
-        return _packets(table["block"].take(some).to_pylist(), table["shard"].take(some).to_pylist(),
+        blocks, some = table["block"].to_pylist() + [-1], [k for k, (_, facts) in enumerate(found) if len(facts)]
+        return _packets([blocks[k] for k in some], np.full(len(some), table["shard"][0].as_py()),
                         [found[k][0] for k in some], [found[k][1] for k in some])
 
-    return (dealt.groupBy("block").applyInArrow(send, PACKET)
-            .groupBy("shard").applyInArrow(reply, PACKET))
+    if told is None:
+        asked = dealt.groupBy("block").applyInArrow(send, PACKET)
+    else:
+        asked = dealt.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
+            lambda table, earlier: send(table, earlier), PACKET)
+    return asked.groupBy("shard").applyInArrow(reply, PACKET)
 
 
 def use(dealt: DataFrame, answers: DataFrame, keep: list[str], added: str,
