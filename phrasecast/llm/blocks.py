@@ -36,16 +36,27 @@ def deal(rows: DataFrame) -> DataFrame:
     return rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(n)).cast("int")).repartition(n, "block")
 
 
+def dump(array: np.ndarray) -> bytes:
+    """Bytes of an array, the first byte of every item first, then the second,
+    and so on, so that small numbers leave long runs of zeros to compress."""
+    return np.ascontiguousarray(array.view(np.uint8).reshape(len(array), -1).T).tobytes() if len(array) else b""
+
+
+def load(buffer, kind: np.dtype | type) -> np.ndarray:
+    kind = np.dtype(kind)
+    return np.ascontiguousarray(np.frombuffer(buffer, np.uint8).reshape(kind.itemsize, -1).T).view(kind).ravel()
+
+
 def _packets(blocks, shards, keys: list[np.ndarray], facts: list[np.ndarray]) -> pa.Table:
     return pa.table({"block": pa.array(blocks, pa.int32()), "shard": pa.array(shards, pa.int32()),
-                     "keys": pa.array([k.tobytes() for k in keys], pa.binary()),
-                     "facts": pa.array([f.tobytes() for f in facts], pa.binary())})
+                     "keys": pa.array([dump(np.diff(k, prepend=np.uint64(0))) for k in keys], pa.binary()),
+                     "facts": pa.array([dump(f) for f in facts], pa.binary())})
 
 
 def unpack(table: pa.Table, kind: np.dtype | type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys, facts, and where each packet's begin."""
-    keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]]
-    facts = [np.frombuffer(x.as_buffer(), kind) for x in table["facts"]]
+    keys = [np.cumsum(load(x.as_buffer(), np.uint64), dtype=np.uint64) for x in table["keys"]]
+    facts = [load(x.as_buffer(), kind) for x in table["facts"]]
     first = np.cumsum([0, *map(len, keys)])
     return (np.concatenate([np.zeros(0, np.uint64), *keys]), np.concatenate([np.zeros(0, kind), *facts]), first)
 
@@ -85,7 +96,8 @@ def ask(dealt: DataFrame, question: Ask, answer: Answer, kind: np.dtype | type,
     else:
         asked = dealt.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
             lambda table, earlier: send(table, earlier), PACKET)
-    return asked.groupBy("shard").applyInArrow(reply, PACKET)
+    # Dealt by block here, so that all who read the answers share one shuffle.
+    return asked.groupBy("shard").applyInArrow(reply, PACKET).repartition(shards, "block")
 
 
 def use(dealt: DataFrame, answers: DataFrame, keep: list[str], added: str,

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from phrasecast.llm import words as W
 from phrasecast.llm.blocks import ask, deal, unpack, use
 from phrasecast.llm.frames import carry, documents, restore
-from phrasecast.session import checkpoint_dir
 
 LENGTH = 400
 #: Bytes that decide on a trigger, and one position in so many is one.
@@ -132,7 +131,6 @@ def _contested(keys: np.ndarray, unsettled: np.ndarray, first: np.ndarray) -> li
 
 def drop_repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = LENGTH) -> DataFrame:
     """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (binary)."""
-    checkpoint_dir(docs.sparkSession)
     dealt = deal(carry(docs, text, key))
 
     def parses(table: pa.Table):
@@ -179,8 +177,8 @@ def drop_repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_
                 pa.binary(), len(removed), [None, pa.py_buffer(borders), pa.py_buffer(kept)])))
         return [*(np.concatenate([x[k] for x in out]) for k in range(3)), pa.chunked_array([x[3] for x in out])]
 
-    told = ask(dealt, groups, _repeated, np.uint8).checkpoint()
-    told = told.union(ask(dealt, cores, _contested, np.uint8, told)).checkpoint()
+    told = ask(dealt, groups, _repeated, np.uint8)
+    told = told.union(ask(dealt, cores, _contested, np.uint8, told))
     told = told.union(ask(dealt, strings, _repeated, np.uint8, told))
     out = use(dealt, told, ["text", "row"], "n_bytes long, n_removed long, n_spans long, kept binary", cut)
     return restore(out, docs, ["n_bytes", "n_removed", "n_spans", "kept"], text)

@@ -23,9 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from phrasecast.llm import words as W
-from phrasecast.llm.blocks import ask, by_shard, deal, use
+from phrasecast.llm.blocks import PACKET, ask, by_shard, deal, dump, load, use
 from phrasecast.llm.frames import carry, documents
-from phrasecast.session import checkpoint_dir
 
 #: Weight of the single-word probability in a context, in occurrences.
 PRIOR = 20.0
@@ -178,7 +177,6 @@ def _totals(keys: np.ndarray, counts: np.ndarray, first: np.ndarray) -> list:
 def score(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """For each row its ``id``, ``held_out``, ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score`` (single words) and ``score``."""
-    checkpoint_dir(docs.sparkSession)
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     held_out = F.crc32(F.coalesce(F.col("id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
     dealt = deal(carry(docs, text, key).select("id", "text", held_out.alias("held_out")))
@@ -187,16 +185,25 @@ def score(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame
         found = grams(table)
         return found.keys, found.counts
 
-    told = ask(dealt, question, _totals, np.uint32).checkpoint()
-    sizes = [np.frombuffer(r.facts, np.int64) for r in told.where("block = -1").select("facts").collect()]
-    n, distinct = (int(x) for x in np.sum(sizes, 0)) if sizes else (0, 0)
+    def sum_up(table: pa.Table) -> pa.Table:
+        """Tokens and distinct ones of all shards, for every block."""
+        total = np.sum([load(x.as_buffer(), np.int64) for x in table["facts"]], 0)
+        return pa.table({"block": pa.array(range(shards), pa.int32()), "shard": pa.array([-1] * shards, pa.int32()),
+                         "keys": [b""] * shards, "facts": [dump(total)] * shards})
+
+    told = ask(dealt, question, _totals, np.uint32)
+    # One row from each shard makes this group.
+    sizes = told.where("block = -1").groupBy("block").applyInArrow(sum_up, PACKET)
 
     def judge(table: pa.Table, told: pa.Table) -> list:
         found = grams(table)
         order, edge = by_shard(found.keys, shards)
         totals = np.empty(len(order), np.int64)
         for s, facts in zip(told["shard"].to_pylist(), told["facts"]):
-            totals[order[edge[s]:edge[s + 1]]] = np.frombuffer(facts.as_buffer(), np.uint32)
+            if s < 0:
+                n, distinct = load(facts.as_buffer(), np.int64).tolist()
+            else:
+                totals[order[edge[s]:edge[s + 1]]] = load(facts.as_buffer(), np.uint32)
         size = len(found.words)
         count, pairs = totals[:size], totals[size:]
         p = (count + ADDED) / (n + ADDED * (distinct + 1))
@@ -208,7 +215,7 @@ def score(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame
         return [np.diff(found.first), add((count > 0)[found.word].astype(np.int64)), np.full(table.num_rows, n),
                 add(np.log10(p)[found.word]), add(trie.score(found.context, found.word))]
 
-    return use(dealt, told.where("block >= 0"), ["id", "held_out"],
+    return use(dealt, told.where("block >= 0").union(sizes), ["id", "held_out"],
                "n_tokens long, n_known long, train_tokens long, base_score double, score double", judge)
 
 
