@@ -188,9 +188,12 @@ def next_word_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = split_context(test.select("words", "phrase", "count"))
     hits = pairs.join(model.select("starting_phrase", "following_word", F.lit(1).alias("hit")),
                       ["starting_phrase", "following_word"], "left")
-    return (hits.groupBy(F.col("words").cast("bigint").alias("words"))
-            .agg(F.sum("count").cast("bigint").alias("occurrences"),
-                 F.sum(F.when(F.col("hit") == 1, F.col("count")).otherwise(0)).cast("bigint").alias("hits"))
+    found = (hits.groupBy(F.col("words").cast("bigint").alias("words"))
+             .agg(F.sum("count").cast("bigint").alias("occurrences"),
+                  F.sum(F.when(F.col("hit") == 1, F.col("count")).otherwise(0)).cast("bigint").alias("hits")))
+    # Every length has a row, also without test phrases.
+    return (spark.range(2, 6).withColumnRenamed("id", "words").join(found, "words", "left")
+            .fillna(0, ["occurrences", "hits"])
             .withColumn("hit_rate", F.when(F.col("occurrences") > 0,
                                            F.col("hits") / F.col("occurrences"))))
 
@@ -202,16 +205,16 @@ SAMPLE_SEED = 17
 
 def sampled_model(spark: SparkSession, tables_dir: str, fraction: float = SAMPLE_FRACTION,
                   seed: int = SAMPLE_SEED) -> DataFrame:
-    """Preview model from a random sample of sentences, counts scaled up by
-    1/fraction before the threshold and the top-k cut."""
+    """Preview model from a random sample of sentences: the threshold and the
+    top-k cut apply to sampled counts, which are then scaled up by 1/fraction."""
     sents = corpus.sentences(tables.corpus_lines(spark, tables_dir))
     # A sentence is kept by a hash of its key and the seed, so the sample does
     # not depend on row order and a recomputed task keeps the same sentences.
     bucket = F.pmod(F.xxhash64("file_id", "sentence_no", F.lit(seed)), F.lit(1 << 30))
     sample = sents.where(bucket < F.lit(int(fraction * (1 << 30))))
     counts = corpus_phrase_counts(sample)
-    scaled = counts.withColumn("count", F.round(F.col("count") / F.lit(fraction)).cast("bigint"))
-    return model_from_counts(scaled)
+    return model_from_counts(counts).withColumn(
+        "count", F.round(F.col("count") / F.lit(fraction)).cast("bigint"))
 
 
 # Upload time that splits the manifest into the stored base and one refresh.

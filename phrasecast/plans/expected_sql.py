@@ -488,11 +488,11 @@ test AS (
          regexp_replace(phrase, ' ?[^ ]+$', '') AS starting_phrase,
          regexp_extract(phrase, '[^ ]+$') AS following_word
   FROM occurrences WHERE file_id % 10 = 0 AND phrase LIKE '% %')
-SELECT t.words, count(*) AS occurrences, count(m.following_word) AS hits,
-       count(m.following_word) / count(*) AS hit_rate
-FROM test t LEFT JOIN model m
+SELECT w.words, count(t.words) AS occurrences, count(m.following_word) AS hits,
+       count(m.following_word) / nullif(count(t.words), 0) AS hit_rate
+FROM range(2, 6) w(words) LEFT JOIN test t ON w.words = t.words LEFT JOIN model m
   ON t.starting_phrase = m.starting_phrase AND t.following_word = m.following_word
-GROUP BY t.words
+GROUP BY w.words
 """
 
 BUILD_MODEL_PER_SOURCE = "WITH" + _COUNTS.replace(

@@ -157,3 +157,11 @@ def test_stored_cache_gives_same_answers(spark, sf001):
     with_cache = lookup.suggest_batch(model, reqs, cache=stored)
     without = lookup.suggest_batch(model, reqs)
     assert Counter(map(tuple, with_cache.collect())) == Counter(map(tuple, without.collect()))
+
+
+@pytest.mark.parametrize("text,keyword,shown", [
+    ("a&b c", "a", "<b>a</b>&amp;b c"), ("x < y", "<", "x <b>&lt;</b> y"), ('say "hi" \'a\'', "'", "say &quot;hi&quot; <b>&#39;</b>a<b>&#39;</b>"),
+    ("lt & amp", "&", "lt <b>&amp;</b> amp"), ("q\\Eq", "\\E", "q<b>\\E</b>q"), ("plain", "", "plain")])
+def test_only_typed_text_is_bold_in_items(spark, text, keyword, shown):
+    df = spark.createDataFrame([(text, keyword)], "s string, k string")
+    assert df.select(render_item("s", "k")).first()[0].endswith(f"')\">{shown}</li>")

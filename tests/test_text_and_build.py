@@ -86,6 +86,7 @@ def test_sentence_numbering_across_blocks(spark):
     for i in range(200):
         want[i * 7919] = acc
         acc += i % 3
+    assert got == want
 
 
 @settings(max_examples=25, deadline=None)
