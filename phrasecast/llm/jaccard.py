@@ -293,10 +293,11 @@ def link_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", perce
             for batch in batches:
                 batch = batch.filter(pa.array(_passes(wanted.value, batch.column(0))))
                 data, offsets = W.buffers(batch.column(1))
-                keys, first = shingle_sets(data, offsets, size)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(set_ids(keys, first)),
-                     pa.array([keys[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())], names=["set", "shingles"])
+                for a, b in W.pieces(offsets):
+                    keys, first = shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], size)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(set_ids(keys, first)),
+                         pa.array([keys[x:y].tobytes() for x, y in zip(first, first[1:])], pa.binary())], names=["set", "shingles"])
 
         known = (rows.select("id", "text").mapInArrow(shingled, "set long, shingles binary")
                  .join(asked, "set").dropDuplicates(["set"]))
