@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from phrasecast.llm.frames import column, documents
-from phrasecast.llm.tokens import default_tokenizer, encoder
+from phrasecast.llm.tokens import TextEncoder, default_tokenizer, encoder
 
 SEQUENCE_TOKENS = 1024
 END = 0
@@ -117,17 +117,18 @@ class Packer:
 
 def pack(docs: DataFrame, tokenizer: str, text: str = "text", key: str = "doc_id", end: int = END,
          tokens: int = SEQUENCE_TOKENS, segments: int = MAX_SEGMENTS, loss: int | None = None,
-         prompt: str | None = None) -> DataFrame:
+         prompt: str | None = None, keep_encoder: bool = True) -> DataFrame:
     """Tokenize and pack ``docs``; one row per piece.
 
     ``prompt`` names a column whose text stands before ``text`` and bears no
-    loss, for instruction data.
+    loss, for instruction data.  Workers keep the token ids of common words for
+    later tasks; without ``keep_encoder`` they free that memory for other work.
     """
     rows = docs.select(column(key).cast("bigint").alias("id"), column(text).cast("string").alias("text"),
                        (column(prompt).cast("string") if prompt else F.lit(None).cast("string")).alias("prompt"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = (encoder if keep_encoder else TextEncoder)(tokenizer).encode
         packer = Packer(tokens, segments, tokens if loss is None else loss)
         task = TaskContext.get().partitionId() << 36
         last = np.array([end], np.uint32).tobytes()
