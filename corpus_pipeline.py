@@ -42,7 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces of all documents, placed in training sequences."""
-    return packing.pack(docs, default_tokenizer())
+    return packing.pack(docs, default_tokenizer(), keep_encoder=False)
 
 
 STAGES = [
