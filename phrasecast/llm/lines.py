@@ -88,8 +88,8 @@ class LineIndex:
         order = np.argsort(perfect.slot(keys))
         return LineIndex(perfect, W.mix(keys[order]), seen["rows"][order], seen["low"][order])
 
-    def owners(self, keys: np.ndarray) -> np.ndarray:
-        """First document of each line that several hold, else -1 - its slot."""
+    def owners(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether several documents hold each line, and the first that does."""
         slot = self.hash.slot(keys)
         known = slot >= 0
         known[known] = self.fingerprint[slot[known]] == W.mix(keys[known])

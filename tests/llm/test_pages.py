@@ -27,9 +27,8 @@ def test_rules_and_templates(spark):
 
 
 def test_a_template_full_of_blocked_pages_is_rejected(spark):
-    rows = [(i, f"http://h.com/{'bad' if i % 2 else 'good'}/{i}/{'spam' if i < 380 else 'new'}") for i in range(400)]
-    rules = {f"h.com/bad/{i}/spam": "block" for i in range(1, 41, 2)}
-    pages = spark.createDataFrame([(i, u) for i, u in rows if i < 42], "page_id long, url string")
+    # Half of the pages lie below /bad, and rules block all but the last of those.
+    pages = spark.createDataFrame([(i, f"http://h.com/{'bad' if i % 2 else 'good'}/{i}/") for i in range(400)], "page_id long, url string")
+    rules = {f"h.com/bad/{i}/": "block" for i in range(1, 398, 2)}
     found = urls.judge(pages, rules=rules)
-    assert found.where("verdict = 'allow' and url like '%good%'").count() == 21
-    assert found.where("verdict = 'block'").count() >= 20
+    assert {(r.page_id % 2, r.verdict) for r in found.collect()} == {(0, "allow"), (1, "block")}
