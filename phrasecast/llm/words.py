@@ -113,7 +113,7 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
-def pieces(offsets: np.ndarray, most: int = 2 << 20) -> list[tuple[int, int]]:
+def pieces(offsets: np.ndarray, most: int = 1 << 19) -> list[tuple[int, int]]:
     """Ranges of documents of about ``most`` bytes; a longer one stays whole."""
     out, a = [], 0
     while a < len(offsets) - 1:
