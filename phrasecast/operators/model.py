@@ -92,13 +92,14 @@ def rank_candidates_spread(candidates: DataFrame, slices: int | None = None) ->
     candidates are range-partitioned on (context, count desc, next word), so a
     large group of equal counts is cut into ordered slices; each row is ranked
     inside its slice, and each slice is offset by the sizes of the earlier
-    slices of its group.
+    slices of its group.  The slice numbers are stored once, as both need them.
     """
     spark = candidates.sparkSession
+    checkpoint_dir(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     hist = count_histogram(candidates).select("starting_phrase", "count", "higher")
     ranged = (candidates.repartitionByRange(n, "starting_phrase", F.col("count").desc(), "following_word")
-              .withColumn("_slice", F.spark_partition_id()))
+              .withColumn("_slice", F.spark_partition_id()).checkpoint())
     in_slice = Window.partitionBy("_slice", "starting_phrase", "count").orderBy("following_word")
     local = ranged.withColumn("_local", F.row_number().over(in_slice))
     sizes = ranged.groupBy("_slice", "starting_phrase", "count").agg(F.count(F.lit(1)).alias("_size"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from phrasecast.functions.text import word_count
 from phrasecast.functions.time import utc_timestamp
@@ -289,3 +289,45 @@ def build_model_from_text(spark: SparkSession, path: str, params: ModelParams =
     """Model from plain text files under ``path``: records end at
     ``delimiter`` and may span lines, never files."""
     return build_model(corpus.read_sentences(spark, path, delimiter), params)
+
+
+def build_model_from_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model from a table of documents: each text is cut like one corpus file."""
+    docs = spark.read.parquet(tables.table_path(tables_dir, "documents")).select("text")
+    return TableStore(spark).publish(build_model(corpus.split_sentences(docs)), "ngram_model",
+                                     sort_within=["starting_phrase"])
+
+
+def replaced_files(files: DataFrame) -> DataFrame:
+    """Ids of files whose path was uploaded again later (at equal times, under
+    a greater id)."""
+    newest = Window.partitionBy("path").orderBy(F.col("added_at").desc(), F.col("file_id").desc())
+    return files.withColumn("place", F.row_number().over(newest)).where("place > 1").select("file_id")
+
+
+def take_out_files(spark: SparkSession, store: TableStore, name: str, lines: DataFrame,
+                   file_ids: DataFrame) -> DataFrame:
+    """Subtract what the lines of ``file_ids`` contributed from the stored totals
+    ``name``; returns the new totals.
+
+    The files taken out are stored with the totals, as rows without a phrase, in
+    one version: a rerun finds them there and subtracts nothing twice."""
+    stored = store.read(name)
+    gone = stored.where(F.col("phrase").isNull()).select("file_id")
+    todo = file_ids.distinct().join(gone, "file_id", "left_anti")
+    less = (corpus_counts_of_lines(lines.join(todo, "file_id", "left_semi"))
+            .select("phrase", (-F.col("count")).alias("count")))
+    totals = (stored.where(F.col("phrase").isNotNull()).select("phrase", "count").unionByName(less)
+              .groupBy("phrase").agg(F.sum("count").cast("bigint").alias("count")).where("count <> 0"))
+    marks = gone.unionByName(todo).withColumn("phrase", F.lit(None).cast("string"))
+    after = store.publish(totals.unionByName(marks, allowMissingColumns=True), name)
+    return after.where(F.col("phrase").isNotNull()).select("phrase", "count")
+
+
+def reupload_count_correction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrase totals without the replaced versions of files uploaded again; only
+    those versions are counted anew."""
+    store, name = TableStore(spark), f"phrase_totals/{new_version_name()}"
+    store.write(corpus_counts(spark, tables_dir).withColumn("file_id", F.lit(None).cast("bigint")), name)
+    return take_out_files(spark, store, name, tables.corpus_lines(spark, tables_dir),
+                          replaced_files(tables.corpus_files(spark, tables_dir)))

@@ -569,3 +569,43 @@ SELECT CAST(received_at AS DATE) AS day, count(*) AS requests,
                 THEN 1 ELSE 0 END) / count(*) AS cacheable_share
 FROM reqs GROUP BY 1
 """
+
+# A document plays the part of a file with one line.
+DOCUMENT_MODEL = "WITH" + _RANKED.replace(
+    "FROM corpus_lines", "FROM (SELECT doc_id AS file_id, 1 AS line_no, text AS line FROM documents WHERE text IS NOT NULL)"
+) + "SELECT * FROM model"
+
+CURRENT_PHRASE_COUNTS = "WITH" + _COUNTS.replace("FROM corpus_lines", r"""FROM corpus_lines WHERE file_id NOT IN (
+    SELECT file_id FROM (
+      SELECT file_id, row_number() OVER (PARTITION BY path ORDER BY added_at DESC, file_id DESC) AS place
+      FROM corpus_files) WHERE place > 1)""") + "SELECT phrase, \"count\" FROM counts"
+
+PREFIX_CACHE_LOOKUP = r"""
+SELECT *, CASE WHEN regexp_matches(lower(keyword), '[%_\\]') OR length(lower(keyword)) > 8
+               THEN 'model' ELSE 'cache' END AS answered_from
+FROM (""" + SUGGEST_REQUESTS + ")"
+
+REBUILD_ANSWER_CHANGES = "WITH" + _RANKED + "," + _TALLIES + r""",
+m AS (SELECT *, rtrim(lower(starting_phrase), ' ') AS k FROM model),
+rebuilt_model AS (""" + _APPLY + ")," + _MATCHES + r""",
+new_top AS (
+  SELECT p.keyword_lower, m.starting_phrase, m.following_word,
+         row_number() OVER (PARTITION BY p.keyword_lower
+                            ORDER BY m."count" DESC, m.starting_phrase, m.following_word) AS rank
+  FROM pats p JOIN rebuilt_model m ON lower(m.starting_phrase) LIKE p.pat ESCAPE '\'
+  QUALIFY rank <= 10),
+demand AS (SELECT lower(keyword) AS keyword_lower, count(*) AS requests FROM reqs GROUP BY 1),
+o AS (
+  SELECT keyword_lower, count(*) AS served,
+         max(CASE WHEN rank = 1 THEN [starting_phrase, following_word] END) AS best FROM top GROUP BY 1),
+n AS (
+  SELECT keyword_lower, count(*) AS rebuilt,
+         max(CASE WHEN rank = 1 THEN [starting_phrase, following_word] END) AS best FROM new_top GROUP BY 1),
+b AS (
+  SELECT keyword_lower, count(*) AS kept FROM (
+    SELECT keyword_lower, starting_phrase, following_word FROM top
+    INTERSECT SELECT keyword_lower, starting_phrase, following_word FROM new_top) GROUP BY 1)
+SELECT keyword_lower, requests, coalesce(served, 0) AS served, coalesce(rebuilt, 0) AS rebuilt,
+       coalesce(kept, 0) AS kept, o.best IS DISTINCT FROM n.best AS first_changed
+FROM demand LEFT JOIN o USING (keyword_lower) LEFT JOIN n USING (keyword_lower) LEFT JOIN b USING (keyword_lower)
+"""

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from phrasecast.functions.render import suggestion
+from phrasecast.functions.text import PREFIX_KEY_LENGTH, has_like_specials
 from phrasecast.functions.time import utc_date
 from phrasecast.operators import lookup, render
 from phrasecast.operators.asof import last_at_or_before
 from phrasecast.operators.feedback import valid_submissions
+from phrasecast.plans.feedback import rebuild_with_feedback
 from phrasecast.sources import tables
 from phrasecast.sources.store import TableStore
 
@@ -130,7 +132,7 @@ def suggestion_acceptance(spark: SparkSession, tables_dir: str) -> DataFrame:
              .select("seq", "keyword", "last_request_id")
              .join(reqs.select(F.col("request_id").alias("last_request_id"), "keyword_lower"),
                    "last_request_id"))
-    answers = lookup.keyword_matches(model, reqs.select("keyword_lower"))
+    answers = lookup.keyword_matches(model, shown.select("keyword_lower"))
     hits = (shown.join(answers.select("keyword_lower", suggestion().alias("suggestion")), "keyword_lower")
             .where(F.col("suggestion") == F.col("keyword"))
             .select("seq").distinct().withColumn("accepted", F.lit(True)))
@@ -142,7 +144,6 @@ def suggestion_acceptance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lookup_cache_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: lookups, how many the prefix cache answers directly (no
     '%', '_' or backslash and at most 8 characters), and their share."""
-    from phrasecast.functions.text import PREFIX_KEY_LENGTH, has_like_specials
     reqs = lookup.requests_with_keyword(tables.keystrokes(spark, tables_dir))
     cacheable = (~has_like_specials("keyword_lower")
                  & (F.length("keyword_lower") <= F.lit(PREFIX_KEY_LENGTH)))
@@ -150,3 +151,52 @@ def lookup_cache_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.sum(cacheable.cast("bigint")).alias("cacheable"))
             .withColumn("cacheable_share", F.col("cacheable") / F.col("requests")))
+
+
+def prefix_cache_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged lookup answered, short plain keywords from the stored prefix
+    cache and the rest from the model; ``answered_from`` says which.
+
+    Raises when the answers differ from those of :func:`suggest_requests`, so a
+    stale or damaged cache is never served."""
+    answers = lookup.suggest_batch(tables.ngram_model(spark, tables_dir), tables.keystrokes(spark, tables_dir),
+                                   cache=prefix_suggestion_cache(spark, tables_dir))
+    keyword = F.lower("keyword")
+    cached = ~has_like_specials(keyword) & (F.length(keyword) <= F.lit(PREFIX_KEY_LENGTH))
+    answers = TableStore(spark).publish(
+        answers.withColumn("answered_from", F.when(cached, F.lit("cache")).otherwise(F.lit("model"))),
+        "answered_requests")
+    plain, ours = suggest_requests(spark, tables_dir), answers.drop("answered_from")
+    differing = ours.exceptAll(plain).unionByName(plain.exceptAll(ours)).count()
+    if differing:
+        raise ValueError(f"{differing} answers from the prefix cache and from the model differ")
+    return answers
+
+
+def answer_changes(served: DataFrame, rebuilt: DataFrame, requests: DataFrame) -> DataFrame:
+    """How the suggestions of every typed keyword differ between two models."""
+    demand = (lookup.requests_with_keyword(requests).groupBy("keyword_lower")
+              .agg(F.count(F.lit(1)).alias("requests")))
+    pair = F.struct("starting_phrase", "following_word")
+
+    def answered(model: DataFrame, name: str) -> DataFrame:
+        return (lookup.keyword_matches(model, demand).groupBy("keyword_lower")
+                .agg(F.count(F.lit(1)).alias(name), F.collect_set(pair).alias(f"{name}_pairs"),
+                     F.min(F.when(F.col("rank") == 1, pair)).alias(f"{name}_first")))
+
+    both = (demand.join(answered(served, "served"), "keyword_lower", "left")
+            .join(answered(rebuilt, "rebuilt"), "keyword_lower", "left"))
+    common = F.size(F.array_intersect("served_pairs", "rebuilt_pairs"))
+    return both.select("keyword_lower", "requests",
+                       F.coalesce("served", F.lit(0)).cast("bigint").alias("served"),
+                       F.coalesce("rebuilt", F.lit(0)).cast("bigint").alias("rebuilt"),
+                       F.when(F.col("served").isNull() | F.col("rebuilt").isNull(), F.lit(0))
+                       .otherwise(common).cast("bigint").alias("kept"),
+                       (~F.col("served_first").eqNullSafe(F.col("rebuilt_first"))).alias("first_changed"))
+
+
+def rebuild_answer_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per typed keyword, how its suggestions would change if the nightly
+    rebuild replaced the served model."""
+    return answer_changes(tables.ngram_model(spark, tables_dir), rebuild_with_feedback(spark, tables_dir),
+                          tables.keystrokes(spark, tables_dir))

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLE_NAMES = ["corpus_files", "corpus_lines", "count_lines", "ngram_model", "keystrokes",
-               "submissions"]
+               "submissions", "documents"]
 
 
 def data_dir(scale: str) -> str:

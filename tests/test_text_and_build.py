@@ -183,3 +183,29 @@ def test_running_total_with_sparse_order(spark):
         want[(g, o)] = acc[g]
         acc[g] += v
     assert got == want
+
+
+def test_taking_out_files_twice_subtracts_once(spark, tmp_path):
+    from phrasecast.operators.ngrams import corpus_counts_of_lines
+    from phrasecast.plans.build import replaced_files, take_out_files
+    from phrasecast.sources.store import TableStore
+    # Invented files: 1 was uploaded again as 2, at the same time; 9 is in no manifest.
+    files = spark.sql("SELECT * FROM VALUES (1L, 'a', 5), (2L, 'a', 5), (3L, 'b', 1) AS t(file_id, path, added_at)")
+    lines = spark.createDataFrame([(1, 1, "old words here. big data"), (2, 1, "big data"), (3, 1, "big data"),
+                                   (9, 1, "big data")], "file_id bigint, line_no bigint, line string")
+    store = TableStore(spark, str(tmp_path))
+    store.write(corpus_counts_of_lines(lines).selectExpr("phrase", "count", "CAST(NULL AS BIGINT) AS file_id"), "totals")
+    for _ in range(2):
+        totals = take_out_files(spark, store, "totals", lines, replaced_files(files))
+        assert {r["phrase"]: r["count"] for r in totals.collect()} == {"big data": 3}
+
+
+def test_slices_rank_like_one_window_without_exchange_reuse(spark):
+    from phrasecast.operators.model import rank_candidates, rank_candidates_spread
+    rows = spark.range(5000).selectExpr("'' AS starting_phrase", "CONCAT('w', id) AS following_word", "id % 3 AS count")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = rank_candidates_spread(rows)
+        assert got.exceptAll(rank_candidates(rows).select(got.columns)).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
