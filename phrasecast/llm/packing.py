@@ -31,6 +31,8 @@ END = 0
 MAX_SEGMENTS = 64
 #: Pieces that wait for a sequence at the same time.
 POOL = 2048
+#: Word parts whose token ids a task keeps, if workers shall free them after it.
+SMALL_STORE = 50_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, " \
          "offset long, loss_tokens long"
 
@@ -128,7 +130,7 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", key: str = "doc_id
                        (column(prompt).cast("string") if prompt else F.lit(None).cast("string")).alias("prompt"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = (encoder if keep_encoder else TextEncoder)(tokenizer).encode
+        encode = (encoder(tokenizer) if keep_encoder else TextEncoder(tokenizer, SMALL_STORE)).encode
         packer = Packer(tokens, segments, tokens if loss is None else loss)
         task = TaskContext.get().partitionId() << 36
         last = np.array([end], np.uint32).tobytes()

@@ -6,6 +6,7 @@ other, so a batch of documents costs a few vector operations and no Python loop.
 
 from __future__ import annotations
 
+import ctypes
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,8 +44,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+#: Returns freed memory to the system; only some C libraries have it.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda keep: None)
+
+
 def buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes and offsets of a binary column; nulls count as empty."""
+    """Bytes and offsets of a binary column; nulls count as empty.  First, memory
+    that earlier work of this process freed goes back to the system."""
+    _trim(0)
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if isinstance(column, pa.ChunkedArray):
