@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from phrasecast.llm.words import free_memory
+
 
 def column(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -48,6 +50,7 @@ def per_batch(df: DataFrame, keep: list[str], added: str,
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(batch.schema.get_field_index(c)) for c in keep]
                     + [x if isinstance(x, pa.Array) else pa.array(x) for x in work(batch)], names=fields.names)
+        free_memory()
 
     return df.mapInArrow(run, fields)
 

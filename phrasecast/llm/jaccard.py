@@ -46,6 +46,8 @@ SKETCH = 8
 FILTER_BITS = 26
 #: Cost of a segment that unrelated sets share by chance, in signatures.
 CHANCE_COST = 4
+#: Parts of a shard's signatures that are sorted one after the other.
+MEET_SLICES = 8
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -185,29 +187,37 @@ def _send(shards: int, percent: int, size: int):
                     shard, *packed = zip(*rows)
                     yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), *map(pa.array, packed)],
                                                      names=["shard", "sets", "spare", "counts", "low", "high"])
+        W.free_memory()
     return run
 
 
 def _meet(table: pa.Table) -> pa.Table:
-    """Signatures of one shard that several sets share."""
+    """Signatures of one shard that several sets share, found slice by slice of
+    the signatures' range, so that only one slice at a time is sorted."""
     read = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
-    counts = read("counts", np.uint32)
-    keys = read("low", np.uint32) | read("high", np.uint8).astype(np.uint64) << np.uint64(32)
-    order = np.argsort(keys, kind="stable")
-    same = keys[order][1:] == keys[order][:-1]
-    order = order[np.append(same, False) | np.append(False, same)]
-    entry = np.repeat(np.arange(len(counts)), counts)[order]
-    keys, sets, spare = keys[order], read("sets", np.int64)[entry], read("spare", np.uint32)[entry]
-    order = np.lexsort((spare, sets, keys))
-    keys, sets, spare = keys[order], sets[order], spare[order]
-    new = np.append(True, (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1])) if len(keys) else np.zeros(0, bool)
-    keys, sets, spare = keys[new], sets[new], spare[new]
-    start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    n = np.repeat(np.diff(np.append(start, len(keys))), np.diff(np.append(start, len(keys))))
-    some = n > 1
-    shard = table["shard"][0].as_py()
-    return pa.table({"sign": (keys[some] | np.uint64(shard) << np.uint64(40)).view(np.int64), "set": sets[some],
-                     "spare": spare[some].astype(np.int64), "n": n[some]})
+    low, high, counts = read("low", np.uint32), read("high", np.uint8), read("counts", np.uint32)
+    entry = np.repeat(np.arange(len(counts), dtype=np.uint32), counts)
+    all_sets, all_spare, shard = read("sets", np.int64), read("spare", np.uint32), table["shard"][0].as_py()
+    found = []
+    for k in range(MEET_SLICES):
+        at = np.flatnonzero(high % MEET_SLICES == k)
+        keys = low[at] | high[at].astype(np.uint64) << np.uint64(32)
+        order = np.argsort(keys, kind="stable")
+        same = keys[order][1:] == keys[order][:-1]
+        order = order[np.append(same, False) | np.append(False, same)] if len(keys) else order
+        keys, of = keys[order], entry[at[order]]
+        sets, spare = all_sets[of], all_spare[of]
+        order = np.lexsort((spare, sets, keys))
+        keys, sets, spare = keys[order], sets[order], spare[order]
+        new = np.append(True, (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1])) if len(keys) else np.zeros(0, bool)
+        keys, sets, spare = keys[new], sets[new], spare[new]
+        start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+        n = np.diff(np.append(start, len(keys)))
+        n = np.repeat(n, n)
+        some = n > 1
+        found.append(pa.table({"sign": (keys[some] | np.uint64(shard) << np.uint64(40)).view(np.int64), "set": sets[some],
+                               "spare": spare[some].astype(np.int64), "n": n[some]}))
+    return pa.concat_tables(found)
 
 
 def _similar(percent: int):
@@ -298,6 +308,7 @@ def link_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", perce
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(set_ids(keys, first)),
                          pa.array([keys[x:y].tobytes() for x, y in zip(first, first[1:])], pa.binary())], names=["set", "shingles"])
+            W.free_memory()
 
         known = (rows.select("id", "text").mapInArrow(shingled, "set long, shingles binary")
                  .join(asked, "set").dropDuplicates(["set"]))

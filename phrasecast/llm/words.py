@@ -48,10 +48,17 @@ def mix(h: np.ndarray) -> np.ndarray:
 _trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda keep: None)
 
 
+def free_memory() -> None:
+    """Give memory that numpy and Arrow have freed back to the system, as an idle
+    worker would keep it from the others of its executor."""
+    pa.default_memory_pool().release_unused()
+    _trim(0)
+
+
 def buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and offsets of a binary column; nulls count as empty.  First, memory
     that earlier work of this process freed goes back to the system."""
-    _trim(0)
+    free_memory()
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if isinstance(column, pa.ChunkedArray):
