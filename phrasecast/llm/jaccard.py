@@ -316,9 +316,8 @@ def link_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", perce
         return (pairs.join(one, "a").join(other, "b").select("a", "b", "of_a", "of_b")
                 .mapInArrow(_similar(percent), "a long, b long"))
 
-    def still_apart(links: DataFrame) -> DataFrame:
+    def still_apart(roots: DataFrame) -> DataFrame:
         """Sets with their roots, by signatures that sets of several roots share."""
-        roots = components(links).checkpoint()
         placed = (met.join(roots, met["set"] == roots["node"], "left")
                   .select("sign", "set", F.coalesce("root", "set").alias("root")))
         apart = placed.groupBy("sign").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("sign")
@@ -334,12 +333,13 @@ def link_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", perce
     # A group without one falls apart into many. Each signature now picks a set in
     # an order of its own, so a set is compared with as many others as it has
     # signatures, and the parts of the group find each other.
-    placed = still_apart(links)
+    # For this, linked to the same centre is known well enough.
+    placed = still_apart(links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root")))
     picked = placed.groupBy("sign").agg(F.min(F.struct(F.xxhash64("sign", "set"), F.col("set"), F.col("root"))).alias("pick"))
     links = links.union(similar(placed.join(picked, "sign").where("root <> pick.root").select(
         F.least("set", "pick.set").alias("a"), F.greatest("set", "pick.set").alias("b")))).checkpoint()
     # Last, all that are still apart.
-    placed = still_apart(links)
+    placed = still_apart(components(links).checkpoint())
     left, right = (placed.select("sign", F.col("set").alias(x), F.col("root").alias(f"root_{x}")).join(side(x), x) for x in "ab")
     pairs = left.join(right, (left["sign"] == right["sign"]) & (F.col("root_a") < F.col("root_b")) & near)
     roots = components(links.union(compare(pairs.select("a", "b").distinct()))).checkpoint()
