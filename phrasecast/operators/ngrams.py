@@ -68,7 +68,7 @@ GIANT_SENTENCE_CHARS = 1 << 20
 
 
 def corpus_occurrences(lines: DataFrame, max_n: int = MAX_N, drop_leading_blank: bool = False,
-                       giant_chars: int = GIANT_SENTENCE_CHARS) -> DataFrame:
+                       giant_chars: int = GIANT_SENTENCE_CHARS, files: DataFrame | None = None) -> DataFrame:
     """Phrase occurrences ``(file_id, sentence_no, start, n, phrase)`` of a
     corpus of lines (see :func:`occurrences_of_pieces`)."""
     from phrasecast.sources.corpus import sentence_pieces
@@ -79,12 +79,14 @@ def corpus_occurrences(lines: DataFrame, max_n: int = MAX_N, drop_leading_blank:
                .agg(F.max("chars")).first()[0])
     maybe_giant = longest is not None and longest > giant_chars
     return occurrences_of_pieces(sentence_pieces(lines), max_n, drop_leading_blank, giant_chars,
-                                 maybe_giant)
+                                 maybe_giant, files)
 
 
 def occurrences_of_pieces(pieces: DataFrame, max_n: int = MAX_N, drop_leading_blank: bool = False,
-                          giant_chars: int = GIANT_SENTENCE_CHARS, maybe_giant: bool = True) -> DataFrame:
-    """Phrase occurrences of numbered sentence pieces.
+                          giant_chars: int = GIANT_SENTENCE_CHARS, maybe_giant: bool = True,
+                          files: DataFrame | None = None) -> DataFrame:
+    """Phrase occurrences of numbered sentence pieces, with the columns that
+    ``files`` has by ``file_id``: they join the sentences, which are far fewer.
 
     Sentences up to ``giant_chars`` characters are assembled and expanded in
     place.  Longer multi-line sentences never become one row: see
@@ -104,12 +106,14 @@ def occurrences_of_pieces(pieces: DataFrame, max_n: int = MAX_N, drop_leading_bl
     else:
         edges_small = edges
     assembled = inner_pieces(pieces).unionByName(assemble(edges_small))
-    normal = expand_ngrams(sentence_tokens(assembled, drop_leading_blank=drop_leading_blank), max_n,
-                           keep=tuple(keys))
+    attach = lambda df: df if files is None else df.join(files, "file_id", "left")
+    more = [] if files is None else [c for c in files.columns if c != "file_id"]
+    normal = expand_ngrams(sentence_tokens(attach(assembled), drop_leading_blank=drop_leading_blank), max_n,
+                           keep=(*keys, *more))
     if not has_giant:
         return normal
     huge = _giant_sentence_occurrences(edges.join(giant, keys, "left_semi"), max_n, drop_leading_blank)
-    return normal.unionByName(huge)
+    return normal.unionByName(attach(huge))
 
 
 def corpus_counts_of_lines(lines: DataFrame, max_n: int = MAX_N,

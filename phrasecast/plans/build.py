@@ -146,8 +146,7 @@ def build_model_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = tables.corpus_lines(spark, tables_dir)
     files = tables.corpus_files(spark, tables_dir).select("file_id", "source")
     src = F.coalesce(F.col("source"), F.lit("unknown"))
-    occ = corpus_occurrences(lines, MAX_N).select("file_id", "phrase")
-    counts = (occ.join(files, "file_id", "left")
+    counts = (corpus_occurrences(lines, MAX_N, files=files)
               .groupBy(src.alias("source"), "phrase").agg(F.count(F.lit(1)).alias("count")))
     cands = split_context(filter_min_count(counts, MIN_COUNT))
     model = top_k_per_context(cands, TOP_K, partition=["source", "starting_phrase"])

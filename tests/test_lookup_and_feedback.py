@@ -1,5 +1,6 @@
 """Lookup matching, formatting and feedback on the small model M."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from phrasecast.functions.render import highlight, render_item, suggestion
 from phrasecast.operators import feedback, lookup
+from phrasecast.plans import feedback as feedback_plans
 
 MODEL_M = [("big", "data", 3), ("i", "love", 3), ("i love", "big", 2), ("love", "big", 2)]
 SCHEMA = "starting_phrase string, following_word string, count bigint"
@@ -165,3 +167,23 @@ def test_stored_cache_gives_same_answers(spark, sf001):
 def test_only_typed_text_is_bold_in_items(spark, text, keyword, shown):
     df = spark.createDataFrame([(text, keyword)], "s string, k string")
     assert df.select(render_item("s", "k")).first()[0].endswith(f"')\">{shown}</li>")
+
+
+def test_replay_after_new_posts_on_a_finished_day(spark, tmp_path):
+    def store(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{tmp_path}/{name}.parquet")
+
+    # Posts made up for the test.
+    day = lambda d: dt.datetime(2026, 3, d, 12)
+    posts = [(1, 1, day(2), "the"), (2, 1, day(3), "New text")]
+    schema = "seq bigint, session_id bigint, submitted_at timestamp, keyword string"
+    store("ngram_model", [("the", "end", 3)], "starting_phrase string, following_word string, count bigint")
+    store("submissions", posts, schema)
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    assert [r[1:3] for r in rows(feedback_plans.feedback_daily_snapshots(spark, str(tmp_path)))] == [(1, 4), (2, 5)]
+    store("submissions", posts + [(3, 2, day(2), "other")], schema)
+    assert [r[1:3] for r in rows(feedback_plans.feedback_daily_snapshots(spark, str(tmp_path)))] == [(2, 5), (3, 6)]
+    after = lambda d: rows(feedback_plans.model_after_day(spark, str(tmp_path), dt.date(2026, 3, d)))
+    assert after(1) == [("the", "end", 3)]
+    assert after(2) == [("other", "", 1), ("the", "end", 4)]
+    assert after(3) == rows(feedback_plans.apply_feedback(spark, str(tmp_path)))
