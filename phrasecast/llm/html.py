@@ -2,6 +2,8 @@
 
 The parser's events cut a page into lines, one for each block element.  Menus,
 forms, scripts, adverts and the like are left out by their elements and names.
+Layout wrappers often have such names, too ("has-sidebar"), so a name counts only
+if the elements that carry it don't hold the page's main content.
 Each line has a ratio of text to tags.  The ratios are smoothed with a Gaussian
 over neighbouring lines and split into two clusters.  A region (an article or
 another container) is content if most of its text stands in lines of the upper
@@ -13,6 +15,7 @@ empty page has an empty text.  Broken markup is read as far as it makes sense.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 import re
@@ -26,7 +29,7 @@ from phrasecast.llm.frames import carry, per_batch, restore
 #: Elements that never hold an article's text.
 SKIPPED = {"script", "style", "noscript", "template", "head", "title", "nav", "footer", "aside", "form", "button",
            "select", "textarea", "iframe", "object", "svg", "canvas", "dialog", "menu"}
-#: Words in a class or id that mark an element as no part of the article.
+#: Words in a class, id or role that mark an element as probably no part of the article.
 BOILERPLATE = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                "consent", "cookie", "cookies", "disclaimer", "footer", "masthead", "menu", "modal", "nav", "navbar",
                "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar",
@@ -40,46 +43,60 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 SMOOTHING = 1.0
 
 
+NONE: frozenset[str] = frozenset()
+
+
 @dataclass
 class Line:
+    """``tags`` and ``parts`` have the boilerplate names around each tag and text."""
     region: int
-    tags: int = 1
-    parts: list[str] = field(default_factory=list)
+    main: bool = False
+    tags: list[frozenset[str]] = field(default_factory=list)
+    parts: list[tuple[str, frozenset[str]]] = field(default_factory=list)
     text: str = ""
 
 
+def boilerplate_names(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+    names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower().split()
+    return frozenset(x for x in names if not BOILERPLATE.isdisjoint(re.split(r"[^a-z]+", x)))
+
+
 class Lines(HTMLParser):
     """Collects the lines of a page outside skipped elements."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines, self.regions = [Line(0)], 1
-        self.open: list[tuple[str, int, bool]] = []  # element, region, skipped
+        self.open: list[tuple[str, int, bool, frozenset[str]]] = []  # element, region, skipped, names
 
-    def _now(self) -> tuple[int, bool]:
-        return self.open[-1][1:] if self.open else (0, False)
+    def _now(self) -> tuple[int, bool, frozenset[str]]:
+        return self.open[-1][1:] if self.open else (0, False, NONE)
+
+    def _inside(self) -> bool:
+        return any(x[0] in ("article", "main") for x in self.open)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        region, skipped = self._now()
+        region, skipped, names = self._now()
+        inside = False
         if tag in BLOCKS:
             if tag == "p" and self.open and self.open[-1][0] == "p":
                 self.open.pop()
-                region, skipped = self._now()
-            inside = any(x[0] in ("article", "main") for x in self.open)
+                region, skipped, names = self._now()
+            inside = self._inside()
             if tag in REGIONS and not (inside and tag not in ("article", "main")):
                 region, self.regions = self.regions, self.regions + 1
             skipped |= tag == "header" and not inside
         if not skipped and tag not in ("body", "html", "article", "main"):
-            names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-            skipped = tag in SKIPPED or bool(names) and not BOILERPLATE.isdisjoint(re.split(r"[^a-z]+", names))
+            skipped = tag in SKIPPED
+            names |= boilerplate_names(attrs)
         if tag in BLOCKS:
-            self.lines.append(Line(region))
+            self.lines.append(Line(region, inside or tag in ("article", "main")))
         elif tag == "br":
-            self.lines[-1].parts.append(" ")
+            self.lines[-1].parts.append((" ", NONE))
         if not skipped:
-            self.lines[-1].tags += 1
+            self.lines[-1].tags.append(names)
         if tag not in VOID:
-            self.open.append((tag, region, skipped))
+            self.open.append((tag, region, skipped, names))
 
     def handle_endtag(self, tag: str) -> None:
         for k in range(len(self.open) - 1, -1, -1):
@@ -87,11 +104,12 @@ class Lines(HTMLParser):
                 del self.open[k:]
                 break
         if tag in BLOCKS:
-            self.lines.append(Line(self._now()[0]))
+            self.lines.append(Line(self._now()[0], self._inside()))
 
     def handle_data(self, data: str) -> None:
-        if not self._now()[1]:
-            self.lines[-1].parts.append(data)
+        _, skipped, names = self._now()
+        if not skipped:
+            self.lines[-1].parts.append((data, names))
 
 
 def smooth(values: np.ndarray, width: float = SMOOTHING) -> np.ndarray:
@@ -116,6 +134,43 @@ def threshold(values: np.ndarray) -> float:
     return border
 
 
+def measure(lines: list[Line], dropped: set[str]) -> tuple[list[Line], np.ndarray, np.ndarray]:
+    """The lines that have text outside elements with ``dropped`` names, their
+    lengths, and whether they are in the upper cluster."""
+    for line in lines:
+        line.text = " ".join("".join(x for x, names in line.parts if dropped.isdisjoint(names)).split())
+    lines = [x for x in lines if x.text]
+    size = np.array([len(x.text) for x in lines], float)
+    if not lines:
+        return lines, size, size > 0
+    tags = np.array([1 + sum(map(dropped.isdisjoint, x.tags)) for x in lines])
+    ratio = smooth(np.log1p(size / tags))
+    return lines, size, ratio >= threshold(ratio)
+
+
+def names_to_drop(lines: list[Line]) -> set[str]:
+    """Boilerplate names whose elements don't hold the page's main content.
+
+    That is most of the text in articles or most of the dense text.  A name of
+    nothing but boilerplate words ("comments") must hold all text in articles, if
+    there is any: a discussion can be longer than its article."""
+    if not any(names for line in lines for _, names in line.parts):
+        return set()
+    main, dense, all_main, all_dense = Counter(), Counter(), 0, 0
+    lines, _, content = measure(lines, set())
+    for line, upper in zip(lines, content.tolist()):
+        for text, names in line.parts:
+            n = len(text.strip())
+            all_main += n * line.main
+            all_dense += n * upper
+            for name in names:
+                main[name] += n * line.main
+                dense[name] += n * upper
+    plain = lambda name: BOILERPLATE.issuperset(filter(None, re.split(r"[^a-z]+", name)))
+    return {name for name in main if not (main[name] == all_main if all_main and plain(name) else
+                                          2 * main[name] > all_main or 2 * dense[name] > all_dense)}
+
+
 def main_text(html: str) -> str:
     parser = Lines()
     try:
@@ -125,15 +180,9 @@ def main_text(html: str) -> str:
         parser = Lines()
         parser.feed(html.replace("<![", "&lt;!["))
         parser.close()
-    lines = parser.lines
-    for line in lines:
-        line.text = " ".join("".join(line.parts).split())
-    lines = [x for x in lines if x.text]
+    lines, size, content = measure(parser.lines, names_to_drop(parser.lines))
     if not lines:
         return ""
-    size = np.array([len(x.text) for x in lines], float)
-    ratio = smooth(np.log1p(size / np.array([x.tags for x in lines])))
-    content = ratio >= threshold(ratio)
     region = np.array([x.region for x in lines])
     total, dense = np.bincount(region, size), np.bincount(region, size * content)
     kept = (2 * dense >= total) & (total > 0)

@@ -17,6 +17,21 @@ def test_main_text(spark):
     assert html.extract(pages.where("false")).count() == 0
 
 
+def test_layout_wrappers_keep_their_article():
+    text = "A paragraph with enough words to be the text of this page. " * 4
+    side = '<div class="sidebar"><p>Side note</p></div>'
+    for name in ("content has-sidebar", "no-sidebar", "elementor-widget", "widget"):
+        for page in (f"<div class='{name}'><article><p>{text}</p><p>Short.</p></article>{side}</div>",
+                     f"<div class='{name}'><p>{text}</p><p>{text}</p></div>{side}"):
+            found = html.main_text(f"<body><nav>Home</nav>{page}</body>")
+            assert found.startswith(text.strip()) and "Side note" not in found
+    widgets = "".join(f'<div class="elementor-widget"><p>{text}</p></div>' for _ in range(4))
+    assert html.main_text(f"<body>{widgets}</body>").count("\n") == 3
+    # A discussion longer than its article is still none of its text.
+    comments = f'<div id="comments"><article><p>{text * 5}</p></article></div>'
+    assert html.main_text(f"<body><article><p>{text}</p></article>{comments}</body>") == text.strip()
+
+
 def test_rules_and_templates(spark):
     listed = [("http://A.example.net/x?y", "net/", "block"), ("https://www.example.net/en/1", "example.net/en/", "allow"),
               ("http://example.com/de/5#a", "example.com/de/", "block"), ("http://b.org/fr/", "org/fr/", "allow"),
