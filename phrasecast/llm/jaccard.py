@@ -7,7 +7,9 @@ on many segments.  Sets are compared within bands of size; each set signs its
 segments for its own band and for the next, where it can be the smaller partner.
 A segment is signed by all its shingles, or also with each one left out, which
 survives two differences at the price of more signatures; ``allocate`` weighs the
-costs for a band.
+costs for a band.  An empty segment says nothing, as unrelated sets share it.  If a
+set fills too few segments, all sets like it do, too, and they sign those of another
+cut.  Where no difference is allowed, there is nothing to find and nothing to sign.
 
 Sets must share several signatures, so each may forget its most frequent ones
 up to one less than that number: those come from passages that unrelated
@@ -46,6 +48,9 @@ SKETCH = 8
 FILTER_BITS = 26
 #: Cost of a segment that unrelated sets share by chance, in signatures.
 CHANCE_COST = 4
+#: Ways to cut the hash range, each for the sets that fill too few segments of the
+#: one before; a tenth of the sets of any size at most.
+CUTS = 8
 #: Parts of a shard's signatures that are sorted one after the other.
 MEET_SLICES = 8
 
@@ -126,36 +131,43 @@ def signatures(keys: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.nd
     spread = W.mix(keys)
     out = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
     for band in np.unique(np.concatenate([own, own + 1])).tolist():
-        docs = np.flatnonzero(((own == band) | (own + 1 == band)) & (size > 0))
-        if not len(docs):
-            continue
         most = bands(percent, int(tops[-1]) * 2 + 2)[band]
+        docs = np.flatnonzero(((own == band) | (own + 1 == band)) & (size > 0) & (differences(size, most, percent) > 0))
         segments, left_out = allocate(most, percent)
-        at = np.repeat(first[docs] - np.cumsum(size[docs]) + size[docs], size[docs]) + np.arange(size[docs].sum())
-        doc = np.repeat(np.arange(len(docs)), size[docs])
-        segment = ((keys[at] >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
-        cell = doc * segments + segment
-        start = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
-        count = np.diff(np.append(start, len(cell)))
-        total = np.add.reduceat(spread[at], start)
-        label = lambda cells, sums: W.mix(sums + W.mix((cells % segments + (band << 32)).astype(np.uint64)))
-        loose = segment[start] < left_out
-        found = [(doc[start], label(cell[start], total))]
-        # With one shingle left out; what is then empty says nothing.
-        some = np.repeat(loose & (count > 1), count)
-        found.append((doc[some], label(cell[some], np.repeat(total, count)[some] - spread[at][some])))
-        telling = np.bincount(doc[start[~loose | (count > 1)]], minlength=len(docs))
-        allowed, whole = differences(size[docs], most, percent), segments - left_out
-        spare = telling - np.minimum(allowed, whole) - np.maximum(0, allowed - whole) // 3 - 1
-        # Too few telling segments: the empty ones must count, too.
-        for d in np.flatnonzero(spare < 0):
-            mine = slice(*np.searchsorted(doc[start], [d, d + 1]))
-            empty = np.ones(segments, bool)
-            empty[segment[start][mine][~loose[mine] | (count[mine] > 1)]] = False
-            cells = np.flatnonzero(empty)
-            found.append((np.full(len(cells), d), label(cells, np.zeros(len(cells), np.uint64))))
-        of, sign = map(np.concatenate, zip(*found))
-        out.append((docs[of], sign, np.maximum(spare, 0)[of]))
+        for cut in range(CUTS):
+            if not len(docs):
+                break
+            at = np.repeat(first[docs] - np.cumsum(size[docs]) + size[docs], size[docs]) + np.arange(size[docs].sum())
+            doc = np.repeat(np.arange(len(docs)), size[docs])
+            place = W.mix(keys[at] + np.uint64(cut)) if cut else keys[at]
+            segment = ((place >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
+            if cut:
+                order = np.lexsort((segment, doc))
+                at, segment = at[order], segment[order]
+            cell = doc * segments + segment
+            start = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+            count = np.diff(np.append(start, len(cell)))
+            total = np.add.reduceat(spread[at], start)
+            label = lambda cells, sums: W.mix(sums + W.mix((cells % segments + (band << 32) + (cut << 48)).astype(np.uint64)))
+            loose = segment[start] < left_out
+            found = [(doc[start], label(cell[start], total))]
+            # With one shingle left out; what is then empty says nothing.
+            some = np.repeat(loose & (count > 1), count)
+            found.append((doc[some], label(cell[some], np.repeat(total, count)[some] - spread[at][some])))
+            telling = np.bincount(doc[start[~loose | (count > 1)]], minlength=len(docs))
+            allowed, whole = differences(size[docs], most, percent), segments - left_out
+            spare = telling - np.minimum(allowed, whole) - np.maximum(0, allowed - whole) // 3 - 1
+            poor = np.flatnonzero(spare < 0)
+            # Too few telling segments in every cut: the empty ones must count, too.
+            for d in poor if cut == CUTS - 1 else ():
+                mine = slice(*np.searchsorted(doc[start], [d, d + 1]))
+                empty = np.ones(segments, bool)
+                empty[segment[start][mine][~loose[mine] | (count[mine] > 1)]] = False
+                cells = np.flatnonzero(empty)
+                found.append((np.full(len(cells), d), label(cells, np.zeros(len(cells), np.uint64))))
+            of, sign = map(np.concatenate, zip(*found))
+            out.append((docs[of], sign, np.maximum(spare, 0)[of]))
+            docs = docs[poor]
     return tuple(map(np.concatenate, zip(*out)))
 
 

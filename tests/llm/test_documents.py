@@ -107,6 +107,35 @@ def test_linked_documents_share_a_component(docs, rows):
     assert len(with_words) == len({g for g, s in zip(group, sets) if s})
 
 
+def signed(sets: list[set[int]], percent: int = jaccard.PERCENT) -> list[set[int]]:
+    """Signatures of each set of shingle hashes."""
+    keys = np.concatenate([np.sort(np.array(list(x), np.uint64)) for x in sets])
+    doc, sign, _ = jaccard.signatures(keys, np.cumsum([0, *map(len, sets)]), percent)
+    found = [set() for _ in sets]
+    for d, x in zip(doc.tolist(), sign.tolist()):
+        found[d].add(x)
+    return found
+
+
+def test_unrelated_short_texts_share_no_signature():
+    rnd = random.Random(7)
+    for size in range(1, 21):
+        holders = Counter(x for found in signed([{rnd.getrandbits(64) for _ in range(size)} for _ in range(1000)]) for x in found)
+        assert max(holders.values(), default=0) <= 1, size
+
+
+def test_similar_sets_share_a_signature():
+    rnd = random.Random(8)
+    pairs = []
+    for _ in range(20000):
+        common = {rnd.getrandbits(64) for _ in range(rnd.randrange(3, 30))}
+        more = [rnd.getrandbits(64) for _ in range(len(common) * 100 // 75 - len(common))]
+        cut = rnd.choice([0, len(more), rnd.randrange(len(more) + 1)])
+        pairs += [common | set(more[:cut]), common | set(more[cut:])]
+    found = signed(pairs)
+    assert all(a & b for a, b, x, y in zip(found[::2], found[1::2], pairs[::2], pairs[1::2]) if x != y)
+
+
 def test_items_are_found_word_for_word(spark, docs, rows):
     find = lambda t: re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").encode().lower())
     quoted = " ".join(rows[10][1].split()[40:60])
