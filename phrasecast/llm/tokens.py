@@ -3,6 +3,8 @@
 Byte-level BPE never joins a space with what stands before it, so a text falls
 apart at every space that follows a printable character.  The parts repeat all
 over a corpus; each worker keeps their ids and only new parts reach the model.
+A text that holds a string of an added token, such as the end of a text, goes to
+the library as a whole.
 """
 
 from __future__ import annotations
@@ -42,7 +44,10 @@ class TextEncoder(dict):
 
     def __init__(self, path: str, keep: int = 400_000):
         super().__init__()
-        self._model = Tokenizer.from_file(path).model
+        self._library = Tokenizer.from_file(path)
+        self._model = self._library.model
+        added = [re.escape(t.content) for t in self._library.get_added_tokens_decoder().values()]
+        self._added = re.compile("|".join(added)) if added else None
         self._keep, self._pieces = keep, {}
 
     def _part(self, text: str) -> bytes:
@@ -73,10 +78,12 @@ class TextEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        """Ids of ``text`` as little-endian uint32 bytes; strings of special
-        tokens are ordinary text."""
+        """Ids of ``text`` as little-endian uint32 bytes, as the library gives
+        them without the special tokens that it puts around a text."""
         if not text:
             return b""
+        if self._added and self._added.search(text):
+            return array("I", self._library.encode(text, add_special_tokens=False).ids).tobytes()
         head, *rest = text.split(" ")
         try:
             if rest and (not head or head[-1].isspace()) or rest and not rest[-1]:

@@ -198,8 +198,7 @@ def test_quality_counts_and_labels(spark, docs):
 def test_tokens_equal_the_library(rows):
     path = tokens.default_tokenizer()
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
-    for text in ["  a  b ", "a \n b\t c", "it's 'S", "a <|endoftext|> b", *(r[1] or "" for r in rows)]:
+    for text in ["  a  b ", "a \n b\t c", "it's 'S", "a <|endoftext|> b", "<|endoftext|>", "a  <|endoftext|>\n b <|endoftext", *(r[1] or "" for r in rows)]:
         ids = np.frombuffer(tokens.encoder(path).encode(text), np.uint32).tolist()
         assert ids == library.encode(text, add_special_tokens=False).ids
 
