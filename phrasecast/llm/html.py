@@ -6,8 +6,9 @@ Layout wrappers often have such names, too ("has-sidebar"), so a name counts onl
 if the elements that carry it don't hold the page's main content.
 Each line has a ratio of text to tags.  The ratios are smoothed with a Gaussian
 over neighbouring lines and split into two clusters.  A region (an article or
-another container) is content if most of its text stands in lines of the upper
-cluster, and it is kept whole, so its short paragraphs stay.
+another container) is dense if most of its text stands in lines of the upper
+cluster.  The smallest container around all dense regions is the main text.  It is
+kept whole, so its short paragraphs stay, wherever they stand; only menus are left out.
 
 Character references are decoded; white space in a block is one space.  A null or
 empty page has an empty text.  Broken markup is read as far as it makes sense.
@@ -43,9 +44,24 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 SMOOTHING = 1.0
 
 
+#: A region with so many links, of so few characters on average, and hardly any
+#: other text is a menu.
+MENU_LINKS = 3
+MENU_LINK_CHARS = 40
 NONE: frozenset[str] = frozenset()
 
 
+@dataclass
+class Region:
+    parent: int
+    tag: str = ""
+    names: frozenset[str] = NONE
+
+    def like(self, other: Region) -> bool:
+        """Whether both look like parts of one sequence."""
+        return self.tag == other.tag and (self.names == other.names or not self.names.isdisjoint(other.names))
+
+
 @dataclass
 class Line:
     """``tags`` and ``parts`` have the boilerplate names around each tag and text."""
@@ -53,6 +69,7 @@ class Line:
     main: bool = False
     tags: list[frozenset[str]] = field(default_factory=list)
     parts: list[tuple[str, frozenset[str]]] = field(default_factory=list)
+    links: list[str] = field(default_factory=list)
     text: str = ""
 
 
@@ -66,7 +83,7 @@ class Lines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines, self.regions = [Line(0)], 1
+        self.lines, self.regions = [Line(0)], [Region(0)]
         self.open: list[tuple[str, int, bool, frozenset[str]]] = []  # element, region, skipped, names
 
     def _now(self) -> tuple[int, bool, frozenset[str]]:
@@ -84,7 +101,9 @@ class Lines(HTMLParser):
                 region, skipped, names = self._now()
             inside = self._inside()
             if tag in REGIONS and not (inside and tag not in ("article", "main")):
-                region, self.regions = self.regions, self.regions + 1
+                own = " ".join(v for k, v in attrs if k in ("class", "id") and v)
+                self.regions.append(Region(region, tag, frozenset(re.sub(r"\d+", "", own).split())))
+                region = len(self.regions) - 1
             skipped |= tag == "header" and not inside
         if not skipped and tag not in ("body", "html", "article", "main"):
             skipped = tag in SKIPPED
@@ -110,6 +129,8 @@ class Lines(HTMLParser):
         _, skipped, names = self._now()
         if not skipped:
             self.lines[-1].parts.append((data, names))
+            if any(x[0] == "a" for x in self.open[-3:]):
+                self.lines[-1].links.append(data)
 
 
 def smooth(values: np.ndarray, width: float = SMOOTHING) -> np.ndarray:
@@ -171,6 +192,38 @@ def names_to_drop(lines: list[Line]) -> set[str]:
                                           2 * main[name] > all_main or 2 * dense[name] > all_dense)}
 
 
+def container(regions: list[Region], dense: np.ndarray, filled: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Which regions belong to the smallest container around all ``dense`` ones.
+
+    An article is never divided.  Elsewhere, a container with text of its own
+    (``own``), or with ``filled`` parts that look alike, isn't divided either."""
+    held, filled = dense.astype(int), filled.copy()
+    parts = [[] for _ in regions]
+    for r in range(len(regions) - 1, 0, -1):
+        held[regions[r].parent] += held[r]
+        filled[regions[r].parent] |= filled[r]
+        if filled[r]:
+            parts[regions[r].parent].append(r)
+    top = int(np.flatnonzero(held == held[0])[-1])
+    above = top
+    while above:
+        above = regions[above].parent
+        if regions[above].tag in ("article", "main"):
+            top = above
+    above = top
+    while above:
+        here, above = regions[above], regions[above].parent
+        if own[above] and here.tag not in ("article", "main") or sum(here.like(regions[x]) for x in parts[above]) > 1:
+            top = above
+        else:
+            break
+    inside = np.zeros(len(regions), bool)
+    inside[top] = True
+    for r in range(top + 1, len(regions)):
+        inside[r] = inside[regions[r].parent]
+    return inside
+
+
 def main_text(html: str) -> str:
     parser = Lines()
     try:
@@ -183,10 +236,16 @@ def main_text(html: str) -> str:
     lines, size, content = measure(parser.lines, names_to_drop(parser.lines))
     if not lines:
         return ""
-    region = np.array([x.region for x in lines])
-    total, dense = np.bincount(region, size), np.bincount(region, size * content)
-    kept = (2 * dense >= total) & (total > 0)
+    region, n = np.array([x.region for x in lines]), len(parser.regions)
+    total, dense = np.bincount(region, size, n), np.bincount(region, size * content, n)
+    linked = np.bincount(region, [len(" ".join(x.links)) for x in lines], n)
+    links = np.bincount(region, [len(x.links) for x in lines], n)
+    menu = (links >= MENU_LINKS) & (linked < MENU_LINK_CHARS * links) & (10 * linked >= 9 * total)
+    menu &= [x.tag not in ("article", "main") for x in parser.regions]
+    kept = (2 * dense >= total) & (total > 0) & ~menu
     kept[total.argmax()] = True
+    text = (total > 0) & ~menu
+    kept |= container(parser.regions, kept, text, text) & ~menu
     return "\n".join(x.text for x, r in zip(lines, region) if kept[r])
 
 

@@ -32,6 +32,18 @@ def test_layout_wrappers_keep_their_article():
     assert html.main_text(f"<body><article><p>{text}</p></article>{comments}</body>") == text.strip()
 
 
+def test_paragraphs_in_their_own_elements_all_stay():
+    long, short = "A paragraph with enough words to be text. " * 10, "A short one of thirty letters."
+    menu = "<div>" + "".join(f'<a href="/{k}">Part {k}</a> ' for k in range(6)) + "</div>"
+    for texts in ([long, long, short, short, short], [long, short, short, short, short], [short, long, short, short, long, short]):
+        want = "\n".join(x.strip() for x in texts)
+        for name in ("", ' class="text"'):
+            page = "".join(f"<div{name}>{x}</div>" for x in texts)
+            assert html.main_text(f"<body>{menu}{page}</body>") == want
+            assert html.main_text(f"<body>{menu}<div id='page'>{page}</div><div id='end'>2026</div></body>") == want
+            assert html.main_text(f"<body><div id='page'><h1>Head</h1>{page}</div></body>") == f"Head\n{want}"
+
+
 def test_rules_and_templates(spark):
     listed = [("http://A.example.net/x?y", "net/", "block"), ("https://www.example.net/en/1", "example.net/en/", "allow"),
               ("http://example.com/de/5#a", "example.com/de/", "block"), ("http://b.org/fr/", "org/fr/", "allow"),
