@@ -6,8 +6,8 @@ pages that are labelled bad.  A branch whose share doesn't differ from that of i
 siblings together, by a two-sided test, is merged with them.  A template is
 rejected if its share, smoothed towards that of all pages, reaches a limit.
 
-Pages that a rule decides are the labelled ones; a page without a label counts as
-good, so silence never rejects.  A null URL, or one without ``://``, has an empty
+Shares are those of labelled pages only.  Without a table of labels, pages that a
+rule blocks count as bad and all others as good.  A null URL, or one without ``://``, has an empty
 host and path.  Repeated rows are judged one by one.
 """
 
@@ -77,8 +77,12 @@ def rejected(labelled: DataFrame) -> DataFrame:
             .where(smoothed >= BAD_SHARE).select("host", "template", F.lit(True).alias("rejected")))
 
 
-def judge(pages: DataFrame, url: str = "url", rules: dict[str, str] = RULES) -> DataFrame:
-    """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``template``."""
+def judge(pages: DataFrame, url: str = "url", rules: dict[str, str] = RULES, labels: DataFrame | None = None,
+          key: str = "page_id") -> DataFrame:
+    """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``template``.
+
+    ``labels`` has the ``key`` of labelled pages and whether they are ``bad``; a
+    page with several labels is bad if one of them says so."""
     added = ["host", "path", "rule", "verdict", "template"]
     find = lambda k: F.coalesce(F.regexp_extract(column(url), r"://([^/?#]*)([^?#]*)", k), F.lit(""))
     rows = pages.select(F.struct(*map(column, pages.columns)).alias("row"),
@@ -88,12 +92,28 @@ def judge(pages: DataFrame, url: str = "url", rules: dict[str, str] = RULES) ->
     for rule, says in rules.items():
         verdict = F.when(F.col("rule") == rule, F.lit(says)).otherwise(verdict)
     rows = templates(rows.withColumn("says", verdict))
-    bad = rejected(rows.select("host", "parent", "template", F.coalesce(F.col("says") == "block", F.lit(False)).alias("bad")))
+    place = ["host", "parent", "template"]
+    if labels is None:
+        labelled = rows.select(*place, F.coalesce(F.col("says") == "block", F.lit(False)).alias("bad"))
+    else:
+        known = labels.where("bad is not null").groupBy(F.col(key).alias("labelled")).agg(F.max("bad").alias("bad"))
+        labelled = rows.select(*place, F.col("row").getField(key).alias("labelled")).join(known, "labelled").drop("labelled")
+    bad = rejected(labelled)
     out = rows.join(bad, ["host", "template"], "left").withColumn(
         "verdict", F.coalesce("says", F.when(F.col("rejected"), "block").otherwise("allow")))
     return out.select(*[F.col("row").getField(c).alias(c) for c in pages.columns if c not in added], *added)
 
 
+def page_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels of the folder's pages: those of the document whose id is the number
+    in the URL's path.  Poor or toxic ones are bad."""
+    pages, labels = (spark.read.parquet(f"{folder.rstrip('/')}/{x}.parquet") for x in ("pages", "labels"))
+    number = F.regexp_extract("url", r"://[^/?#]*/(?:[^?#]*/)?([0-9]{1,18})(?:[.][a-z]+)?/?(?:[?#]|$)", 1)
+    return (pages.where(number != "").select("page_id", number.cast("long").alias("doc_id"))
+            .join(labels, "doc_id").select("page_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad")))
+
+
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Judge the URL of every page of the folder's table."""
-    return judge(spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet").select("page_id", "url")).drop("url")
+    pages = spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet").select("page_id", "url")
+    return judge(pages, labels=page_labels(spark, folder)).drop("url")

@@ -59,3 +59,12 @@ def test_a_template_full_of_blocked_pages_is_rejected(spark):
     rules = {f"h.com/bad/{i}/": "block" for i in range(1, 398, 2)}
     found = urls.judge(pages, rules=rules)
     assert {(r.page_id % 2, r.verdict) for r in found.collect()} == {(0, "allow"), (1, "block")}
+
+
+def test_a_template_with_bad_labels_is_rejected(spark):
+    # No rule fits; a fifth of the pages have made-up labels.
+    pages = spark.createDataFrame([(i, f"http://h.com/{'bad' if i % 2 else 'good'}/{i}/") for i in range(1000)], "page_id long, url string")
+    labels = spark.createDataFrame([(i, i % 2 == 1) for i in range(1000) if i % 10 < 2], "page_id long, bad boolean")
+    found = urls.judge(pages, rules={}, labels=labels)
+    assert {(r.page_id % 2, r.verdict) for r in found.collect()} == {(0, "allow"), (1, "block")}
+    assert found.count() == 1000
