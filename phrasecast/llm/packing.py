@@ -133,7 +133,7 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", key: str = "doc_id
         encode = (encoder(tokenizer) if keep_encoder else TextEncoder(tokenizer, SMALL_STORE)).encode
         packer = Packer(tokens, segments, tokens if loss is None else loss)
         task = TaskContext.get().partitionId() << 36
-        last = np.array([end], np.uint32).tobytes()
+        last = np.array([end], np.uint32)
 
         def rows_of(placed: Iterator[tuple]) -> Iterator[tuple]:
             for (doc, start, ids, flags), sequence, offset in placed:
@@ -147,12 +147,10 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", key: str = "doc_id
 
         out: list[tuple] = []
         for batch in batches:
-            for i in range(batch.num_rows):
-                name, body, ahead = (batch.column(k)[i].as_py() for k in range(3))
-                ahead = encode(ahead) if ahead else b""
-                ids = np.frombuffer(ahead + encode(body or "") + last, np.uint32)
+            for name, ahead, body in zip(batch.column(0).to_pylist(), encode(batch.column(2)), encode(batch.column(1))):
+                ids = np.concatenate([ahead, body, last])
                 flags = np.ones(len(ids), bool)
-                flags[:len(ahead) // 4] = False
+                flags[:len(ahead)] = False
                 out += rows_of(packer.add((name, len(ids)), ids, flags))
                 if len(out) > 20_000:
                     yield batch_of(out)

@@ -148,20 +148,19 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, text: str = "text",
     rows = rows.repartitionByRange(parts, "id").sortWithinPartitions("id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, last = encoder(tokenizer).encode, np.array([end], np.uint32).tobytes()
+        encode, last = encoder(tokenizer).encode, np.array([end], np.uint32)
         shard = TaskContext.get().partitionId() << 32
         names, parts, tokens = [], [], 0
 
         def close() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(parts), np.uint32)
-            content = pack_file(shard, names, [len(p) // 4 for p in parts], ids)
+            content = pack_file(shard, names, [len(p) for p in parts], np.concatenate(parts))
             return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], names=["content"])
 
         for batch in batches:
-            for name, body in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for name, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
                 names.append(name)
-                parts.append(encode(body.as_py() or "") + last)
-                tokens += len(parts[-1]) // 4
+                parts.append(np.append(ids, last))
+                tokens += len(parts[-1])
                 if tokens >= file_tokens:
                     yield close()
                     shard, names, parts, tokens = shard + 1, [], [], 0

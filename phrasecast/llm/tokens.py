@@ -1,10 +1,10 @@
-"""Token ids of whole texts by a byte-level tokenizer file, fast on real corpora.
+"""Token ids of whole texts by a tokenizer file, fast on real corpora.
 
-Byte-level BPE never joins a space with what stands before it, so a text falls
-apart at every space that follows a printable character.  The parts repeat all
-over a corpus; each worker keeps their ids and only new parts reach the model.
-A text that holds a string of an added token, such as the end of a text, goes to
-the library as a whole.
+The tokenizers used here never join a space with what stands before it, nor a word
+with the punctuation behind it, so a text falls apart there.  The parts repeat all
+over a corpus: each batch is cut with numpy, Arrow finds its distinct parts, and only
+parts that a worker has not met reach the library.  Strings of added tokens, such as
+the end of a text, stay within one part.
 """
 
 from __future__ import annotations
@@ -12,86 +12,131 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 
-import regex
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+from phrasecast.llm.words import buffers, pieces
 
-# How byte-level BPE cuts a text before merging.
-PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
-# Its vocabulary spells bytes without a printable Latin-1 character as the
+#: Bytes of text that are cut into parts at a time.
+PIECE_BYTES = 1 << 22
+#: Longest part whose ids a worker keeps, in bytes.
+LONGEST_KEPT = 64
+
+# Last bytes of the white space characters beyond ASCII in UTF-8, after the first
+# byte 0xC2 (two bytes) and after 0xE1, 0xE2 or 0xE3 (three bytes).
+_SPACE_ENDS = np.zeros(256, bool)
+_SPACE_ENDS[[*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = True
+
+# Punctuation before which a word ends.
+STOPS = ",.;:!?)"
+_STOPS = np.zeros(256, bool)
+_STOPS[[ord(c) for c in STOPS]] = True
+_LETTERS = np.zeros(256, bool)
+_LETTERS[[*range(65, 91), *range(97, 123)]] = True
+
+# A word of Latin letters that all change case one by one, and how byte-level
+# vocabularies spell its bytes that are no printable Latin-1 characters: as the
 # characters from 256 on, in byte order.
+WORD = re.compile("[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u024F]+")
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 SPELLING = dict(zip((b for b in range(256) if b not in _PRINTABLE), range(256, 512)))
-
-
-def default_tokenizer() -> str:
-    """The tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-
-
-class _Glued(Exception):
-    """A part ends in white space, so the next space belongs to it."""
-
-
-class TextEncoder(dict):
-    """Maps a text's part behind a space to the little-endian uint32 ids of both.
-
-    ``keep`` bounds the parts kept; a full store starts anew.
-    """
-
-    def __init__(self, path: str, keep: int = 400_000):
-        super().__init__()
+SPACE = chr(SPELLING[0x20])
+
+
+def default_tokenizer(name: str = TOKENIZER_FILE) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def cuts(data: np.ndarray) -> np.ndarray:
+    """Marks where a text may be cut: at a space behind another character, at a stop
+    behind a letter, and behind a lone line break.  Where that is hard to tell, a place
+    may be left out, as a longer part has the same ids."""
+    found = np.zeros(len(data) + 1, bool)
+    if len(data) < 3:
+        return found
+    at = np.flatnonzero((data[1:] == 0x20) & (data[:-1] > 0x20)) + 1
+    wide = np.flatnonzero(_SPACE_ENDS[data[at - 1]])
+    if len(wide):
+        before = at[wide]
+        three = data[np.maximum(before - 3, 0)]
+        at = np.delete(at, wide[(data[before - 2] == 0xC2) | (three >= 0xE1) & (three <= 0xE3)])
+    found[at] = True
+    at = np.flatnonzero(_STOPS[data[1:]]) + 1
+    last, lead = data[at - 1], data[at - 2]
+    found[at[_LETTERS[last] | (lead == 0xC3) & (at > 1) & (last >= 0x80) & (last != 0x97) & (last != 0xB7)]] = True
+    at = np.flatnonzero(data[1:-1] == 0x0A) + 1
+    last, after = data[at - 1], data[at + 1]
+    found[at[(last > 0x20) & (last < 0x80) & (after > 0x20) & ((after < 0x80) | (after == 0xC3))] + 1] = True
+    return found
+
+
+class TextEncoder:
+    """Ids as the library gives them without the special tokens that it puts around
+    a text.  A worker keeps the ids of up to twice ``keep`` parts; of a full store, those
+    met again stay."""
+
+    def __init__(self, path: str, keep: int = 200_000):
         self._library = Tokenizer.from_file(path)
-        self._model = self._library.model
-        added = [re.escape(t.content) for t in self._library.get_added_tokens_decoder().values()]
-        self._added = re.compile("|".join(added)) if added else None
-        self._keep, self._pieces = keep, {}
-
-    def _part(self, text: str) -> bytes:
-        out = []
-        for piece in PIECES.findall(text):
-            ids = self._pieces.get(piece)
-            if ids is None:
-                if piece.isascii() and piece.isprintable():
-                    spelled = piece.replace(" ", chr(SPELLING[0x20]))
-                else:
-                    spelled = piece.encode().decode("latin-1").translate(SPELLING)
-                ids = array("I", [t.id for t in self._model.tokenize(spelled)]).tobytes()
-                if len(piece) < 64:
-                    if len(self._pieces) >= self._keep:
-                        self._pieces.clear()
-                    self._pieces[piece] = ids
-            out.append(ids)
-        return b"".join(out)
-
-    def __missing__(self, part: str) -> bytes:
-        if not part or part[-1].isspace():
-            raise _Glued
-        ids = self._part(" " + part)
-        if len(part) < 64:
-            if len(self) >= self._keep:
-                self.clear()
-            self[part] = ids
+        added = "".join(t.content for t in self._library.get_added_tokens_decoder().values())
+        if set(added) & {*STOPS, " ", "\n"}:
+            raise ValueError(f"added tokens of {path} hold spaces or punctuation")
+        self._model, self._folds = self._library.model, self._library.normalizer is not None
+        self._keep, self._known, self._older = keep, {}, {}
+
+    def _ids(self, part: bytes) -> bytes:
+        """Ids of a part that is not in the newer store."""
+        ids = self._older.get(part)
+        if ids is None:
+            space, word = (" ", part[1:]) if part[:1] == b" " else ("", part)
+            if len(word) < LONGEST_KEPT and (word.isalpha() or WORD.fullmatch(word.decode())):
+                if self._folds:  # white space is dropped, too
+                    space, word = "", word.lower() if word.isascii() else word.decode().lower().encode()
+                spelled = word.decode("latin-1")
+                if not word.isascii():
+                    spelled = spelled.translate(SPELLING)
+                ids = array("I", [t.id for t in self._model.tokenize(space and SPACE + spelled or spelled)])
+            else:
+                ids = array("I", self._library.encode(part.decode(), add_special_tokens=False).ids)
+            ids = ids.tobytes()
+        if len(part) <= LONGEST_KEPT:
+            if len(self._known) >= self._keep:
+                self._older, self._known = self._known, {}
+            self._known[part] = ids
         return ids
 
-    def encode(self, text: str) -> bytes:
-        """Ids of ``text`` as little-endian uint32 bytes, as the library gives
-        them without the special tokens that it puts around a text."""
-        if not text:
-            return b""
-        if self._added and self._added.search(text):
-            return array("I", self._library.encode(text, add_special_tokens=False).ids).tobytes()
-        head, *rest = text.split(" ")
-        try:
-            if rest and (not head or head[-1].isspace()) or rest and not rest[-1]:
-                raise _Glued
-            return self._part(head) + b"".join(map(self.__getitem__, rest))
-        except _Glued:
-            head, *rest = re.split(r"(?<=\S) ", text)
-            return self._part(head) + b"".join([self._part(" " + x) for x in rest])
+    def _piece(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        first = cuts(data)
+        first[offsets] = True  # the end of the data, too
+        edge = np.flatnonzero(first)
+        parts = pa.Array.from_buffers(pa.large_binary(), len(edge) - 1,
+                                      [None, pa.py_buffer(edge), pa.py_buffer(data)]).dictionary_encode()
+        _, at, content = parts.dictionary.buffers()
+        at, content = np.frombuffer(at, np.int64, len(parts.dictionary) + 1).tolist(), content.to_pybytes()
+        found = []
+        for part in [content[a:b] for a, b in zip(at, at[1:])]:  # much faster than to_pylist
+            ids = self._known.get(part)
+            found.append(self._ids(part) if ids is None else ids)
+        size = np.fromiter(map(len, found), np.int64, len(found)) >> 2
+        ids, start = np.frombuffer(b"".join(found), np.uint32), np.cumsum(size) - size
+        code = parts.indices.to_numpy()
+        size, start = size[code], start[code]
+        end = np.cumsum(size)
+        ids = ids[np.repeat(start - end + size, size) + np.arange(end[-1] if len(end) else 0)]
+        border = np.append(0, end)[np.searchsorted(edge, offsets)]
+        for a, b in zip(border[:-1].tolist(), border[1:].tolist()):
+            yield ids[a:b]
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The uint32 ids of each text of a column in turn; a null text has none."""
+        data, offsets = buffers(texts)
+        for a, b in pieces(offsets, PIECE_BYTES):
+            yield from self._piece(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
 
 
 _encoders: dict[str, TextEncoder] = {}

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -195,12 +196,26 @@ def test_quality_counts_and_labels(spark, docs):
     assert quality.fit(table, table.select("doc_id", "quality").where("quality = 1")) is None
 
 
-def test_tokens_equal_the_library(rows):
-    path = tokens.default_tokenizer()
-    library = Tokenizer.from_file(path)
-    for text in ["  a  b ", "a \n b\t c", "it's 'S", "a <|endoftext|> b", "<|endoftext|>", "a  <|endoftext|>\n b <|endoftext", *(r[1] or "" for r in rows)]:
-        ids = np.frombuffer(tokens.encoder(path).encode(text), np.uint32).tolist()
-        assert ids == library.encode(text, add_special_tokens=False).ids
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_tokens_equal_the_library(rows, name):
+    path = tokens.default_tokenizer(name)
+    library, rnd = Tokenizer.from_file(path), random.Random(9)
+    odd = ["a", "B", "é", "É", "İ", "Σ", "中", "🙂", "\u0301", "'s", "'", "1", "22", "word", ".", ",", ")", "’", "。", "<|endoftext|>",
+           *" " * 8, "  ", "\n", "\n", "\t", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000"]
+    texts = ["".join(rnd.choices(odd, k=rnd.randrange(30))) for _ in range(5000)] + [r[1] for r in rows]
+    want = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    small = tokens.TextEncoder(path, keep=50)
+    for _ in range(2):
+        assert [x.tolist() for x in small.encode(pa.array(texts))] == want
+
+
+def encoded(texts, end: int, name: str = tokens.TOKENIZER_FILE) -> list[list[int]]:
+    library = Tokenizer.from_file(tokens.default_tokenizer(name))
+    return [library.encode(t or "", add_special_tokens=False).ids + [end] for t in texts]
+
+
+def crc(ids) -> int:
+    return zlib.crc32(np.array(ids, np.uint32).tobytes())
 
 
 def test_packing_places_every_token_once(docs, rows):
@@ -215,19 +230,21 @@ def test_packing_places_every_token_once(docs, rows):
         total = sum(n for _, n in pieces)
         assert total <= 256
         padding += 256 - total if total & (total - 1) else 0
-    encode = tokens.encoder(tokens.default_tokenizer()).encode
-    assert sum(r.length for r in placed) == sum(len(encode(r[1] or "")) // 4 + 1 for r in rows)
+    documents = list(zip([r[0] for r in rows], encoded([r[1] for r in rows], 0)))
+    ids_of = {(i, len(ids)): ids for i, ids in documents}
+    assert all(r.ids_crc32 == crc(ids_of[r.doc_id, r.doc_tokens][r.start:r.start + r.length]) for r in placed)
+    assert (Counter((r.doc_id, r.doc_tokens, r.start + k) for r in placed for k in range(r.length))
+            == Counter((i, len(ids), k) for i, ids in documents for k in range(len(ids))))
     assert padding < 0.1 * sum(r.length for r in placed)
 
 
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     path = str(tmp_path / "tokens")
     tokenfile.write_tokens(docs, path, tokens.default_tokenizer(), file_tokens=2000)
-    encode, want, start = tokens.encoder(tokens.default_tokenizer()).encode, [], 0
-    for i, text in sorted(((r[0], r[1] or "") for r in rows), key=lambda r: (r[0] is not None, r)):
-        ids = encode(text) + np.array([2], np.uint32).tobytes()
-        want.append((i, start, len(ids) // 4, zlib.crc32(ids)))
-        start += len(ids) // 4
+    want, start, ordered = [], 0, sorted(((r[0], r[1] or "") for r in rows), key=lambda r: (r[0] is not None, r))
+    for (i, _), ids in zip(ordered, encoded([t for _, t in ordered], 2)):
+        want.append((i, start, len(ids), crc(ids)))
+        start += len(ids)
     same(tokenfile.read_tokens(spark, path).collect(), want)
     ids = np.random.default_rng(1).integers(0, 50, 500)
     matrix = tokenfile.WaveletMatrix.build(ids)
