@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from phrasecast.llm import contamination, jaccard, lines, packing, passages, quality, scoring, tokenfile, tokens
+from phrasecast.llm import contamination, jaccard, lines, packing, passages, quality, scoring, slack, tokenfile, tokens
 
 SCHEMA = "doc_id long, text string, row string, n_lines string"
 
@@ -238,6 +238,33 @@ def test_packing_places_every_token_once(docs, rows):
     assert padding < 0.1 * sum(r.length for r in placed)
 
 
+def test_fullest_combination_equals_trying_all():
+    rnd = random.Random(4)
+    for _ in range(200):
+        left = dict(sorted(Counter(rnd.randrange(1, 30) for _ in range(rnd.randrange(9))).items(), reverse=True))
+        room = rnd.randrange(60)
+        sums = {0}
+        for n in Counter(left).elements():
+            sums |= {s + n for s in sums if s + n <= room}
+        taken = slack.fullest(left, room)
+        assert sum(n * k for n, k in taken.items()) == max(sums) and all(left[n] >= k for n, k in taken.items())
+
+
+def test_few_sequences_hold_every_token_once(docs, rows):
+    placed = slack.pack(docs, tokens.default_tokenizer(slack.TOKENIZER_FILE), tokens=256).collect()
+    want = [(r[0], k // 256, k, len(ids[k:k + 256]), crc(ids[k:k + 256]))
+            for r, ids in zip(rows, encoded([r[1] for r in rows], 0, slack.TOKENIZER_FILE)) for k in range(0, len(ids), 256)]
+    same([(r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in placed], want)
+    sequences = defaultdict(list)
+    for r in placed:
+        sequences[r.sequence_id].append((r.offset, r.length))
+    for pieces in sequences.values():
+        pieces.sort()
+        assert [a for a, _ in pieces] == [sum(n for _, n in pieces[:k]) for k in range(len(pieces))]
+        assert sum(n for _, n in pieces) <= 256
+    assert len(sequences) <= -(-sum(w[3] for w in want) // 256) + 1
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     path = str(tmp_path / "tokens")
     tokenfile.write_tokens(docs, path, tokens.default_tokenizer(), file_tokens=2000)
@@ -257,5 +284,6 @@ def test_empty_table(docs):
     none = docs.where("false")
     path = tokens.default_tokenizer()
     for found in (lines.drop_repeated_lines(none), passages.drop_repeated_passages(none), jaccard.link_similar(none),
-                  jaccard.drop_near_duplicates(none), scoring.score(none), quality.judge(none, None), packing.pack(none, path)):
+                  jaccard.drop_near_duplicates(none), scoring.score(none), quality.judge(none, None), packing.pack(none, path),
+                  slack.pack(none, path)):
         assert found.count() == 0
