@@ -31,10 +31,14 @@ from phrasecast.llm.frames import carry, per_batch, restore
 SKIPPED = {"script", "style", "noscript", "template", "head", "title", "nav", "footer", "aside", "form", "button",
            "select", "textarea", "iframe", "object", "svg", "canvas", "dialog", "menu"}
 #: Words in a class, id or role that mark an element as probably no part of the article.
-BOILERPLATE = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
+BOILERPLATE = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs",
                "consent", "cookie", "cookies", "disclaimer", "footer", "masthead", "menu", "modal", "nav", "navbar",
-               "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar",
+               "navigation", "newsletter", "notice", "popup", "promo", "share", "sharing", "sidebar",
                "social", "sponsored", "subscribe", "widget"}
+#: Words that mark what follows an article: it can be longer than the article itself.
+FOLLOWING = {"comment", "commentlist", "comments", "disqus", "related", "replies"}
+#: First words of names that describe the layout around an element, not its content.
+LAYOUT = {"has", "no", "with", "without"}
 BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset",
           "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "ol", "p",
           "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
@@ -75,7 +79,8 @@ class Line:
 
 def boilerplate_names(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
     names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower().split()
-    return frozenset(x for x in names if not BOILERPLATE.isdisjoint(re.split(r"[^a-z]+", x)))
+    words = {x: re.split(r"[^a-z]+", x) for x in names}
+    return frozenset(x for x, w in words.items() if not (BOILERPLATE | FOLLOWING).isdisjoint(w) and w[0] not in LAYOUT)
 
 
 class Lines(HTMLParser):
@@ -173,23 +178,34 @@ def names_to_drop(lines: list[Line]) -> set[str]:
     """Boilerplate names whose elements don't hold the page's main content.
 
     That is most of the text in articles or most of the dense text.  A name of
-    nothing but boilerplate words ("comments") must hold all text in articles, if
-    there is any: a discussion can be longer than its article."""
+    nothing but boilerplate words ("sidebar") must hold all text in articles, if
+    there is any.  Names of what follows an article, such as a discussion, are judged by
+    its start: their elements must hold the first text that is left."""
     if not any(names for line in lines for _, names in line.parts):
         return set()
+    lines, size, content = measure(lines, set())
+    parts = [(len(text.strip()), line.main, upper, names)
+             for line, upper in zip(lines, content.tolist()) for text, names in line.parts if text.strip()]
+    follows = {x for *_, names in parts for x in names if not FOLLOWING.isdisjoint(re.split(r"[^a-z]+", x))}
+    judged = [x for x in parts if follows.isdisjoint(x[3])]
+    if not any(upper for _, _, upper, _ in judged):  # what follows is denser than the rest
+        judged = [(n, inside, True, names) for n, inside, _, names in judged]
     main, dense, all_main, all_dense = Counter(), Counter(), 0, 0
-    lines, _, content = measure(lines, set())
-    for line, upper in zip(lines, content.tolist()):
-        for text, names in line.parts:
-            n = len(text.strip())
-            all_main += n * line.main
-            all_dense += n * upper
-            for name in names:
-                main[name] += n * line.main
-                dense[name] += n * upper
+    for n, inside, upper, names in judged:
+        all_main += n * inside
+        all_dense += n * upper
+        for name in names:
+            main[name] += n * inside
+            dense[name] += n * upper
     plain = lambda name: BOILERPLATE.issuperset(filter(None, re.split(r"[^a-z]+", name)))
-    return {name for name in main if not (main[name] == all_main if all_main and plain(name) else
-                                          2 * main[name] > all_main or 2 * dense[name] > all_dense)}
+    dropped = {name for name in main if name not in follows and not (
+        main[name] == all_main if all_main and plain(name) else 2 * main[name] > all_main or 2 * dense[name] > all_dense)}
+    left = [x for x in parts if dropped.isdisjoint(x[3])]
+    in_article = any(inside for _, inside, _, _ in left)
+    # The first text may be a little less dense than what follows.
+    usual = size[content].mean() if content.any() else 0
+    start = next((names for n, inside, _, names in left if (inside if in_article else 2 * n >= usual)), NONE)
+    return dropped | follows - start
 
 
 def container(regions: list[Region], dense: np.ndarray, filled: np.ndarray, own: np.ndarray) -> np.ndarray:

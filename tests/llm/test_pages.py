@@ -1,5 +1,7 @@
 """Page texts and URL verdicts on small made-up pages."""
 
+import pytest
+
 from phrasecast.llm import html, urls
 
 PAGE = """<html><head><title>No</title></head><body><nav><a href="/">Home</a></nav><div class="cookie notice">Accept</div>
@@ -32,6 +34,17 @@ def test_layout_wrappers_keep_their_article():
     assert html.main_text(f"<body><article><p>{text}</p></article>{comments}</body>") == text.strip()
 
 
+@pytest.mark.parametrize("name", ["comment-list", "comments-section", "comment-thread", "commentlist", "related-posts", "comments"])
+def test_what_follows_an_article_may_be_longer(name):
+    text = "A paragraph with enough words to be the text of this page. " * 4
+    more = f'<div class="{name}">' + "".join(f"<div><p>{k} I have read all of this and agree. {text}</p></div>" for k in range(9)) + "</div>"
+    for page in (f"<article><p>{text}</p>{more}</article>", f"<article><p>{text}</p></article>{more}",
+                 f"<div class='post'><p>{text}</p></div>{more}", f"<div class='post'><p>{text}</p>{more}</div>",
+                 f"<div class='has-comments'><p>{text}</p>{more}</div>", f"<div class='comments-open'><p>{text}</p>{more}</div>",
+                 f"<div class='cookie-bar'><p>We use cookies.</p></div><div class='main-widget'><p>{text}</p></div>{more}"):
+        assert html.main_text(f"<body><nav>Home</nav>{page}</body>") == text.strip(), page[:60]
+
+
 def test_paragraphs_in_their_own_elements_all_stay():
     long, short = "A paragraph with enough words to be text. " * 10, "A short one of thirty letters."
     menu = "<div>" + "".join(f'<a href="/{k}">Part {k}</a> ' for k in range(6)) + "</div>"
