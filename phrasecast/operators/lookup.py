@@ -6,20 +6,15 @@ backslash makes the next character literal).  Matches are ranked by count
 descending, then context and next word in code-point order.
 
 For tables of keywords a join on ``startswith`` would be a nested-loop join
-(keywords x model rows).  Instead:
-
-* keywords without wildcards and at most ``PREFIX_KEY_LENGTH`` characters are
-  answered from the prefix cache: every stored row is expanded into the
-  prefixes (0..8 characters) of its lower-cased context and the top rows per
-  prefix are kept.  ``row_number() <= k`` runs as a WindowGroupLimit before
-  the shuffle too, so even the '' prefix, which every row has, ships at most
-  k rows per task.
-* other keywords join the expanded rows on their literal prefix (text before
-  the first special character, cut to 8 characters) plus a residual LIKE.
-  Prefixes with very many rows (a bounded, broadcast set) are salted: their
-  model rows are spread over ``salts`` values and their keywords repeated per
-  value, so a hot prefix such as '' is split over several tasks; the top-k
-  limit runs partially before the shuffle by keyword.
+(keywords x model rows).  Instead each context is expanded once into its
+prefixes of 0..``PREFIX_KEY_LENGTH`` characters, which join the keywords on
+their literal prefix (text before the first special character, cut to that
+length) with a residual LIKE.  All keywords, short, long or with wildcards, go
+through this one join, each distinct one once, and each distinct context is
+compared once, whatever the number of its rows.  ``row_number() <= k`` runs as a
+WindowGroupLimit before the shuffle by keyword, so even '', which every row
+matches, ships at most k rows per task.  Keywords that fit are broadcast by
+adaptive execution; else it splits partitions that a hot prefix fills.
 """
 
 from __future__ import annotations
@@ -39,10 +34,6 @@ def match_order() -> list:
 
 
 MODEL_COLUMNS = ["starting_phrase", "following_word", "count"]
-# Salt values that spread one hot lookup prefix over several join tasks, and
-# the number of expanded model rows above which a prefix counts as hot.
-JOIN_SALTS = 16
-HOT_PREFIX_ROWS = 1 << 17
 
 
 def match_prefix(model: DataFrame, keyword: str, case_sensitive: bool = False) -> DataFrame:
@@ -65,12 +56,12 @@ def suggest(model: DataFrame, keyword: str, limit: int = SUGGESTIONS) -> DataFra
                        highlight(suggestion(), F.lit(keyword)).alias("highlighted"))
 
 
-def context_prefixes(model: DataFrame, max_len: int = PREFIX_KEY_LENGTH) -> DataFrame:
-    """Each stored row once per prefix (0..max_len characters) of its lower-cased context."""
+def context_prefixes(rows: DataFrame, max_len: int = PREFIX_KEY_LENGTH) -> DataFrame:
+    """Each row once per prefix (0..max_len characters) of its lower-cased context."""
     ctx = F.lower("starting_phrase")
     lengths = F.sequence(F.lit(0), F.least(F.length(ctx), F.lit(max_len)))
-    return model.select(*MODEL_COLUMNS, ctx.alias("context_lower"),
-                        F.explode(F.transform(lengths, lambda n: F.substring(ctx, 1, n))).alias("prefix"))
+    return rows.select("*", ctx.alias("context_lower"),
+                       F.explode(F.transform(lengths, lambda n: F.substring(ctx, 1, n))).alias("prefix"))
 
 
 def prefix_cache(model: DataFrame, limit: int = SUGGESTIONS,
@@ -83,64 +74,51 @@ def prefix_cache(model: DataFrame, limit: int = SUGGESTIONS,
             .select("prefix", "rank", *MODEL_COLUMNS))
 
 
+def best_by_context(model: DataFrame, limit: int = SUGGESTIONS) -> DataFrame:
+    """One row per context with its best ``limit`` rows, as ``rows``: no lookup can
+    return more of them."""
+    w = Window.partitionBy("starting_phrase").orderBy(F.col("count").desc(), "following_word")
+    return (model.select(*MODEL_COLUMNS).withColumn("rank", F.row_number().over(w))
+            .where(F.col("rank") <= F.lit(limit)).groupBy("starting_phrase")
+            .agg(F.collect_list(F.struct("following_word", "count")).alias("rows")))
+
+
+def join_keywords(rows: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Pairs of a ``keyword_lower`` and a row whose lower-cased ``starting_phrase``
+    matches the keyword's pattern, by an equi-join on the literal prefix."""
+    keyed = keywords.select(
+        "keyword_lower",
+        F.substring(literal_prefix("keyword_lower"), 1, PREFIX_KEY_LENGTH).alias("prefix"),
+        like_pattern("keyword_lower", case_sensitive=True).alias("pattern"))
+    return (context_prefixes(rows).join(keyed, "prefix")
+            .where(F.like(F.col("context_lower"), F.col("pattern")))
+            .select("keyword_lower", *rows.columns))
+
+
 def keyword_matches(model: DataFrame, keywords: DataFrame, limit: int = SUGGESTIONS,
-                    salts: int = JOIN_SALTS, cache: DataFrame | None = None) -> DataFrame:
+                    cache: DataFrame | None = None) -> DataFrame:
     """Top ``limit`` matches of every distinct lower-cased keyword.
 
     ``keywords`` has a column ``keyword_lower``; the result has
     ``(keyword_lower, rank, starting_phrase, following_word, count)`` and no
     rows for keywords without a match.  ``cache`` is a stored
-    :func:`prefix_cache` of the same model (with at least ``limit`` ranks);
-    without it the cache is computed.
+    :func:`prefix_cache` of the same model (with at least ``limit`` ranks), from
+    which short keywords without wildcards are then read.
     """
     kws = keywords.select("keyword_lower").distinct()
-    simple_kw = (~has_like_specials("keyword_lower")
-                 & (F.length("keyword_lower") <= F.lit(PREFIX_KEY_LENGTH)))
-    simple = kws.where(simple_kw)
-    complex_ = kws.where(~simple_kw)
-
-    model = model.select(*MODEL_COLUMNS)
-    cached = prefix_cache(model, limit) if cache is None else cache.where(F.col("rank") <= F.lit(limit))
-    from_cache = (simple.join(cached, simple["keyword_lower"] == cached["prefix"])
-                  .select("keyword_lower", "rank", *MODEL_COLUMNS))
-
-    joined = _salted_prefix_join(model, complex_, salts)
+    short = (~has_like_specials("keyword_lower")
+             & (F.length("keyword_lower") <= F.lit(PREFIX_KEY_LENGTH)))
     w = Window.partitionBy("keyword_lower").orderBy(*match_order())
-    from_join = (joined.withColumn("rank", F.row_number().over(w).cast("bigint"))
-                 .where(F.col("rank") <= F.lit(limit))
-                 .select("keyword_lower", "rank", *MODEL_COLUMNS))
-    return from_cache.unionByName(from_join)
-
-
-def _salted_prefix_join(model: DataFrame, keywords: DataFrame, salts: int = JOIN_SALTS,
-                        hot_rows: int = HOT_PREFIX_ROWS) -> DataFrame:
-    """Pairs (keyword_lower, stored row) whose lower-cased context matches the
-    keyword's pattern, by an equi-join on the literal prefix.
-
-    Only hot prefixes (more than ``hot_rows`` expanded rows; at most
-    9 * rows / hot_rows of them, so the set is broadcast) are salted: their
-    model rows are spread over ``salts`` values and their keywords repeated
-    once per value.  Other prefixes join with salt 0.
-    """
-    expanded = context_prefixes(model.select(*MODEL_COLUMNS))
-    hot = F.broadcast(expanded.groupBy("prefix").agg(F.count(F.lit(1)).alias("_rows"))
-                      .where(F.col("_rows") > F.lit(hot_rows))
-                      .select("prefix", F.lit(True).alias("_hot")))
-    # The salt is a function of the row and its input partition, so a task
-    # that is run again after a lost executor assigns the same salts.
-    spread = F.pmod(F.xxhash64(*MODEL_COLUMNS) + F.spark_partition_id(), F.lit(salts)).cast("int")
-    salted_model = (expanded.join(hot, "prefix", "left")
-                    .withColumn("salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)))
-                    .drop("_hot"))
-    keyed = (keywords.select(
-        "keyword_lower",
-        F.substring(literal_prefix("keyword_lower"), 1, PREFIX_KEY_LENGTH).alias("prefix"),
-        like_pattern("keyword_lower", case_sensitive=True).alias("pattern"))
-        .join(hot, "prefix", "left"))
-    keyed = keyed.withColumn("salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                               .otherwise(F.array(F.lit(0))))).drop("_hot")
-    return (salted_model.join(keyed, ["prefix", "salt"])
-            .where(F.like(F.col("context_lower"), F.col("pattern"))))
+    found = (join_keywords(best_by_context(model, limit), kws if cache is None else kws.where(~short))
+             .select("keyword_lower", "starting_phrase", F.inline("rows"))
+             .withColumn("rank", F.row_number().over(w).cast("bigint"))
+             .where(F.col("rank") <= F.lit(limit))
+             .select("keyword_lower", "rank", *MODEL_COLUMNS))
+    if cache is None:
+        return found
+    cached = cache.where(F.col("rank") <= F.lit(limit)).withColumnRenamed("prefix", "keyword_lower")
+    return found.unionByName(kws.where(short).join(cached, "keyword_lower")
+                             .select("keyword_lower", "rank", *MODEL_COLUMNS))
 
 
 def requests_with_keyword(requests: DataFrame) -> DataFrame:
@@ -188,13 +166,11 @@ def filter_min_length(requests: DataFrame, min_length: int = 0) -> DataFrame:
     return requests.where(F.col("keyword").isNotNull() & (F.length("keyword") >= F.lit(min_length)))
 
 
-def join_prefix(model: DataFrame, requests: DataFrame, salts: int = JOIN_SALTS) -> DataFrame:
+def join_prefix(model: DataFrame, requests: DataFrame) -> DataFrame:
     """Every (request, stored row) pair whose context matches the request's
-    keyword: an equi-join on the keyword's literal prefix (at most 8
-    characters) with a residual LIKE, salted for hot prefixes."""
+    keyword; each distinct keyword is matched once."""
     reqs = requests.where(F.col("keyword").isNotNull()).withColumn("keyword_lower", F.lower("keyword"))
-    matched = (_salted_prefix_join(model, reqs.select("keyword_lower").distinct(), salts)
-               .select("keyword_lower", *MODEL_COLUMNS))
+    matched = join_keywords(model.select(*MODEL_COLUMNS), reqs.select("keyword_lower").distinct())
     return reqs.join(matched, "keyword_lower").select("request_id", "keyword", *MODEL_COLUMNS)
 
 

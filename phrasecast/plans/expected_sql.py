@@ -609,3 +609,23 @@ SELECT keyword_lower, requests, coalesce(served, 0) AS served, coalesce(rebuilt,
        coalesce(kept, 0) AS kept, o.best IS DISTINCT FROM n.best AS first_changed
 FROM demand LEFT JOIN o USING (keyword_lower) LEFT JOIN n USING (keyword_lower) LEFT JOIN b USING (keyword_lower)
 """
+
+# Every character typed of every submitted text, looked up in the whole model.
+KEYSTROKES_SAVED = r"""
+WITH subs AS (
+  SELECT seq, lower(any_value(keyword)) AS t FROM submissions WHERE keyword IS NOT NULL GROUP BY seq),
+typed AS (SELECT t, unnest(range(2, length(t) + 1)) AS k FROM (SELECT DISTINCT t FROM subs)),
+pats AS (
+  SELECT DISTINCT t[:k] AS p,
+         regexp_replace(t[:k] || '%', '(?s)(\\[%_\\])|\\(.)', '\1\2', 'g') AS pat
+  FROM typed),
+top AS (
+  SELECT p, rtrim(lower(starting_phrase || ' ' || following_word), ' ') AS s
+  FROM pats JOIN ngram_model ON lower(starting_phrase) LIKE pat ESCAPE '\'
+  QUALIFY row_number() OVER (PARTITION BY p ORDER BY "count" DESC, starting_phrase, following_word) <= 10),
+helps AS (
+  SELECT t, k, length(s) - k AS saved FROM typed JOIN top ON t[:k] = p
+  WHERE starts_with(t, s) AND length(s) > k),
+best AS (SELECT t, max(saved) AS saved, arg_max(k, (saved, -k)) AS k FROM helps GROUP BY t)
+SELECT seq, length(t) AS length, k AS typed, coalesce(saved, 0) AS saved FROM subs LEFT JOIN best USING (t)
+"""

@@ -10,6 +10,7 @@ from phrasecast.functions.time import utc_date
 from phrasecast.operators import lookup, render
 from phrasecast.operators.asof import last_at_or_before
 from phrasecast.operators.feedback import valid_submissions
+from phrasecast.operators.savings import typing_saved
 from phrasecast.plans.feedback import rebuild_with_feedback
 from phrasecast.sources import tables
 from phrasecast.sources.store import TableStore
@@ -18,6 +19,8 @@ from phrasecast.sources.store import TableStore
 DEFAULT_KEYWORD = "th"
 # Keywords reported by the most-typed report.
 TOP_TYPED = 100
+# Characters typed before the page sends a lookup, in the report of saved typing.
+FIRST_LOOKUP = 2
 
 
 def suggest_keyword(spark: SparkSession, tables_dir: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
@@ -200,3 +203,13 @@ def rebuild_answer_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     rebuild replaced the served model."""
     return answer_changes(tables.ngram_model(spark, tables_dir), rebuild_with_feedback(spark, tables_dir),
                           tables.keystrokes(spark, tables_dir))
+
+
+def keystrokes_saved(spark: SparkSession, tables_dir: str, min_length: int = FIRST_LOOKUP) -> DataFrame:
+    """For each submitted text, how many characters a suggestion could have saved, and
+    after how many typed ones, with lookups from ``min_length`` characters on."""
+    subs = valid_submissions(tables.submissions(spark, tables_dir)).withColumn("text", F.lower("keyword"))
+    saved = typing_saved(tables.ngram_model(spark, tables_dir), subs, min_length)
+    return subs.join(saved, "text", "left").select(
+        "seq", F.length("text").cast("bigint").alias("length"), "typed",
+        F.coalesce("saved", F.lit(0)).cast("bigint").alias("saved"))

@@ -142,13 +142,34 @@ def test_read_sentences_and_count_files(spark, tmp_path):
     assert got["i love big"] == 2 and got["love big cats"] == 1
 
 
-def test_salting_hot_prefixes_keeps_pairs(spark, model):
-    kws = spark.createDataFrame([("%love",), ("i love big data",), ("_",), ("\\",)], "keyword_lower string")
-    def pairs(hot_rows):
-        rows = lookup._salted_prefix_join(model, kws, salts=4, hot_rows=hot_rows).collect()
-        return Counter((r["keyword_lower"], r["starting_phrase"], r["following_word"]) for r in rows)
-    assert pairs(0) == pairs(1 << 30)
-    assert pairs(0)[("%love", "love", "big")] == 1
+@pytest.mark.parametrize("keyword", ["", "i", "I love", "i love b", "i love big data", "%love", "i%ig", "_", "\\", "zz"])
+def test_batch_lookup_equals_single_lookup(spark, keyword):
+    """Short, long and wildcard keywords, over contexts with repeated and tied rows."""
+    rows = MODEL_M + MODEL_M + [("I love big", f"w{k}", 2) for k in range(12)] + [("i love big data sets", "x", 1)]
+    model = spark.createDataFrame(rows, SCHEMA)
+    reqs = spark.createDataFrame([(1, keyword), (1, keyword), (2, keyword.upper()), (3, None)],
+                                 "request_id bigint, keyword string")
+    found = lookup.suggest_batch(model, reqs).collect()
+    for request, typed in ((1, keyword), (2, keyword.upper())):
+        assert (sorted(tuple(r)[2:] for r in found if r.request_id == request)
+                == sorted(map(tuple, lookup.suggest(model, typed).collect())))
+    assert {r.request_id for r in found} <= {1, 2}
+
+
+def test_lookups_see_the_feedback_posted_before_them(spark):
+    from phrasecast.operators import shared
+    time = lambda k: dt.datetime(2026, 3, 2, 12, k)
+    # Made-up posts; the first spelling of a new context is the earliest, not that of the lowest seq.
+    posts = [(9, time(1), "Spark "), (1, time(3), "spark"), (2, time(3), "i"), (3, time(5), "I ")]
+    asked = [(k, word, time(k)) for k, word in enumerate(["", "s", "i", "i", "", "sp", "I"])] + [(7, "s", time(1))]
+    model = spark.createDataFrame(MODEL_M, SCHEMA)
+    subs = spark.createDataFrame(posts, "seq bigint, submitted_at timestamp, keyword string")
+    reqs = spark.createDataFrame(asked, "request_id bigint, keyword string, received_at timestamp")
+    found = shared.suggest_at_arrival(model, subs, reqs, limit=3).collect()
+    for request, word, at in asked:
+        then = feedback.apply_tallies(model, shared.dated_tallies(subs.where(F.col("submitted_at") < at)))
+        want = [tuple(r) for r in lookup.suggest(then, word, 3).orderBy("rank").collect()]
+        assert sorted(tuple(r)[2:] for r in found if r.request_id == request) == want
 
 
 def test_stored_cache_gives_same_answers(spark, sf001):

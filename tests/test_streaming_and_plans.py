@@ -115,3 +115,42 @@ def test_count_change_equals_recount(spark):
     full, before = counts(o.unionByName(n)), counts(o)
     assert got == {k: full.get(k, 0) - before.get(k, 0) for k in set(full) | set(before)
                    if full.get(k, 0) != before.get(k, 0)}
+
+
+def test_streamed_lookups_see_earlier_feedback(spark, tmp_path):
+    """Lookups read before any feedback wait for it; the restart in between answers none twice."""
+    import datetime as dt
+    from phrasecast.operators import lookup
+    from phrasecast.streaming import shared
+    time = lambda k: dt.datetime(2026, 3, 2, 12, k)
+    asked, posted, model_path, out, ck = (str(tmp_path / x) for x in ("asked", "posted", "model", "out", "ck"))
+    model = spark.createDataFrame(MODEL, "starting_phrase string, following_word string, count bigint")
+    model.write.parquet(model_path)
+    # Made-up lookups and posts, one of each delivered twice.
+    requests = [(k, 1, None, time(k), w) for k, w in enumerate(["s", "i", "s", "", "i", "S"])]
+    posts = [(1, 1, time(1), "Spark"), (2, 1, time(3), "i "), (3, 1, time(3), "spark ")]
+    log = "bigint, session_id bigint, {} timestamp, keyword string"
+    key, sub = "request_id " + log.format("typed_at timestamp, received_at"), "seq " + log.format("submitted_at")
+    _files(spark, asked, [requests[:4], requests[3:]], key)
+    _files(spark, posted, [[]], sub)
+
+    def run():
+        query = shared.stream_suggest_with_feedback(
+            logs.read_log_stream(spark, asked, "keystrokes", 1), logs.read_log_stream(spark, posted, "submissions", 1),
+            model_path, out, ck)
+        query.awaitTermination()
+
+    def answers(upto):
+        found = [tuple(r) for r in shared.answered_requests(spark, model_path, out).collect()]
+        want = []
+        for request, _, _, at, word in requests:
+            then = spark.createDataFrame([(s, k) for s, _, t, k in posts[:upto] if t < at], "seq bigint, keyword string")
+            want += [(request, word, *r) for r in lookup.suggest(feedback.apply_feedback(model, then), word).collect()]
+        assert Counter(found) == Counter(want)
+
+    run()
+    assert not any(spark.read.parquet(f).count() for f in committed_batches(spark, out + "/answers").values())
+    answers(0)
+    _files(spark, posted, [posts[:2], posts[1:]], sub)
+    run()
+    answers(3)
