@@ -11,7 +11,7 @@ from phrasecast.operators import lookup, render
 from phrasecast.operators.asof import last_at_or_before
 from phrasecast.operators.feedback import valid_submissions
 from phrasecast.operators.savings import typing_saved
-from phrasecast.plans.feedback import rebuild_with_feedback
+from phrasecast.plans.feedback import rebuilt_model
 from phrasecast.sources import tables
 from phrasecast.sources.store import TableStore
 
@@ -201,7 +201,7 @@ def answer_changes(served: DataFrame, rebuilt: DataFrame, requests: DataFrame) -
 def rebuild_answer_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per typed keyword, how its suggestions would change if the nightly
     rebuild replaced the served model."""
-    return answer_changes(tables.ngram_model(spark, tables_dir), rebuild_with_feedback(spark, tables_dir),
+    return answer_changes(tables.ngram_model(spark, tables_dir), rebuilt_model(spark, tables_dir),
                           tables.keystrokes(spark, tables_dir))
 
 
