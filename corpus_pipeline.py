@@ -1,18 +1,16 @@
 """From raw documents to packed training sequences, in stages.
 
 Each stage gets what the one before it kept, read back from Parquet, so a lost
-executor or a stopped run costs one stage at most.
+executor or a stopped run costs one stage at most (see :func:`run`).
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from phrasecast.llm import contamination, jaccard, lines, packing, quality
 from phrasecast.llm.tokens import default_tokenizer
-from phrasecast.session import store_dir
+from phrasecast.sources.store import TableStore, new_version_name
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,12 +52,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents; returns the packed pieces."""
+def run(spark: SparkSession, sf_dir: str, run_id: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents; returns the packed pieces.
+
+    A run that stopped goes on behind its last finished stage if it is started again with
+    its ``run_id``."""
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
-    folder = f"{store_dir(spark)}/pipeline-{uuid.uuid4().hex}"
+    store, folder = TableStore(spark), f"pipeline/{run_id or new_version_name()}"
     for k, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{k}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        done = store.latest(f"{folder}/{k}")
+        docs = spark.read.parquet(done) if done else store.publish(stage(spark, docs, sf_dir), f"{folder}/{k}")
     return docs
