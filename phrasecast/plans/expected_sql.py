@@ -629,3 +629,15 @@ helps AS (
 best AS (SELECT t, max(saved) AS saved, arg_max(k, (saved, -k)) AS k FROM helps GROUP BY t)
 SELECT seq, length(t) AS length, k AS typed, coalesce(saved, 0) AS saved FROM subs LEFT JOIN best USING (t)
 """
+
+SUGGESTION_CLICK_THROUGH = r"""
+WITH shown AS (
+  SELECT suggestion, count(DISTINCT a.request_id) AS shown, count(DISTINCT k.session_id) AS sessions
+  FROM (""" + SUGGEST_REQUESTS + r""") a JOIN keystrokes k USING (request_id) GROUP BY suggestion),
+posted AS (SELECT seq, any_value(keyword) AS keyword FROM submissions GROUP BY seq),
+taken AS (
+  SELECT keyword AS suggestion, count(*) AS accepted
+  FROM (""" + SUGGESTION_ACCEPTANCE + r""") JOIN posted USING (seq) WHERE accepted GROUP BY keyword)
+SELECT suggestion, shown, sessions, coalesce(accepted, 0) AS accepted, coalesce(accepted, 0) / shown AS accepted_share
+FROM shown LEFT JOIN taken USING (suggestion)
+"""

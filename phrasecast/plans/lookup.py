@@ -213,3 +213,17 @@ def keystrokes_saved(spark: SparkSession, tables_dir: str, min_length: int = FIR
     return subs.join(saved, "text", "left").select(
         "seq", F.length("text").cast("bigint").alias("length"), "typed",
         F.coalesce("saved", F.lit(0)).cast("bigint").alias("saved"))
+
+
+def suggestion_click_through(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each suggestion shown, in how many lookups and sessions, and how often users
+    submitted it next, to find suggestions that only take up room."""
+    asked = tables.keystrokes(spark, tables_dir).select("request_id", "session_id").distinct()
+    shown = (suggest_requests(spark, tables_dir).select("request_id", "suggestion").distinct()
+             .join(asked, "request_id").groupBy("suggestion")
+             .agg(F.count(F.lit(1)).alias("shown"), F.countDistinct("session_id").alias("sessions")))
+    posted = valid_submissions(tables.submissions(spark, tables_dir)).select("seq", F.col("keyword").alias("suggestion"))
+    accepted = (suggestion_acceptance(spark, tables_dir).where("accepted").select("seq").join(posted, "seq")
+                .groupBy("suggestion").agg(F.count(F.lit(1)).alias("accepted")))
+    return (shown.join(accepted, "suggestion", "left").fillna(0, ["accepted"])
+            .withColumn("accepted_share", F.col("accepted") / F.col("shown")))
