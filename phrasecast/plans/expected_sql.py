@@ -641,3 +641,24 @@ taken AS (
 SELECT suggestion, shown, sessions, coalesce(accepted, 0) AS accepted, coalesce(accepted, 0) / shown AS accepted_share
 FROM shown LEFT JOIN taken USING (suggestion)
 """
+
+NEXT_WORD_COMPLETION = r"""
+WITH texts AS (
+  SELECT DISTINCT lower(keyword) AS t, regexp_replace(lower(keyword), '[^a-z]', ' ', 'g') AS p
+  FROM keystrokes WHERE keyword IS NOT NULL),
+parts AS (
+  SELECT t, regexp_extract(p, '[a-z]*$') AS part,
+         list_filter(string_split(regexp_replace(p, '[a-z]*$', ''), ' '), lambda w: w <> '') AS words
+  FROM texts),
+contexts AS (
+  SELECT t, part, n, array_to_string(words[len(words) - n + 1:], ' ') AS context
+  FROM parts, range(1, 5) AS r(n) WHERE n <= len(words)),
+found AS (
+  SELECT t, n, context, following_word, max("count") AS c
+  FROM contexts JOIN ngram_model ON starting_phrase = context
+  WHERE following_word <> '' AND starts_with(following_word, part) GROUP BY ALL),
+longest AS (SELECT * FROM found QUALIFY n = max(n) OVER (PARTITION BY t))
+SELECT t AS keyword_lower, row_number() OVER (PARTITION BY t ORDER BY c DESC, following_word) AS rank,
+       context, following_word, c AS "count"
+FROM longest QUALIFY rank <= 10
+"""

@@ -9,6 +9,7 @@ from phrasecast.functions.text import PREFIX_KEY_LENGTH, has_like_specials
 from phrasecast.functions.time import utc_date
 from phrasecast.operators import lookup, render
 from phrasecast.operators.asof import last_at_or_before
+from phrasecast.operators.completion import complete_words
 from phrasecast.operators.feedback import valid_submissions
 from phrasecast.operators.savings import typing_saved
 from phrasecast.plans.feedback import rebuilt_model
@@ -227,3 +228,10 @@ def suggestion_click_through(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .groupBy("suggestion").agg(F.count(F.lit(1)).alias("accepted")))
     return (shown.join(accepted, "suggestion", "left").fillna(0, ["accepted"])
             .withColumn("accepted_share", F.col("accepted") / F.col("shown")))
+
+
+def next_word_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every typed text, how the word being typed may go on after the words before it."""
+    texts = (tables.keystrokes(spark, tables_dir).where(F.col("keyword").isNotNull())
+             .select(F.lower("keyword").alias("keyword_lower")).distinct())
+    return complete_words(tables.ngram_model(spark, tables_dir), texts)

@@ -208,3 +208,15 @@ def test_replay_after_new_posts_on_a_finished_day(spark, tmp_path):
     assert after(1) == [("the", "end", 3)]
     assert after(2) == [("other", "", 1), ("the", "end", 4)]
     assert after(3) == rows(feedback_plans.apply_feedback(spark, str(tmp_path)))
+
+
+def test_started_words_are_completed_from_the_words_before(spark):
+    from phrasecast.operators.completion import complete_words
+    rows = [("i love", "big", 2), ("i love", "big", 5), ("love", "bigger", 9), ("love", "", 9), ("love", "cats", 1)]
+    texts = ["how much i love b", "i love c", "we love ", "love", "", "i-love!b", "i love x"]
+    found = complete_words(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([(t,) for t in texts], "keyword_lower string"))
+    got = {}
+    for r in found.orderBy("keyword_lower", "rank").collect():
+        got.setdefault(r.keyword_lower, []).append((r.context, r.following_word, r["count"]))
+    assert got == {"how much i love b": [("i love", "big", 5)], "i love c": [("love", "cats", 1)],
+                   "we love ": [("love", "bigger", 9), ("love", "cats", 1)], "i-love!b": [("i love", "big", 5)]}
