@@ -92,11 +92,13 @@ def rank_candidates_spread(candidates: DataFrame, slices: int | None = None) ->
     candidates are range-partitioned on (context, count desc, next word), so a
     large group of equal counts is cut into ordered slices; each row is ranked
     inside its slice, and each slice is offset by the sizes of the earlier
-    slices of its group.  The slice numbers are stored once, as both need them.
+    slices of its group.  The slice numbers are stored once, as both need them, and so
+    are the candidates: range partitioning reads a sample of them first.
     """
     spark = candidates.sparkSession
     checkpoint_dir(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    candidates = candidates.checkpoint()
     hist = count_histogram(candidates).select("starting_phrase", "count", "higher")
     ranged = (candidates.repartitionByRange(n, "starting_phrase", F.col("count").desc(), "following_word")
               .withColumn("_slice", F.spark_partition_id()).checkpoint())
@@ -111,23 +113,3 @@ def rank_candidates_spread(candidates: DataFrame, slices: int | None = None) ->
             .join(hist, ["starting_phrase", "count"])
             .withColumn("rank", (F.col("higher") + F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_slice", "_local", "_offset", "higher"))
-
-
-# Candidates above which a context counts as hot and is ranked in slices.
-HOT_CONTEXT_ROWS = 1 << 20
-
-
-def rank_candidates_exact(candidates: DataFrame, hot_rows: int = HOT_CONTEXT_ROWS) -> DataFrame:
-    """Exact ``rank`` in every context; contexts with more than ``hot_rows``
-    candidates are ranked with :func:`rank_candidates_spread`, all others
-    with one window.  The hot set has at most rows/hot_rows entries, so it is
-    broadcast.  Candidates are checkpointed first: range partitioning samples
-    its input, which would otherwise recompute the whole upstream plan."""
-    checkpoint_dir(candidates.sparkSession)
-    cands = candidates.checkpoint()
-    hot = (cands.groupBy("starting_phrase").agg(F.count(F.lit(1)).alias("n"))
-           .where(F.col("n") > F.lit(hot_rows)).select("starting_phrase"))
-    hot = F.broadcast(hot)
-    cold = rank_candidates(cands.join(hot, "starting_phrase", "left_anti"))
-    spread = rank_candidates_spread(cands.join(hot, "starting_phrase", "left_semi"))
-    return cold.unionByName(spread.select(*cold.columns))

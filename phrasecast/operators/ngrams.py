@@ -1,10 +1,16 @@
-"""Sentences to tokens, phrase occurrences and phrase counts."""
+"""Sentences to tokens, phrase occurrences and phrase counts.
+
+Sentences run across the lines of a file, but are never assembled.  Phrases within
+a line are formed where the line is.  For phrases across line breaks, a line only
+needs the last few tokens before it, which come from a window over small rows.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from phrasecast.functions.text import normalize, normalize_textbook, tokens
+from phrasecast.functions.text import first_visible, normalize, normalize_textbook, tokens
+from phrasecast.operators.ordering import BLOCK_SIZE, merged_before, running_total
 from phrasecast.params import MAX_N
 
 
@@ -62,104 +68,131 @@ def corpus_phrase_counts(sentences: DataFrame, max_n: int = MAX_N,
     return count_ngrams(expand_ngrams(toks, max_n).select("phrase"))
 
 
-# Characters of a multi-line sentence above which its phrases are formed from
-# numbered tokens instead of one assembled string (one row, one task).
-GIANT_SENTENCE_CHARS = 1 << 20
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), F.lit(0))
 
 
-def corpus_occurrences(lines: DataFrame, max_n: int = MAX_N, drop_leading_blank: bool = False,
-                       giant_chars: int = GIANT_SENTENCE_CHARS, files: DataFrame | None = None) -> DataFrame:
-    """Phrase occurrences ``(file_id, sentence_no, start, n, phrase)`` of a
-    corpus of lines (see :func:`occurrences_of_pieces`)."""
-    from phrasecast.sources.corpus import sentence_pieces
-    # No sentence is longer than its file's text, so when no file (copies
-    # included, an upper bound) exceeds the limit, no sentence is giant.
-    longest = (lines.groupBy("file_id")
-               .agg((F.sum(F.length("line")) + F.count(F.lit(1))).alias("chars"))
-               .agg(F.max("chars")).first()[0])
-    maybe_giant = longest is not None and longest > giant_chars
-    return occurrences_of_pieces(sentence_pieces(lines), max_n, drop_leading_blank, giant_chars,
-                                 maybe_giant, files)
+def _last(array: Column, k: int) -> Column:
+    return F.slice(array, F.greatest(F.size(array) - F.lit(k), F.lit(0)) + 1, k)
 
 
-def occurrences_of_pieces(pieces: DataFrame, max_n: int = MAX_N, drop_leading_blank: bool = False,
-                          giant_chars: int = GIANT_SENTENCE_CHARS, maybe_giant: bool = True,
-                          files: DataFrame | None = None) -> DataFrame:
-    """Phrase occurrences of numbered sentence pieces, with the columns that
-    ``files`` has by ``file_id``: they join the sentences, which are far fewer.
-
-    Sentences up to ``giant_chars`` characters are assembled and expanded in
-    place.  Longer multi-line sentences never become one row: see
-    :func:`_giant_sentence_occurrences`.  Their set has at most total
-    characters / giant_chars entries; it is counted first, broadcast when
-    present, and left out of the plan when empty.
+def _opens_blank(first: Column, drop_leading_blank: bool) -> Column:
+    """Whether a sentence with this first visible character has an empty first token."""
+    return F.lit(False) if drop_leading_blank else (first != "") & ~first.rlike("^[a-z]$")
+
+
+def _with_context(rows: DataFrame, group: list[str], max_n: int, drop_leading_blank: bool,
+                  block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Add the tokens that stand before each line's first piece in its sentence.
+
+    ``rows`` have the ``group`` columns, ``line_no``, ``head`` (text up to the first
+    dot) and ``tail`` (text after the last dot, null without a dot).  Both are replaced
+    by ``next`` (the first max_n - 1 tokens of the head), ``blank`` (the head opens a
+    sentence with an empty token) and ``before`` (up to max_n - 1 tokens, that empty
+    one included).  Rows without words or dots may be left out.
     """
-    from phrasecast.sources.corpus import assemble, edge_pieces, inner_pieces
-    keys = ["file_id", "sentence_no"]
-    edges = edge_pieces(pieces)
-    giant = (edges.groupBy(*keys).agg(F.sum(F.length("piece")).alias("_chars"))
-             .where(F.col("_chars") > F.lit(giant_chars)).select(*keys))
-    has_giant = max_n >= 2 and maybe_giant and not giant.isEmpty()
-    if has_giant:
-        giant = F.broadcast(giant)
-        edges_small = edges.join(giant, keys, "left_anti")
-    else:
-        edges_small = edges
-    assembled = inner_pieces(pieces).unionByName(assemble(edges_small))
-    attach = lambda df: df if files is None else df.join(files, "file_id", "left")
-    more = [] if files is None else [c for c in files.columns if c != "file_id"]
-    normal = expand_ngrams(sentence_tokens(attach(assembled), drop_leading_blank=drop_leading_blank), max_n,
-                           keep=(*keys, *more))
-    if not has_giant:
-        return normal
-    huge = _giant_sentence_occurrences(edges.join(giant, keys, "left_semi"), max_n, drop_leading_blank)
-    return normal.unionByName(attach(huge))
+    k = max_n - 1
+    head, tail = F.col("head"), F.col("tail")
+    tail_first = first_visible(tail)
+    tail_words = F.when(_opens_blank(tail_first, drop_leading_blank),
+                        F.concat(F.array(F.lit("")), _words(tail))).otherwise(_words(tail))
+    small = rows.select(
+        "*", F.floor(F.col("line_no") / F.lit(block_size)).alias("_block"),
+        first_visible(head).alias("_first"), F.slice(_words(head), 1, k).alias("next"),
+        tail.isNotNull().alias("_cut"), F.coalesce(tail_first == "", F.lit(False)).alias("_open"),
+        _last(F.coalesce(tail_words, _words(head)), k).alias("_last")).drop("head", "tail")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    small = small.where(F.col("_cut") | (F.col("_first") != "")).repartition(partitions, *group, "_block")
+
+    # A sentence begins here when only white space stands between it and the last dot.
+    opens = merged_before(small, group, "_block", "line_no", F.col("_open"), 1, "_opens",
+                          lambda flags: F.coalesce(F.get(flags, F.size(flags) - 1), F.lit(True)))
+    blank = F.col("_opens") & _opens_blank(F.col("_first"), drop_leading_blank)
+    opened = opens.withColumn("blank", blank).withColumn(
+        "_last", F.when(F.col("blank") & ~F.col("_cut"), _last(F.concat(F.array(F.lit("")), "_last"), k))
+        .otherwise(F.col("_last")))
+
+    # Each remaining row has a dot or a token, so k rows are enough for k tokens.
+    nothing = F.struct(F.lit(False).alias("cut"), F.array().cast("array<string>").alias("words"))
+
+    def follow(sofar: Column, row: Column) -> Column:
+        both = F.struct(sofar["cut"].alias("cut"), _last(F.concat(sofar["words"], row["words"]), k).alias("words"))
+        return F.when(row["cut"], row).otherwise(both)
+
+    ends = F.struct(F.col("_cut").alias("cut"), F.col("_last").alias("words"))
+    context = merged_before(opened.where(F.col("_cut") | (F.size("_last") > 0)), group, "_block", "line_no",
+                            ends, k, "_before", lambda states: F.aggregate(states, nothing, follow))
+    return (context.withColumn("before", F.when(F.col("blank"), F.array(F.lit(""))).otherwise(F.col("_before.words")))
+            .drop("_block", "_first", "_cut", "_open", "_last", "_opens", "_before"))
+
+
+def _phrases_across(rows: DataFrame, max_n: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Phrases of ``back`` tokens before a line and ``n - back`` tokens of it."""
+    pairs = (rows.where((F.size("before") > 0) & (F.size("next") > 0))
+             .select(*keep, "before", "next", F.explode(F.sequence(F.lit(1), F.size("before"))).alias("back"))
+             .select("*", F.explode(F.sequence(F.lit(1), F.least(F.size("next"), F.lit(max_n) - F.col("back"))))
+                     .alias("ahead")))
+    words = F.concat(F.slice("before", -F.col("back"), F.col("back")), F.slice("next", F.lit(1), F.col("ahead")))
+    return pairs.select(*keep, F.col("back").cast("bigint").alias("back"),
+                        (F.col("back") + F.col("ahead")).cast("bigint").alias("n"),
+                        F.trim(F.array_join(words, " ")).alias("phrase"))
+
+
+def corpus_phrases(lines: DataFrame, max_n: int = MAX_N, drop_leading_blank: bool = False,
+                   files: DataFrame | None = None, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Every phrase occurrence of a corpus of lines as a row ``phrase``, with the
+    columns that ``files`` has by ``file_id``."""
+    from phrasecast.sources.corpus import distinct_lines
+    texts, keep = distinct_lines(lines, spread=True), ()
+    if files is not None:
+        texts = texts.join(files, "file_id", "left")
+        keep = tuple(c for c in files.columns if c != "file_id")
+    pieces = texts.select(*keep, F.posexplode(F.split("line", r"\.", -1)).alias("j", "piece"))
+    # Whether a line's first piece opens a sentence depends on the lines before.
+    inside = pieces.withColumn("normalized", F.when((F.col("j") == 0) | F.lit(drop_leading_blank),
+                                                    normalize_textbook("piece")).otherwise(normalize("piece")))
+    within = expand_ngrams(tokenize(inside), max_n, keep=keep).select(*keep, "phrase")
+    if max_n < 2:
+        return within
+    ends = texts.where(F.col("line").isNotNull()).select(
+        "file_id", "line_no", *keep, F.substring_index("line", ".", 1).alias("head"),
+        F.when(F.contains("line", F.lit(".")), F.substring_index("line", ".", -1)).alias("tail"))
+    across = _phrases_across(_with_context(ends, ["file_id"], max_n, drop_leading_blank, block_size), max_n, keep)
+    return within.unionByName(across.select(*keep, "phrase"))
 
 
 def corpus_counts_of_lines(lines: DataFrame, max_n: int = MAX_N,
                            drop_leading_blank: bool = False) -> DataFrame:
     """Corpus lines to ``(phrase, count)`` over the whole corpus."""
-    return count_ngrams(corpus_occurrences(lines, max_n, drop_leading_blank).select("phrase"))
+    return count_ngrams(corpus_phrases(lines, max_n, drop_leading_blank))
+
+
+def corpus_occurrences(lines: DataFrame, max_n: int = MAX_N, drop_leading_blank: bool = False) -> DataFrame:
+    """Phrase occurrences ``(file_id, sentence_no, start, n, phrase)`` of a corpus of
+    lines.  To count phrases, :func:`corpus_phrases` is cheaper: it numbers nothing."""
+    from phrasecast.sources.corpus import sentence_pieces
+    return occurrences_of_pieces(sentence_pieces(lines), max_n, drop_leading_blank)
 
 
-def _giant_sentence_occurrences(edges: DataFrame, max_n: int, drop_leading_blank: bool) -> DataFrame:
-    """Occurrences of sentences given as pieces, without assembling them.
+def occurrences_of_pieces(pieces: DataFrame, max_n: int = MAX_N, drop_leading_blank: bool = False,
+                          block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Phrase occurrences of numbered sentence pieces.
 
-    A sentence's tokens are the a-z runs of its lower-cased pieces in line
-    order (newlines between pieces are token boundaries), preceded by an empty
-    token when its first character above U+0020 is not a-z.  Tokens are
-    numbered by a blocked running count per sentence; each token is sent to the
-    (at most max_n) phrase starts it belongs to, so every group holds at most
-    max_n tokens however long the sentence is.
+    Pieces at line boundaries get the number of their first token from a running
+    count within the sentence.
     """
-    from phrasecast.operators.ordering import running_total
+    from phrasecast.sources.corpus import edge_pieces, inner_pieces
     keys = ["file_id", "sentence_no"]
-    low = edges.select(*keys, "line_no", F.lower("piece").alias("lp"))
-    low = (low.withColumn("toks", F.regexp_extract_all(F.col("lp"), F.lit("[a-z]+"), F.lit(0)))
-           .withColumn("k", F.size("toks").cast("bigint"))
-           .withColumn("first", F.regexp_extract("lp", r"^[\x00-\x20]*([^\x00-\x20])", 1)))
-    if drop_leading_blank:
-        lead = low.select(*keys).distinct().withColumn("lead", F.lit(0))
-    else:
-        first = (low.groupBy(*keys)
-                 .agg(F.min_by("first", F.when(F.col("first") != "", F.col("line_no"))).alias("c")))
-        lead = first.withColumn("lead", F.when(F.col("c").isNotNull() & (F.col("c") != "")
-                                               & ~F.col("c").rlike("^[a-z]$"), 1).otherwise(0)).drop("c")
-    numbered = running_total(low, keys, "line_no", "k", "off").join(F.broadcast(lead), keys)
-    toks = numbered.select(*keys, F.posexplode("toks").alias("i", "tok"),
-                           (F.col("lead") + F.col("off")).alias("base"))
-    toks = toks.select(*keys, (F.col("base") + F.col("i")).alias("pos"), "tok")
-    blank = lead.where(F.col("lead") == 1).select(*keys, F.lit(0).cast("bigint").alias("pos"),
-                                                  F.lit("").alias("tok"))
-    toks = toks.unionByName(blank)
-    anchored = (toks.select(*keys, "pos", "tok", F.explode(F.sequence(F.lit(0), F.lit(max_n - 1))).alias("d"))
-                .withColumn("start", F.col("pos") - F.col("d")).where(F.col("start") >= 0))
-    windows = (anchored.groupBy(*keys, "start")
-               .agg(F.array_sort(F.collect_list(F.struct("d", "tok"))).alias("w"))
-               .withColumn("w", F.transform("w", lambda x: x["tok"]))
-               .where(F.size("w") >= 2))
-    return windows.select(*keys, F.col("start").cast("bigint").alias("start"),
-                          F.explode(F.sequence(F.lit(2), F.least(F.lit(max_n), F.size("w")))).alias("n"),
-                          "w").select(
-        *keys, "start", F.col("n").cast("bigint").alias("n"),
-        F.trim(F.array_join(F.slice("w", 1, F.col("n")), " ")).alias("phrase"))
+    whole = expand_ngrams(sentence_tokens(inner_pieces(pieces), drop_leading_blank=drop_leading_blank), max_n, keep=tuple(keys))
+    if max_n < 2:
+        return whole
+    edges = edge_pieces(pieces).select(*keys, "line_no", _words(F.col("piece")).alias("tokens"),
+                                       F.col("piece").alias("head"), F.lit(None).cast("string").alias("tail"))
+    edges = (_with_context(edges, keys, max_n, drop_leading_blank, block_size)
+             .withColumn("size", F.size("tokens") + F.col("blank").cast("int")))
+    edges = (running_total(edges, keys, "line_no", "size", "earlier", block_size)
+             .withColumn("first", F.col("earlier") + F.col("blank").cast("int")))
+    within = expand_ngrams(edges, max_n, keep=(*keys, "first")).withColumn("start", F.col("first") + F.col("start"))
+    across = (_phrases_across(edges, max_n, keep=(*keys, "first"))
+              .withColumn("start", F.col("first") - F.col("back")))
+    return whole.unionByName(within.select(*whole.columns)).unionByName(across.select(*whole.columns))

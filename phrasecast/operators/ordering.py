@@ -10,7 +10,9 @@ their own running sum per file.  The two are joined back on (file, block).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 # Ordering-key values per block of a blocked running total.
 BLOCK_SIZE = 1 << 14
@@ -44,3 +46,25 @@ def running_total(df: DataFrame, group: str | list[str], order: str, value: str,
     return (d.join(blocks, [*keys, blk])
             .withColumn(out, (F.col(before_blk) + F.col(inside)).cast("bigint"))
             .drop(blk, inside, before_blk))
+
+
+def merged_before(df: DataFrame, group: list[str], block: str, order: str, value: Column, rows: int, out: str,
+                  merge: Callable[[Column], Column]) -> DataFrame:
+    """Add ``out`` = ``merge`` of the values of the ``rows`` rows before each row.
+
+    ``merge`` turns an array of values in ``order`` into one value, also an empty
+    array.  Merging merged values must give the same as merging all at once, and more
+    than ``rows`` values the same as the last ``rows`` of them.  ``block`` holds
+    the row's block of the ordering key: only one merged value for each block crosses
+    blocks, so no group is one task.
+    """
+    ordered = Window.partitionBy(*group, block).orderBy(order)
+    earlier = Window.partitionBy(*group).orderBy(block).rowsBetween(-rows, -1)
+    df = df.withColumn("_value", value)
+    ends = (df.withColumn("_end", merge(F.collect_list("_value").over(ordered.rowsBetween(1 - rows, 0))))
+            .groupBy(*group, block).agg(F.max_by("_end", order).alias("_end"))
+            .select(*group, block, merge(F.collect_list("_end").over(earlier)).alias("_carried")))
+    return (df.withColumn("_near", F.collect_list("_value").over(ordered.rowsBetween(-rows, -1)))
+            .join(ends, [*group, block])
+            .withColumn(out, merge(F.concat(F.array("_carried"), "_near")))
+            .drop("_value", "_near", "_carried"))

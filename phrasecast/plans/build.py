@@ -8,8 +8,8 @@ from phrasecast.functions.text import word_count
 from phrasecast.functions.time import utc_timestamp
 from phrasecast.operators.model import (
     MODEL_COLUMNS, count_histogram, filter_min_count, model_from_counts, rank_candidates,
-    rank_candidates_exact, split_context, top_k_per_context)
-from phrasecast.operators.ngrams import corpus_counts_of_lines, corpus_occurrences, corpus_phrase_counts
+    rank_candidates_spread, split_context, top_k_per_context)
+from phrasecast.operators.ngrams import corpus_counts_of_lines, corpus_phrase_counts, corpus_phrases
 from phrasecast.params import MAX_N, MIN_COUNT, TOP_K, ModelParams
 from phrasecast.sources import corpus, counts as count_files, tables
 from phrasecast.sources.store import TableStore, new_version_name
@@ -54,7 +54,7 @@ def corpus_candidates(spark: SparkSession, tables_dir: str, min_count: int = MIN
 
 def ranked_next_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every candidate with its rank in its context and whether the top-10 cut keeps it."""
-    ranked = rank_candidates_exact(corpus_candidates(spark, tables_dir))
+    ranked = rank_candidates_spread(corpus_candidates(spark, tables_dir))
     return (ranked.withColumn("kept", F.col("rank") <= F.lit(TOP_K))
             .select("starting_phrase", "following_word", "count", "rank", "kept"))
 
@@ -146,7 +146,7 @@ def build_model_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = tables.corpus_lines(spark, tables_dir)
     files = tables.corpus_files(spark, tables_dir).select("file_id", "source")
     src = F.coalesce(F.col("source"), F.lit("unknown"))
-    counts = (corpus_occurrences(lines, MAX_N, files=files)
+    counts = (corpus_phrases(lines, MAX_N, files=files)
               .groupBy(src.alias("source"), "phrase").agg(F.count(F.lit(1)).alias("count")))
     cands = split_context(filter_min_count(counts, MIN_COUNT))
     model = top_k_per_context(cands, TOP_K, partition=["source", "starting_phrase"])
@@ -178,11 +178,10 @@ HOLDOUT_REMAINDER = 0
 def next_word_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out quality: how often a test phrase's last word is among the
     kept next words of its context in a model built from training files."""
-    from phrasecast.operators.ngrams import count_ngrams
     lines = tables.corpus_lines(spark, tables_dir)
     is_test = (F.col("file_id") % HOLDOUT_MODULUS) == HOLDOUT_REMAINDER
     model = model_from_counts(corpus_counts_of_lines(lines.where(~is_test)))
-    test = count_ngrams(corpus_occurrences(lines.where(is_test)).select("phrase"))
+    test = corpus_counts_of_lines(lines.where(is_test))
     test = test.withColumn("words", word_count("phrase")).where(F.col("words") >= 2)
     pairs = split_context(test.select("words", "phrase", "count"))
     hits = pairs.join(model.select("starting_phrase", "following_word", F.lit(1).alias("hit")),

@@ -19,10 +19,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from phrasecast.operators.ordering import running_total
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
+def distinct_lines(lines: DataFrame, spread: bool = False) -> DataFrame:
     """One row per (file_id, line_no); equal keys always carry equal lines, so
-    a hash-based distinct of the three columns removes exactly the copies."""
-    return lines.select("file_id", "line_no", "line").distinct()
+    a hash-based distinct of the three columns removes exactly the copies.
+
+    With ``spread`` the result keeps all shuffle partitions, for steps that make many
+    rows of each line: adaptive coalescing would size them by the lines alone.
+    """
+    rows = lines.select("file_id", "line_no", "line")
+    if spread:
+        rows = rows.repartition(shuffle_partitions(rows), "file_id", "line_no")
+    return rows.distinct()
 
 
 def shuffle_partitions(df: DataFrame) -> int:

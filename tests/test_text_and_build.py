@@ -1,5 +1,6 @@
 """Tokenizer edges, phrase expansion and model build on small hand-made rows."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -133,32 +134,39 @@ def test_spread_rank_equals_window_rank(spark):
     def ranks(df):
         return {(r["starting_phrase"], r["following_word"]): r["rank"] for r in df.collect()}
     assert ranks(rank_candidates_spread(cands, slices=7)) == ranks(rank_candidates(cands))
-    from phrasecast.operators.model import rank_candidates_exact
-    assert ranks(rank_candidates_exact(cands, hot_rows=100)) == ranks(rank_candidates(cands))
 
 
-def test_giant_sentences_without_assembly(spark, sf001):
-    from phrasecast.operators.ngrams import corpus_occurrences
+def assert_phrases_equal_assembled_sentences(lines, **options):
+    """Phrases formed line by line are those of the sentences as whole strings."""
+    from phrasecast.operators.ngrams import corpus_phrases, occurrences_of_pieces
+    from phrasecast.sources.corpus import sentence_pieces
+    for drop in (False, True):
+        whole = expand_ngrams(sentence_tokens(sentences(lines), drop_leading_blank=drop), 5,
+                              keep=("file_id", "sentence_no"))
+        want = Counter(map(tuple, whole.collect()))
+        numbered = occurrences_of_pieces(sentence_pieces(lines), 5, drop, **options)
+        assert Counter(map(tuple, numbered.collect())) == want
+        phrases = Counter()
+        for row, n in want.items():
+            phrases[row[-1]] += n
+        counted = corpus_phrases(lines, 5, drop, **options)
+        assert Counter(r["phrase"] for r in counted.collect()) == phrases
+
+
+def test_phrases_across_lines_of_stored_corpus(spark, sf001):
     from phrasecast.sources.tables import corpus_lines
-    lines = corpus_lines(spark, sf001)
-    for blank in (False, True):
-        assembled = corpus_occurrences(lines, drop_leading_blank=blank)
-        tokenwise = corpus_occurrences(lines, drop_leading_blank=blank, giant_chars=0)
-        assert Counter(map(tuple, tokenwise.collect())) == Counter(map(tuple, assembled.collect()))
-
-
-def test_giant_path_edges(spark):
-    from phrasecast.operators.ngrams import corpus_occurrences
-    # Invented lines: a quoted opening spread over blank lines, digits, a copy.
-    rows = [(1, 1, "  "), (1, 2, '"Hello'), (1, 3, "big 42 wide"), (1, 3, "big 42 wide"), (1, 4, "world. x"),
-            (2, 1, "no dots here"), (2, 2, ""), (3, 1, "a."), (3, 2, "")]
+    assert_phrases_equal_assembled_sentences(corpus_lines(spark, sf001))
+
+
+def test_phrases_across_random_lines(spark):
+    # Invented lines with many empty ones, openings that are no letters, and copies.
+    parts = ["a", "b c", "", "  ", ".", " .", "1", '"d', "e. f", "g h i j k l", "\u00c9m", "--", "m.n", ". 7 o", None]
+    pick = random.Random(5)
+    rows = [(f, 3 * i, pick.choice(parts)) for f in range(150) for i in range(pick.randrange(25))]
+    rows += rows[::7]
     lines = spark.createDataFrame(rows, "file_id bigint, line_no bigint, line string")
-    for blank in (False, True):
-        assembled = corpus_occurrences(lines, drop_leading_blank=blank)
-        tokenwise = corpus_occurrences(lines, drop_leading_blank=blank, giant_chars=0)
-        assert Counter(map(tuple, tokenwise.collect())) == Counter(map(tuple, assembled.collect()))
-    lone = [r["phrase"] for r in corpus_occurrences(lines, giant_chars=0).collect() if r["start"] == 0]
-    assert "hello" in lone
+    # Blocks of two lines, so that phrases also cross several blocks.
+    assert_phrases_equal_assembled_sentences(lines, block_size=6)
 
 
 def test_model_from_text_files(spark, tmp_path):
