@@ -38,11 +38,6 @@ def tokens(normalized: str | Column) -> Column:
     return F.split(F.rtrim(col(normalized)), " +")
 
 
-def first_visible(text: str | Column) -> Column:
-    """First character above U+0020 of the lower-cased text, or ''."""
-    return F.regexp_extract(F.lower(col(text)), r"^[\x00-\x20]*([^\x00-\x20])", 1)
-
-
 def letters_outside_a_to_z(lowered: str | Column) -> Column:
     """Number of letters (Unicode category L) that are not a-z."""
     c = col(lowered)
