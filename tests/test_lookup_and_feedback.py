@@ -52,6 +52,24 @@ def test_batch_equals_single(spark, model):
     assert got == want
 
 
+def test_keywords_that_begin_alike_are_joined_apart(spark):
+    keywords = [f"the same beginning {k}" for k in range(50)] + [f"the% {k} ending" for k in range(50)]
+    keys = lookup.keyword_keys(spark.createDataFrame([(k,) for k in keywords], "keyword_lower string"))
+    assert keys.where("plain").select("prefix").distinct().count() == 50
+    assert keys.where("not plain").select("prefix", "inner").distinct().count() == 50
+
+
+def test_batch_equals_single_for_long_and_wildcard_keywords(spark):
+    long = "word " * 20
+    contexts = [long + "one", long + "two", "Word 50% off", "word 50 off", "the big x86_64 box", "the x86 64 box"]
+    model = spark.createDataFrame([(c, w, n) for c in contexts for n, w in enumerate("abc", 1)], SCHEMA)
+    keywords = [long, long + "t", long + "x", "word 50\\%", "word 50%off", "%", "_", "the%x86_64", "the%x86\\_64",
+                "the%%box", "the_x86%box%", "th\\e b", "%ord%two", "word 50\\", ""]
+    reqs = spark.createDataFrame(list(enumerate(keywords)), "request_id bigint, keyword string")
+    got = {(r["keyword"], r["rank"], r["suggestion"]) for r in lookup.suggest_batch(model, reqs).collect()}
+    assert got == {(k, r["rank"], r["suggestion"]) for k in keywords for r in lookup.suggest(model, k).collect()}
+
+
 def test_prefix_join_has_no_nested_loop(spark, model):
     reqs = spark.createDataFrame([(1, "i"), (2, "%love"), (3, "a long keyword here")],
                                  "request_id bigint, keyword string")
