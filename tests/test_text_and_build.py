@@ -209,3 +209,27 @@ def test_slices_rank_like_one_window_without_exchange_reuse(spark):
         assert got.exceptAll(rank_candidates(rows).select(got.columns)).count() == 0
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_counting_shuffles_one_row_per_word(spark):
+    words = [a + b for a in "abcdefghij" for b in "klmnopqrst"]
+    sents = spark.createDataFrame([(" ".join(words),), ("- " + " ".join(words),)], "sentence string")
+
+    def shuffled(plan):
+        found = plan.metrics().get("shuffleRecordsWritten")
+        children = plan.children()
+        return ((found.get().value() if found.isDefined() else 0)
+                + sum(shuffled(children.apply(k)) for k in range(children.size())))
+
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        counts = corpus_phrase_counts(sents)
+        got = {r["phrase"]: r["count"] for r in counts.collect()}
+        # 99 starts in each sentence; the blank one before the second adds a phrase and a lone word.
+        assert shuffled(counts._jdf.queryExecution().executedPlan()) == 2 * 99 + 2
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    want = {" ".join(words[i:i + n]): 2 for n in range(2, 6) for i in range(101 - n)}
+    want |= {" ".join(words[:n]): 3 for n in range(2, 5)} | {words[0]: 1}
+    assert got == want
