@@ -21,6 +21,17 @@ def counts_of(spark, texts, max_n=3, drop_leading_blank=False):
     return {r["phrase"]: r["count"] for r in rows}
 
 
+def test_stored_totals_share_the_shuffle_of_new_phrases(spark):
+    from phrasecast.operators.ngrams import count_windows, token_windows
+    windows = token_windows(spark.createDataFrame([(["", "big", "data", "wins"],)], "tokens array<string>"))
+    # "big" is a lone word behind an empty first token; "old words" no longer occurs.
+    totals = spark.createDataFrame([("big data", 4), ("big", 2), ("old words", 1)], "phrase string, count bigint")
+    counted = count_windows(windows, totals=totals)
+    assert {r["phrase"]: r["count"] for r in counted.collect()} == {
+        "big": 3, "big data": 6, "big data wins": 2, "data wins": 1, "old words": 1}
+    assert counted._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
+
+
 CORPUS = "I love big data. I love big cats. I love you.\nI like big data. Big data wins"
 
 
