@@ -154,3 +154,27 @@ def test_streamed_lookups_see_earlier_feedback(spark, tmp_path):
     _files(spark, posted, [posts[:2], posts[1:]], sub)
     run()
     answers(3)
+
+
+def test_publishing_stream_stores_totals_and_reads_them_unsummed(spark, tmp_path):
+    # Made-up lines; the second delivery goes on with the sentence of the first.
+    src, out, ck = (str(tmp_path / x) for x in ("lines", "out", "ck"))
+    _files(spark, src, [[(1, 1, "big data")], [(1, 2, "wins. big data")]], "file_id bigint, line_no bigint, line string")
+    corpus_stream.stream_corpus_counts(logs.read_log_stream(spark, src, "corpus_lines", 1), out, ck,
+                                       publish_model=True).awaitTermination()
+    totals = corpus_stream.running_counts(spark, out)
+    assert {r["phrase"]: r["count"] for r in totals.collect()} == {"big data": 2, "big data wins": 1, "data wins": 1}
+    assert "Exchange" not in totals._jdf.queryExecution().executedPlan().toString()
+
+
+def test_model_differences_name_both_sides(spark, tmp_path):
+    out = str(tmp_path / "out")
+    write_batch(spark.createDataFrame([(1, 1, "big data. big data")], corpus_stream.LINE_SCHEMA), f"{out}/lines", 0)
+    # A wrong model, made up for the test: the count is 2, and the second row does not belong there.
+    wrong = [("big", "data", 3), ("no", "such", 2), ("no", "such", 2)]
+    write_batch(spark.createDataFrame(wrong, corpus_stream.MODEL_SCHEMA), f"{out}/model", 0)
+    differing = corpus_stream.model_differences(spark, out, 0)
+    assert Counter(map(tuple, differing.collect())) == Counter(
+        [(*r, "published") for r in wrong] + [("big", "data", 2, "build")])
+    # Reading the corpus once for the build is enough.
+    assert "Except" not in differing._jdf.queryExecution().optimizedPlan().toString()
