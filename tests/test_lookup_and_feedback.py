@@ -70,6 +70,26 @@ def test_batch_equals_single_for_long_and_wildcard_keywords(spark):
     assert got == {(k, r["rank"], r["suggestion"]) for k in keywords for r in lookup.suggest(model, k).collect()}
 
 
+def test_contexts_are_not_sent_to_each_of_their_substrings(spark, model):
+    keywords = spark.createDataFrame([("i",), ("%love",), ("a long keyword here",)], "keyword_lower string")
+    plan = lookup.keyword_matches(model, keywords)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join Inner" in line and "inner#" in line]
+
+
+def test_prefixes_are_answered_across_parts_of_the_sorted_rows(spark):
+    from phrasecast.operators.scans import scan_prefixes
+    contexts = [("a", 1), ("the", 2), ("the a", 9), ("the b", 5), ("the bc", 9), ("then", 7), ("to", 8)]
+    typed = ["", "t", "the", "the b", "the x", "z"]
+    rows = sorted([(c, c, n) for c, n in contexts] + [(p, None, None) for p in typed],
+                  key=lambda r: (r[0], r[1] or ""))
+    for cut in range(len(rows) + 1):
+        found = [r for part in (rows[:cut], rows[cut:]) for r in scan_prefixes(part, 2)]
+        for prefix in typed:
+            best = sorted((-n, c) for p, c, n in found if p == prefix)
+            assert best[:2] == sorted((-n, c) for c, n in contexts if c.startswith(prefix))[:2]
+            assert len(best) == len(set(best))
+
+
 def test_prefix_join_has_no_nested_loop(spark, model):
     reqs = spark.createDataFrame([(1, "i"), (2, "%love"), (3, "a long keyword here")],
                                  "request_id bigint, keyword string")
