@@ -244,3 +244,13 @@ def test_counting_shuffles_one_row_per_word(spark):
     want = {" ".join(words[i:i + n]): 2 for n in range(2, 6) for i in range(101 - n)}
     want |= {" ".join(words[:n]): 3 for n in range(2, 5)} | {words[0]: 1}
     assert got == want
+
+
+def test_long_texts_are_counted_in_more_tasks(spark, monkeypatch):
+    from phrasecast.operators import ngrams
+    lines = spark.createDataFrame([(1, k, "one two three. ") for k in range(40)], "file_id bigint, line_no bigint, line string")
+    monkeypatch.setattr(ngrams, "COUNTED_CHARS", 40)
+    counted = ngrams.corpus_counts_of_lines(lines)
+    assert "_place#" in (plan := counted._jdf.queryExecution().optimizedPlan().toString())
+    assert f", {40 * 16 // 40}" in next(x for x in plan.splitlines() if "RepartitionByExpression [_place#" in x)
+    assert {r["phrase"]: r["count"] for r in counted.collect()}["one two three"] == 40
