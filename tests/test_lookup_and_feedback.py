@@ -76,6 +76,13 @@ def test_contexts_are_not_sent_to_each_of_their_substrings(spark, model):
     assert not [line for line in plan.splitlines() if "Join Inner" in line and "inner#" in line]
 
 
+def test_the_log_of_typed_texts_is_read_once(spark, model, tmp_path):
+    spark.createDataFrame([("i",), ("%love",), ("i",)], "keyword_lower string").write.parquet(str(tmp_path / "log"))
+    answers = lookup.keyword_matches(model, spark.read.parquet(str(tmp_path / "log")))
+    assert "parquet" not in answers._jdf.queryExecution().optimizedPlan().toString()
+    assert {r["keyword_lower"] for r in answers.collect()} == {"i", "%love"}
+
+
 def test_prefixes_are_answered_across_parts_of_the_sorted_rows(spark):
     from phrasecast.operators.scans import scan_prefixes
     contexts = [("a", 1), ("the", 2), ("the a", 9), ("the b", 5), ("the bc", 9), ("then", 7), ("to", 8)]
