@@ -83,6 +83,17 @@ def test_the_log_of_typed_texts_is_read_once(spark, model, tmp_path):
     assert {r["keyword_lower"] for r in answers.collect()} == {"i", "%love"}
 
 
+def test_lists_are_rendered_once_for_each_text(spark, model):
+    from phrasecast.plans.lookup import rendered_lists
+    requests = spark.createDataFrame([(1, "i"), (2, "i"), (3, "I"), (4, "no such text")], "request_id bigint, keyword string")
+    found = rendered_lists(model, requests)
+    html = {r["request_id"]: (r["items"], r["html"]) for r in found.collect()}
+    assert html[1] == html[2] != html[3] and html[1][0] == html[3][0] > 0 and html[4] == (0, "")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate" in line and "collect_list(struct(rank" in line]
+    assert len(grouped) == 1 and "Aggregate [keyword" in grouped[0]
+
+
 def test_prefixes_are_answered_across_parts_of_the_sorted_rows(spark):
     from phrasecast.operators.scans import scan_prefixes
     contexts = [("a", 1), ("the", 2), ("the a", 9), ("the b", 5), ("the bc", 9), ("then", 7), ("to", 8)]
