@@ -65,7 +65,7 @@ COUNTED_CHARS = 1 << 21
 
 
 def count_windows(windows: DataFrame, by: tuple[str, ...] = (), totals: DataFrame | None = None,
-                  chars: int = 0) -> DataFrame:
+                  chars: int = 0, also: str | None = None) -> DataFrame:
     """Total occurrences per phrase of :func:`token_windows` (and per ``by`` columns).
 
     All phrases of a window begin with its first words.  So only the longest one is
@@ -79,6 +79,9 @@ def count_windows(windows: DataFrame, by: tuple[str, ...] = (), totals: DataFram
 
     ``chars``, the length of all text, sets the number of tasks where the session's number of
     shuffle partitions is too small to count in memory.
+
+    ``also`` names a true-or-false column of the windows.  Occurrences where it is true are
+    also counted by themselves, in a column of that name.
     """
     from phrasecast.sources.corpus import shuffle_partitions
     longest, second = F.trim(F.array_join("words", " ")), F.element_at("words", 2)
@@ -89,7 +92,8 @@ def count_windows(windows: DataFrame, by: tuple[str, ...] = (), totals: DataFram
     phrases = F.expr("transform(sequence(least(2, size(split(run, ' '))), size(split(run, ' '))), "
                      "n -> substring_index(run, ' ', n))")
     weight = [F.col("weight")] if "weight" in windows.columns else [] if totals is None else [F.lit(1).alias("weight")]
-    rows = windows.select(*by, *weight, F.explode(runs).alias("run"))
+    flag = [also] if also else []
+    rows = windows.select(*by, *weight, *flag, F.explode(runs).alias("run"))
     if totals is not None:
         rows = rows.withColumn("whole", F.lit(False)).unionByName(totals.select(
             *by, F.col("count").alias("weight"), F.col("phrase").alias("run"), F.lit(True).alias("whole")))
@@ -97,8 +101,9 @@ def count_windows(windows: DataFrame, by: tuple[str, ...] = (), totals: DataFram
     total = F.sum("weight").cast("bigint") if weight else F.count(F.lit(1))
     tasks = max(shuffle_partitions(windows), -(-chars // COUNTED_CHARS))
     return (rows.withColumn("_place", place).repartition(tasks, "_place")
-            .select(*by, *(["weight"] if weight else []), "_place", F.explode(phrases).alias("phrase"))
-            .groupBy(*by, "_place", "phrase").agg(total.alias("count")).drop("_place"))
+            .select(*by, *(["weight"] if weight else []), *flag, "_place", F.explode(phrases).alias("phrase"))
+            .groupBy(*by, "_place", "phrase")
+            .agg(total.alias("count"), *(F.count_if(c).alias(c) for c in flag)).drop("_place"))
 
 
 def count_ngrams(phrases: DataFrame) -> DataFrame:

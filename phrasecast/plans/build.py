@@ -133,10 +133,23 @@ def model_size_by_threshold(spark: SparkSession, tables_dir: str,
 
 def leading_blank_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs whose count differs between the default and the textbook build."""
-    a = model_from_counts(corpus_counts(spark, tables_dir)).withColumnRenamed("count", "count_a")
-    b = (model_from_counts(corpus_counts(spark, tables_dir, drop_leading_blank=True))
-         .withColumnRenamed("count", "count_b"))
-    both = a.join(b, ["starting_phrase", "following_word"], "full")
+    return blank_token_impact(tables.corpus_lines(spark, tables_dir))
+
+
+def blank_token_impact(lines: DataFrame) -> DataFrame:
+    """Pairs of the model (a) that differ in the one without empty first tokens (b).
+
+    The phrases of b are those of a that do not begin at an empty token, so one count
+    of the corpus serves both."""
+    longest, chars = file_chars(lines)
+    windows = corpus_windows(lines, longest=longest).withColumn("at_blank", F.element_at("words", 1) == "")
+    counts = filter_min_count(count_windows(windows, chars=chars, also="at_blank"))
+    builds = F.array(F.struct(F.lit("a").alias("build"), F.col("count")),
+                     F.struct(F.lit("b").alias("build"), (F.col("count") - F.col("at_blank")).alias("count")))
+    cands = split_context(filter_min_count(counts.select("phrase", F.inline(builds))))
+    count_in = lambda build: F.max(F.when(F.col("build") == build, F.col("count"))).alias(f"count_{build}")
+    both = (top_k_per_context(cands, TOP_K, partition=["build", "starting_phrase"])
+            .groupBy("starting_phrase", "following_word").agg(count_in("a"), count_in("b")))
     status = (F.when(F.col("count_b").isNull(), F.lit("only_a"))
               .when(F.col("count_a").isNull(), F.lit("only_b"))
               .otherwise(F.lit("changed")))

@@ -32,6 +32,14 @@ def test_stored_totals_share_the_shuffle_of_new_phrases(spark):
     assert counted._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
 
 
+def test_one_count_shows_the_impact_of_empty_first_tokens(spark):
+    from phrasecast.plans.build import blank_token_impact
+    lines = spark.createDataFrame([(1, 0, '"Big data. "Big data. Big cats. Big cats')], "file_id long, line_no long, line string")
+    found = blank_token_impact(lines)
+    assert sorted(map(tuple, found.collect())) == [("", "big", 2, None, "only_a"), ("big", "data", 4, 2, "changed")]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression [_place") == 1
+
+
 CORPUS = "I love big data. I love big cats. I love you.\nI like big data. Big data wins"
 
 
